@@ -1,0 +1,70 @@
+"""Compare a Spark result with DuckDB running reference SQL over the same tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import glob
+import math
+import os
+
+import duckdb
+
+
+def duck(base_dir: str):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for path in glob.glob(os.path.join(base_dir, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return float(f"{v:.9g}")
+    if isinstance(v, decimal.Decimal):
+        return float(f"{float(v):.12g}")
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, int):
+        return v
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None).isoformat()
+    if isinstance(v, dt.date):
+        return v.isoformat()
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    return v
+
+
+def _key(row):
+    return tuple((x is None, str(x)) for x in row)
+
+
+def rows_of_spark(df):
+    out = []
+    for r in df.collect():
+        out.append(tuple(_norm(x.asDict(recursive=True) if hasattr(x, "asDict") else x) for x in r))
+    return sorted(out, key=_key)
+
+
+def rows_of_duck(con, sql):
+    res = con.execute(sql)
+    cols = [d[0] for d in res.description]
+    return cols, sorted((tuple(_norm(x) for x in r) for r in res.fetchall()), key=_key)
+
+
+def assert_same(spark_df, con, sql):
+    cols, expected = rows_of_duck(con, sql)
+    assert list(spark_df.columns) == cols, (spark_df.columns, cols)
+    got = rows_of_spark(spark_df)
+    assert len(got) == len(expected), (len(got), len(expected))
+    for a, b in zip(got, expected):
+        assert a == b, (a, b)
