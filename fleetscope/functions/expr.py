@@ -41,20 +41,24 @@ def pct_half_up(n: str | Column, d: str | Column, places: int = 0) -> Column:
     return ratio_half_up(col_(n).cast("long") * 100, d, places)
 
 
+def _two_to(n: Column) -> Column:
+    """2^n as a long; powers of two are exact in a double."""
+    return F.pow(F.lit(2.0), n).cast("long")
+
+
 def pow2_ceil(x: str | Column) -> Column:
     """Smallest power of two not below the integer ``x`` (1 for x <= 1).
 
     Bit length of ``x - 1`` is exact, unlike rounding ``log2``.
     """
     x = col_(x).cast("long")
-    return F.when(x <= 1, F.lit(1).cast("long")).otherwise(
-        F.shiftleft(F.lit(1).cast("long"), F.length(F.bin(x - 1))))
+    return F.when(x <= 1, F.lit(1).cast("long")).otherwise(_two_to(F.length(F.bin(x - 1))))
 
 
 def pow2_floor(x: str | Column) -> Column:
     """Largest power of two not above ``x``; NULL when x < 1."""
     x = col_(x).cast("long")
-    return F.when(x >= 1, F.shiftleft(F.lit(1).cast("long"), F.length(F.bin(x)) - 1))
+    return F.when(x >= 1, _two_to(F.length(F.bin(x)) - 1))
 
 
 def event_label(event: str = "event", state: str = "session_state") -> Column:

@@ -23,6 +23,8 @@ def duck(base_dir: str):
 def _norm(v):
     if v is None:
         return None
+    if hasattr(v, "asDict"):
+        v = v.asDict(recursive=False)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
@@ -51,7 +53,7 @@ def _key(row):
 def rows_of_spark(df):
     out = []
     for r in df.collect():
-        out.append(tuple(_norm(x.asDict(recursive=True) if hasattr(x, "asDict") else x) for x in r))
+        out.append(tuple(_norm(x) for x in r))
     return sorted(out, key=_key)
 
 
