@@ -69,6 +69,69 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
      .partitionBy(*partition_by).parquet(path))
 
 
+def overwrite_partitions_exact(spark: SparkSession, df: DataFrame, path: str, part_col: str,
+                               affected: list) -> None:
+    """Make each affected partition of ``path`` hold exactly the rows of ``df`` for it.
+
+    Partitions with rows are replaced through a dynamic overwrite; affected
+    partitions left without rows are overwritten with an empty file set, so
+    no stale rows survive.  ``df`` must not read from ``path`` (stage it first).
+    """
+    replace_partitions(df, path, [part_col])
+    filled = {str(r[0]) for r in df.select(part_col).distinct().collect()}
+    empty = spark.createDataFrame([], df.drop(part_col).schema)
+    for value in map(str, affected):
+        if value not in filled:
+            empty.write.mode("overwrite").parquet(f"{path}/{part_col}={value}")
+
+
+def purge_history(spark: SparkSession, path: str, schema, day_col: str, ts: str, cutoff: str) -> None:
+    """Drop rows with ``ts < cutoff`` from a day-partitioned table.
+
+    Day partitions wholly before the cutoff day are emptied without reading
+    them; only the cutoff day's partition is rewritten.
+    """
+    table = spark.read.schema(schema).parquet(path)
+    cut_day = cutoff[:10]
+    old_days = [str(r[0]) for r in table.select(day_col).distinct().where(
+        F.col(day_col) < F.to_date(F.lit(cut_day))).collect()]
+    boundary = _stage(table.where((F.col(day_col) == F.to_date(F.lit(cut_day))) & (F.col(ts) >= ts_lit(cutoff))))
+    overwrite_partitions_exact(spark, boundary, path, day_col, old_days + [cut_day])
+
+
+def roll_partitions(spark: SparkSession, main_path: str, archive_path: str, incoming: DataFrame, schema,
+                    day_col: str) -> None:
+    """Move the oldest day partition of the main table to the archive and add the incoming day."""
+    main = spark.read.schema(schema).parquet(main_path)
+    oldest = main.agg(F.min(day_col)).first()[0]
+    if oldest is not None:
+        moving = _stage(main.where(F.col(day_col) == F.lit(oldest)))
+        replace_partitions(moving, archive_path, [day_col])
+        overwrite_partitions_exact(spark, moving.limit(0), main_path, day_col, [str(oldest)])
+    replace_partitions(incoming, main_path, [day_col])
+
+
+def change_where(spark: SparkSession, path: str, schema, predicate: Column, assignments: dict[str, Column],
+                 part_col: str, part_expr: Column) -> None:
+    """Update the rows matching ``predicate`` in a partitioned table; rows whose partition key changes move.
+
+    Only the partitions that lose or gain rows are rewritten.  Rows where the
+    predicate is false or NULL are unchanged.
+    """
+    table = spark.read.schema(schema).parquet(path)
+    hit = F.coalesce(predicate, F.lit(False))
+    data_cols = [c for c in table.columns if c != part_col]
+    changed = table.where(hit).select(*[assignments.get(c, F.col(c)).alias(c) for c in data_cols])
+    changed = changed.withColumn(part_col, part_expr)
+    old_parts = table.where(hit).select(part_col).distinct()
+    new_parts = changed.select(part_col).distinct()
+    affected = old_parts.unionByName(new_parts).distinct()
+    kept = table.where(~hit).join(affected, part_col, "left_semi")
+    staged = _stage(kept.unionByName(changed))
+    values = [r[0] for r in affected.collect()]
+    overwrite_partitions_exact(spark, staged, path, part_col, values)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
