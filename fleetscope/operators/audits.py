@@ -21,6 +21,19 @@ def value_text(dt: T.DataType, c: Column) -> Column:
     return c.cast("string")
 
 
+def sketchable(dt: T.DataType, c: Column) -> Column:
+    """A value in a type the HLL sketch accepts (int, bigint, string or binary), keeping distinctness."""
+    if isinstance(dt, (T.IntegerType, T.LongType, T.StringType, T.BinaryType)):
+        return c
+    if isinstance(dt, (T.ByteType, T.ShortType, T.BooleanType)):
+        return c.cast("int")
+    if isinstance(dt, (T.TimestampType, T.TimestampNTZType)):
+        return F.unix_micros(c.cast("timestamp"))
+    if isinstance(dt, T.DateType):
+        return F.unix_date(c).cast("int")
+    return c.cast("string")
+
+
 def column_profile(df: DataFrame, columns: Sequence[str] | None = None, approx: bool = False,
                    lg_k: int = 12) -> DataFrame:
     """Rows, distinct values, NULLs, lowest and highest value of every column, in one pass.
@@ -32,7 +45,8 @@ def column_profile(df: DataFrame, columns: Sequence[str] | None = None, approx:
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(columns):
         if approx:
-            aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_k)).alias(f"_d{i}"))
+            v = sketchable(df.schema[c].dataType, F.col(c))
+            aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(v, lg_k)).alias(f"_d{i}"))
         else:
             aggs.append(F.count_distinct(F.col(c)).alias(f"_d{i}"))
         aggs.append(F.count_if(F.col(c).isNull()).alias(f"_n{i}"))

@@ -329,3 +329,25 @@ l AS (SELECT dbid, max(captured_at) AS captured_at FROM c GROUP BY dbid)
 SELECT dbid, owner, table_name, column_name, captured_at, column_id, data_type, data_length, data_precision,
        data_scale, nullable FROM c JOIN l USING (dbid, captured_at)
 """
+
+
+def partition_horizon(spark: SparkSession, base_dir: str, as_of: str = "2025-06-16 00:00:00",
+                      keep_days: int = 365) -> DataFrame:
+    """Per partitioned table: days left in its newest monthly partition, age of its oldest, and expiry."""
+    return K.partition_horizon(_extents(spark, base_dir), as_of, keep_days)
+
+
+PARTITION_HORIZON_SQL = """
+WITH p AS (SELECT DISTINCT dbid, owner, segment_name, partition_name,
+                  make_date(CAST(substr(partition_name, 2, 4) AS INTEGER), CAST(substr(partition_name, 7, 2) AS INTEGER), 1)
+                    AS part_start
+           FROM extents WHERE regexp_matches(partition_name, '^P\\d{4}_\\d{2}$')),
+g AS (SELECT dbid, owner, segment_name, count(*) AS partitions, min(part_start) AS oldest_start,
+             max(part_start) AS newest_start FROM p GROUP BY ALL)
+SELECT dbid, owner, segment_name, CAST(partitions AS BIGINT) AS partitions, oldest_start, newest_start,
+       date_diff('second', TIMESTAMP '2025-06-16 00:00:00', CAST(newest_start + INTERVAL 1 MONTH AS TIMESTAMP)) / 86400.0
+         AS days_left,
+       date_diff('second', CAST(oldest_start AS TIMESTAMP), TIMESTAMP '2025-06-16 00:00:00') / 86400.0 AS oldest_age_days,
+       date_diff('second', CAST(oldest_start AS TIMESTAMP), TIMESTAMP '2025-06-16 00:00:00') / 86400.0 > 365 AS expired
+FROM g
+"""

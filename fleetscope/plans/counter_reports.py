@@ -550,3 +550,59 @@ SELECT dbid, inst_id, max(rate) AS peak_per_s, arg_max(snap_id, (rate, -snap_id)
        count(rate) AS intervals
 FROM r GROUP BY dbid, inst_id
 """
+
+
+#: Per-second metrics compared across concurrency levels: output prefix and instance counter.
+LOAD_METRICS = [("executions", "execute_count"), ("commits", "user_commits"), ("physical_reads", "physical_reads")]
+
+
+def metrics_by_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per instance and concurrency level: each metric's highest per-second rate and its change from the
+    next lower level.
+
+    The concurrency level of a snapshot is the number of sessions with
+    counter rows in it; metrics are instance counter deltas per second since
+    the instance's previous snapshot.
+    """
+    c = _counters(spark, base_dir)
+    level = (c.where(F.col("scope") == "SESSION").groupBy("dbid", "inst_id", "snap_id")
+             .agg(F.count_distinct("sid", "serial").alias("level")))
+    inst = c.where(F.col("scope") == "INSTANCE")
+    d = C.counter_deltas(inst.where(F.col("stat_name").isin(*[n for _, n in LOAD_METRICS])))
+    snaps = _instance_snapshots(inst).where(F.col("_prev_snap_time").isNotNull())
+    el = seconds_between("_prev_snap_time", "snap_time")
+    rates = (d.groupBy("dbid", "inst_id", "snap_id").agg(
+        *[F.sum(F.when(F.col("stat_name") == n, F.col("delta"))).alias(o) for o, n in LOAD_METRICS])
+        .join(snaps, ["dbid", "inst_id", "snap_id"]).join(level, ["dbid", "inst_id", "snap_id"])
+        .select("dbid", "inst_id", "level", *[(F.col(o) / el).alias(o) for o, _ in LOAD_METRICS]))
+    g = rates.groupBy("dbid", "inst_id", "level").agg(
+        F.count(F.lit(1)).alias("snapshots"), *[F.max(o).alias(f"{o}_max") for o, _ in LOAD_METRICS])
+    w = Window.partitionBy("dbid", "inst_id").orderBy("level")
+    return g.select("dbid", "inst_id", F.col("level").cast("long").alias("level"), "snapshots",
+                    *[x for o, _ in LOAD_METRICS for x in (
+                        F.col(f"{o}_max"), (F.col(f"{o}_max") - F.lag(f"{o}_max").over(w)).alias(f"{o}_change"))])
+
+
+METRICS_BY_LOAD_SQL = f"""
+WITH c AS ({_DEDUP}),
+lv AS (SELECT dbid, inst_id, snap_id, count(DISTINCT (sid, serial)) AS level FROM c WHERE scope = 'SESSION' GROUP BY ALL),
+i AS (SELECT * FROM c WHERE scope = 'INSTANCE'),
+sn AS (SELECT dbid, inst_id, snap_id, min(snap_time) AS snap_time FROM i GROUP BY ALL),
+sp AS (SELECT *, lag(snap_time) OVER (PARTITION BY dbid, inst_id ORDER BY snap_time, snap_id) AS prev_time FROM sn),
+d0 AS (SELECT *, lag(value) OVER (PARTITION BY {_KEY} ORDER BY snap_time, snap_id) AS prev FROM i
+       WHERE stat_name IN ('execute_count', 'user_commits', 'physical_reads')),
+d AS (SELECT *, CASE WHEN prev IS NULL THEN NULL WHEN value < prev THEN value ELSE value - prev END AS delta FROM d0),
+w AS (SELECT dbid, inst_id, snap_id, sum(delta) FILTER (WHERE stat_name = 'execute_count') AS executions,
+             sum(delta) FILTER (WHERE stat_name = 'user_commits') AS commits,
+             sum(delta) FILTER (WHERE stat_name = 'physical_reads') AS physical_reads FROM d GROUP BY ALL),
+r AS (SELECT w.dbid, w.inst_id, lv.level, date_diff('microsecond', sp.prev_time, sp.snap_time) / 1e6 AS el,
+             executions, commits, physical_reads
+      FROM w JOIN sp USING (dbid, inst_id, snap_id) JOIN lv USING (dbid, inst_id, snap_id) WHERE sp.prev_time IS NOT NULL),
+g AS (SELECT dbid, inst_id, level, count(*) AS snapshots, max(executions / el) AS executions_max,
+             max(commits / el) AS commits_max, max(physical_reads / el) AS physical_reads_max FROM r GROUP BY ALL)
+SELECT dbid, inst_id, level, snapshots,
+       executions_max, executions_max - lag(executions_max) OVER w AS executions_change,
+       commits_max, commits_max - lag(commits_max) OVER w AS commits_change,
+       physical_reads_max, physical_reads_max - lag(physical_reads_max) OVER w AS physical_reads_change
+FROM g WINDOW w AS (PARTITION BY dbid, inst_id ORDER BY level)
+"""
