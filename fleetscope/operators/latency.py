@@ -78,25 +78,33 @@ def heatmap_levels(cells: DataFrame) -> DataFrame:
                     F.when(F.col("frequency") > 0, F.col("intensity") / F.col("frequency")).alias("mean_ms"))
 
 
-def heatmap_intervals(hist: DataFrame, bins: int = 11) -> DataFrame:
-    """Frequency and intensity per consecutive snapshot interval and latency row of one event's histogram.
+def histogram_row(bins: int = 11):
+    """Heat map row of a power-of-two bound: log2(bound_ms), capped at ``bins``."""
+    return F.least(F.lit(bins), (F.length(F.bin("bound_ms")) - 1)).cast("int")
 
-    Counts are summed over instances per snapshot and row (bounds from 2^bins
-    ms up share the top row).  Returns ``snap_id, bucket, frequency,
-    intensity`` for every snapshot that has a predecessor.
+
+def histogram_totals(hist: DataFrame, bins: int = 11) -> DataFrame:
+    """Per snapshot and heat map row: wait count and estimated time summed over instances, and snapshot time."""
+    return hist.groupBy("snap_id", histogram_row(bins).alias("bucket")).agg(
+        F.sum("wait_count").alias("count"), F.sum(F.col("wait_count") * F.col("bound_ms") * F.lit(0.75)).alias("est"),
+        F.max("snap_time").alias("snap_time"))
+
+
+def heatmap_intervals(totals: DataFrame, bins: int = 11) -> DataFrame:
+    """Frequency and intensity per consecutive snapshot interval and row, from per-snapshot totals.
+
+    Returns ``snap_id, bucket, frequency, intensity`` for every snapshot that
+    has a predecessor; a row missing from a snapshot counts 0.
     """
-    row = F.least(F.lit(bins), (F.length(F.bin("bound_ms")) - 1)).cast("int")
-    per = hist.groupBy("snap_id", row.alias("bucket")).agg(
-        F.sum("wait_count").alias("_count"),
-        F.sum(F.col("wait_count") * F.col("bound_ms") * F.lit(0.75)).alias("_est"))
-    snaps = hist.groupBy("snap_id").agg(F.max("snap_time").alias("snap_time"))
-    snaps = snaps.withColumn("_prev_snap", F.lag("snap_id").over(Window.orderBy("snap_id"))) \
-        .withColumn("_prev_time", F.lag("snap_time").over(Window.orderBy("snap_id")))
-    buckets = hist.sparkSession.range(bins + 1).select(F.col("id").cast("int").alias("bucket"))
+    snaps = totals.groupBy("snap_id").agg(F.max("snap_time").alias("snap_time"))
+    order = Window.orderBy("snap_id")
+    snaps = snaps.withColumn("_prev_snap", F.lag("snap_id").over(order)) \
+        .withColumn("_prev_time", F.lag("snap_time").over(order))
+    buckets = totals.sparkSession.range(bins + 1).select(F.col("id").cast("int").alias("bucket"))
     grid = snaps.crossJoin(F.broadcast(buckets))
-    cur = per.select("snap_id", "bucket", "_count", "_est")
-    prev = per.select(F.col("snap_id").alias("_prev_snap"), "bucket", F.col("_count").alias("_pc"),
-                      F.col("_est").alias("_pe"))
+    cur = totals.select("snap_id", "bucket", F.col("count").alias("_count"), F.col("est").alias("_est"))
+    prev = totals.select(F.col("snap_id").alias("_prev_snap"), "bucket", F.col("count").alias("_pc"),
+                         F.col("est").alias("_pe"))
     g = (grid.where(F.col("_prev_snap").isNotNull()).join(cur, ["snap_id", "bucket"], "left")
          .join(prev, ["_prev_snap", "bucket"], "left"))
     el = seconds_between("_prev_time", "snap_time")
@@ -106,16 +114,21 @@ def heatmap_intervals(hist: DataFrame, bins: int = 11) -> DataFrame:
                     F.floor(de / el + F.lit(0.5)).cast("long").alias("intensity"))
 
 
-def latency_heatmap(hist: DataFrame, bins: int = 11, columns: int = 90) -> DataFrame:
+def heatmap_from_totals(totals: DataFrame, bins: int = 11, columns: int = 90) -> DataFrame:
     """Time-by-latency grid of ``columns + 1`` intervals (newest last) by ``bins + 1`` rows, with colour levels."""
-    iv = heatmap_intervals(hist, bins)
+    iv = heatmap_intervals(totals, bins)
     order = iv.select("snap_id").distinct()
     order = order.withColumn("_age", F.row_number().over(Window.orderBy(F.col("snap_id").desc())) - 1)
     placed = iv.join(order, "snap_id").withColumn("col", (F.lit(columns) - F.col("_age")).cast("int")) \
         .where(F.col("col") >= 0)
-    spark = hist.sparkSession
+    spark = totals.sparkSession
     cells = (spark.range(columns + 1).select(F.col("id").cast("int").alias("col"))
              .crossJoin(spark.range(bins + 1).select(F.col("id").cast("int").alias("bucket"))))
     grid = cells.join(placed.select("col", "bucket", "frequency", "intensity"), ["col", "bucket"], "left") \
         .fillna(0, subset=["frequency", "intensity"])
     return heatmap_levels(grid)
+
+
+def latency_heatmap(hist: DataFrame, bins: int = 11, columns: int = 90) -> DataFrame:
+    """Heat map grid of one event's histogram snapshots (see ``heatmap_from_totals``)."""
+    return heatmap_from_totals(histogram_totals(hist, bins), bins, columns)
