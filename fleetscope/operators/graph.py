@@ -47,10 +47,16 @@ def follow_blockers(nodes: DataFrame, starts: DataFrame, carry: Sequence[str] =
         F.array(F.struct(F.col("inst_id").alias("i"), F.col("session_id").alias("s"))).alias("visited"),
         F.col("inst_id").alias("cur_inst"), F.col("session_id").alias("cur_sess"),
         F.col("blocking_inst_id").alias("nb_inst"), F.col("blocking_session").alias("nb_sess"))
-    nxt = nodes.select(
+    # Only sessions that block someone can be a next step; they are found once and
+    # kept for every step of the walk.
+    blockers = nodes.where(F.col("blocking_session").isNotNull()).select(
+        "dbid", "sample_id", F.col("blocking_inst_id").alias("nb_inst"),
+        F.col("blocking_session").alias("nb_sess")).distinct()
+    nxt = _materialize(nodes.select(
         "dbid", "sample_id", F.col("inst_id").alias("nb_inst"), F.col("session_id").alias("nb_sess"),
         F.col("label").alias("n_label"), F.col("blocking_inst_id").alias("n_binst"),
         F.col("blocking_session").alias("n_bsess"), F.lit(True).alias("_found"))
+        .join(blockers, ["dbid", "sample_id", "nb_inst", "nb_sess"], "left_semi"))
     out_cols = [*carry, "dbid", "sample_id", "path", "final_inst_id", "final_session_id", "end_kind"]
     finished: list[DataFrame] = []
     for _ in range(max_depth):
@@ -96,8 +102,8 @@ def tree_walk(nodes: DataFrame, scope: Sequence[str], node: str, parent: str, ro
     frontier = roots.select(*scope, F.col(node).alias("_node"), F.col(node).alias("_root"),
                             F.lit(1).alias("level"), F.array(path_expr).alias("_path"),
                             F.array(F.col(node)).alias("_visited"))
-    children = nodes.select(*scope, F.col(parent).alias("_node"), F.col(node).alias("_child"),
-                            path_expr.alias("_child_text"))
+    children = _materialize(nodes.where(F.col(parent).isNotNull()).select(
+        *scope, F.col(parent).alias("_node"), F.col(node).alias("_child"), path_expr.alias("_child_text")))
     done: list[DataFrame] = []
     for _ in range(max_depth):
         j = frontier.join(children, [*scope, "_node"], "left")

@@ -90,7 +90,9 @@ def asof_bracket(points: DataFrame, marks: DataFrame, keys: Sequence[str], t: st
     bins = per_bin.select(*keys, "_bin").unionByName(pts.select(*keys, "_bin")).distinct()
     bins = bins.join(per_bin, [*keys, "_bin"], "left")
     before_bins = Window.partitionBy(*keys).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
-    after_bins = Window.partitionBy(*keys).orderBy("_bin").rowsBetween(1, Window.unboundedFollowing)
+    # Forward looks run over a reversed order so every frame grows (a frame
+    # ending at "unbounded following" is recomputed for each row).
+    after_bins = Window.partitionBy(*keys).orderBy(F.col("_bin").desc()).rowsBetween(Window.unboundedPreceding, -1)
     edges = bins.select(*keys, "_bin", F.max("_last").over(before_bins).alias("_prev_bin"),
                         F.min("_first").over(after_bins).alias("_next_bin"),
                         F.count("_last").over(Window.partitionBy(*keys)).alias("_key_marks"))
@@ -103,8 +105,8 @@ def asof_bracket(points: DataFrame, marks: DataFrame, keys: Sequence[str], t: st
     # after the point for the backward look and before it for the forward look.
     w_back = (Window.partitionBy(*keys, "_bin").orderBy("_t", "_is_mark")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    w_fwd = (Window.partitionBy(*keys, "_bin").orderBy("_t", F.col("_is_mark").desc())
-             .rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    w_fwd = (Window.partitionBy(*keys, "_bin").orderBy(F.col("_t").desc(), "_is_mark")
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = (stream.withColumn("_b", F.max("_mk").over(w_back)).withColumn("_a", F.min("_mk").over(w_fwd))
              .where(F.col("_is_mark") == 0).join(edges, [*keys, "_bin"], "left"))
     return local.select(
