@@ -59,9 +59,17 @@ PHASE_FLAGS = [
 
 
 def with_total(df: DataFrame, measure: str, total_name: str = "_total") -> DataFrame:
-    """Attach the grand total of ``measure`` as a column (one-row broadcast)."""
-    total = df.agg(F.sum(measure).alias(total_name))
-    return df.crossJoin(F.broadcast(total))
+    """Attach the grand total of ``measure`` as a column.
+
+    The grouped rows are checkpointed once, so the input is scanned a single
+    time; the total is a one-row aggregate of them, broadcast back.
+    """
+    from fleetscope.session import shared_dir
+
+    shared_dir(df.sparkSession)
+    grouped = df.checkpoint(eager=True)
+    total = grouped.agg(F.sum(measure).alias(total_name))
+    return grouped.crossJoin(F.broadcast(total))
 
 
 def in_window(samples: DataFrame, start, end, ts: str = "sample_time") -> DataFrame:
@@ -435,9 +443,9 @@ def partition_skew_by_day(samples: DataFrame, first_day: str = "2025-06-02", las
              .select(F.explode(F.sequence(F.to_date(F.lit(first_day)), F.to_date(F.lit(last_day)))).alias("day")))
     counts = samples.groupBy(F.to_date("sample_time").alias("day")).agg(F.count(F.lit(1)).alias("rows"))
     per_day = spine.join(counts, "day", "left").select("day", F.coalesce("rows", F.lit(0)).alias("rows"))
-    top = per_day.agg(F.max("rows").alias("_max"))
-    return per_day.crossJoin(F.broadcast(top)).select(
-        "day", "rows", F.coalesce(ratio_half_up("rows", "_max", 2), F.lit(0.0)).alias("rel"))
+    # One row per day: the maximum is a window over that short list.
+    top = F.max("rows").over(Window.partitionBy())
+    return per_day.select("day", "rows", F.coalesce(ratio_half_up("rows", top, 2), F.lit(0.0)).alias("rel"))
 
 
 def distinct_per_day_approx(samples: DataFrame, rsd: float = 0.02) -> DataFrame:

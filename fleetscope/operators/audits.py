@@ -78,9 +78,8 @@ def ntile_of(row_no: Column, total: Column, n: int) -> Column:
 
 def equal_height_histogram(df: DataFrame, value: str, tie: str, n: int = 10) -> DataFrame:
     """Equal-height buckets over ``value`` (ties broken by ``tie``): rows, cumulative rows, low, endpoint, step."""
-    numbered = global_row_number(df.select(value, tie), [value, tie])
-    total = df.agg(F.count(F.lit(1)).alias("_total"))
-    b = numbered.crossJoin(F.broadcast(total)).withColumn("bucket", ntile_of(F.col("row_no"), F.col("_total"), n))
+    numbered = global_row_number(df.select(value, tie), [value, tie], total="_total")
+    b = numbered.withColumn("bucket", ntile_of(F.col("row_no"), F.col("_total"), n))
     g = b.groupBy("bucket").agg(F.count(F.lit(1)).alias("rows"), F.min(value).alias("low"),
                                 F.max(value).alias("endpoint"))
     w = Window.orderBy("bucket")
@@ -92,9 +91,8 @@ def equal_height_histogram(df: DataFrame, value: str, tie: str, n: int = 10) ->
 def equal_count_ranges(df: DataFrame, key: str, n: int = 16) -> DataFrame:
     """Split the distinct keys, in order, into n groups of equal size: lowest, highest and count per group."""
     ids = df.select(key).where(F.col(key).isNotNull()).distinct()
-    numbered = global_row_number(ids, [key])
-    total = ids.agg(F.count(F.lit(1)).alias("_total"))
-    b = numbered.crossJoin(F.broadcast(total)).withColumn("grp", ntile_of(F.col("row_no"), F.col("_total"), n))
+    numbered = global_row_number(ids, [key], total="_total")
+    b = numbered.withColumn("grp", ntile_of(F.col("row_no"), F.col("_total"), n))
     return b.groupBy("grp").agg(F.min(key).alias("low_id"), F.max(key).alias("high_id"),
                                 F.count(F.lit(1)).alias("ids"))
 

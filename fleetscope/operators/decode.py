@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -15,12 +15,15 @@ def flag_counts(df: DataFrame, hex_col: str, bits: int = 64) -> DataFrame:
     value = F.conv(F.col(hex_col), 16, 10).try_cast("decimal(20,0)")
     positions = F.sequence(F.lit(0), F.lit(bits - 1))
     set_bits = F.filter(positions, lambda b: F.floor(value / F.pow(F.lit(2), b)) % 2 == 1)
-    rows = df.select(F.explode(set_bits).alias("bit"))
-    total = df.agg(F.count(F.lit(1)).alias("masks"))
-    counts = rows.groupBy("bit").agg(F.count(F.lit(1)).alias("times_set"))
-    return counts.crossJoin(F.broadcast(total)).select(
-        F.col("bit").cast("int").alias("bit"), "times_set", "masks",
-        (F.lit(100.0) * F.col("times_set") / F.col("masks")).alias("pct_set"))
+    # One pass: every mask yields its set bits, or one NULL bit when none is set;
+    # the first element of each mask also counts the mask itself.
+    rows = df.select(F.posexplode_outer(set_bits).alias("pos", "bit"))
+    g = rows.groupBy("bit").agg(F.count("bit").alias("times_set"),
+                                F.count_if(F.col("pos").isNull() | (F.col("pos") == 0)).alias("_masks"))
+    masks = F.sum("_masks").over(Window.partitionBy())
+    out = g.select("bit", "times_set", masks.alias("masks")).where(F.col("bit").isNotNull())
+    return out.select(F.col("bit").cast("int").alias("bit"), "times_set", "masks",
+                      (F.lit(100.0) * F.col("times_set") / F.col("masks")).alias("pct_set"))
 
 
 def xml_to_rows(df: DataFrame, xml_col: str, keys: list[str], row_tag_schema: str, array_field: str) -> DataFrame:

@@ -144,6 +144,7 @@ def wait_chains(samples: DataFrame, start_filter=None, period_s: int = 10, span_
     repeated row (``cycle``).
     """
     from fleetscope.functions.expr import cpu_label, pct_half_up, ratio_half_up
+    from fleetscope.operators.activity import with_total
 
     nodes = sample_nodes(samples, cpu_label())
     starts = samples if start_filter is None else samples.where(start_filter)
@@ -152,8 +153,7 @@ def wait_chains(samples: DataFrame, start_filter=None, period_s: int = 10, span_
     g = (paths.groupBy(F.array_join("path", " -> ").alias("wait_chain"),
                        (F.col("end_kind") == "cycle").alias("cycle"))
          .agg(F.count(F.lit(1)).alias("samples")))
-    total = g.agg(F.sum("samples").alias("_total"))
-    g = g.crossJoin(F.broadcast(total))
+    g = with_total(g, "samples")
     out = g.select("wait_chain", "cycle", "samples", (F.col("samples") * period_s).alias("seconds"),
                    ratio_half_up(F.col("samples") * period_s, F.lit(span_s), 1).alias("aas"),
                    pct_half_up("samples", "_total").cast("int").alias("pct"))

@@ -117,7 +117,7 @@ def asof_bracket(points: DataFrame, marks: DataFrame, keys: Sequence[str], t: st
 
 
 def global_row_number(df: DataFrame, order: Sequence[Column | str], partitions: int | None = None,
-                      out: str = "row_no") -> DataFrame:
+                      out: str = "row_no", total: str | None = None) -> DataFrame:
     """Number all rows 1..N in ``order`` without a single-task window.
 
     ``order`` must be a total order (end it with a unique column).  Rows are
@@ -131,8 +131,11 @@ def global_row_number(df: DataFrame, order: Sequence[Column | str], partitions:
     ranged = df.repartitionByRange(n, *cols).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     offs = counts.select("_pid", F.coalesce(F.sum("_cnt").over(
-        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
+        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
+        F.sum("_cnt").over(Window.partitionBy()).alias("_all"))
     w = Window.partitionBy("_pid").orderBy(*cols)
     numbered = ranged.join(F.broadcast(offs), "_pid").withColumn(
         out, (F.row_number().over(w) + F.col("_off")).cast("long"))
-    return numbered.drop("_pid", "_off")
+    if total:
+        numbered = numbered.withColumnRenamed("_all", total)
+    return numbered.drop("_pid", "_off", "_all")

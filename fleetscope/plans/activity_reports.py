@@ -18,13 +18,17 @@ WINDOW_START = "2025-06-02 00:00:00"
 WINDOW_END = "2025-06-16 00:00:00"
 
 
-def samples(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_distinct(spark, base_dir, "activity_samples")
+def samples(spark: SparkSession, base_dir: str, columns=None) -> DataFrame:
+    """The samples without repeated deliveries, reading only ``columns`` (and the sample key) when given."""
+    return read_distinct(spark, base_dir, "activity_samples", columns)
 
 
 def activity_top_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top 20 (statement, event) groups by sampled time over the two-week window."""
-    return A.activity_top(samples(spark, base_dir), start=WINDOW_START, end=WINDOW_END)
+    columns = [
+        "sample_time", "sql_id", "event", "session_state", "sql_exec_start", "sql_exec_id"
+    ]
+    return A.activity_top(samples(spark, base_dir, columns), start=WINDOW_START, end=WINDOW_END)
 
 
 ACTIVITY_TOP_REPORT_SQL = """
@@ -48,7 +52,7 @@ LIMIT 20
 
 def activity_by_wait_class(spark: SparkSession, base_dir: str) -> DataFrame:
     """Seconds, share and per-class sample counts per database and statement."""
-    return A.activity_by_wait_class(samples(spark, base_dir))
+    return A.activity_by_wait_class(samples(spark, base_dir, ['sql_id', 'wait_class']))
 
 
 _CLASS_FILTERS = ",\n".join(
@@ -69,7 +73,10 @@ FROM g, t
 
 def activity_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly seconds, AAS and executions per statement and plan."""
-    return A.activity_timeline(samples(spark, base_dir), grain="hour")
+    columns = [
+        "sample_time", "sql_id", "sql_plan_hash_value", "sql_exec_start", "sql_exec_id"
+    ]
+    return A.activity_timeline(samples(spark, base_dir, columns), grain="hour")
 
 
 ACTIVITY_TIMELINE_SQL = """
@@ -85,7 +92,7 @@ FROM s GROUP BY dbid, sql_id, sql_plan_hash_value, date_trunc('hour', sample_tim
 
 def activity_by_phase(spark: SparkSession, base_dir: str) -> DataFrame:
     """Database time per combination of execution phase flags."""
-    return A.activity_by_phase(samples(spark, base_dir), mode="combination")
+    return A.activity_by_phase(samples(spark, base_dir, A.PHASE_FLAGS), mode="combination")
 
 
 _PHASE_LIST = ", ".join(f"CASE WHEN {f} THEN '{f[3:]}' END" for f in A.PHASE_FLAGS)
@@ -103,7 +110,10 @@ FROM g
 
 def activity_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Seven top-10 lists for the smallest database over the two-week window."""
-    s = samples(spark, base_dir)
+    columns = [
+        "sample_time", "sql_id", "event", "session_state", "user_id", "module", "program", "current_obj"
+    ]
+    s = samples(spark, base_dir, columns)
     first_db = s.agg(F.min("dbid").alias("dbid"))
     return A.activity_profiles(s.join(F.broadcast(first_db), "dbid"), start=WINDOW_START, end=WINDOW_END)
 
@@ -129,7 +139,12 @@ FROM r WHERE rnk <= 10
 
 def resource_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Database and CPU load, I/O rates and peak memory per instance and statement."""
-    return A.activity_resource_rates(samples(spark, base_dir))
+    columns = [
+        "sql_id", "sample_time", "delta_time_us", "delta_db_time_us", "delta_cpu_time_us",
+        "delta_read_io_requests", "delta_write_io_requests", "delta_read_io_bytes", "pga_allocated",
+        "temp_space_allocated"
+    ]
+    return A.activity_resource_rates(samples(spark, base_dir, columns))
 
 
 RESOURCE_RATES_SQL = """
@@ -152,7 +167,11 @@ FROM g, t WHERE 100.0 * db / ticks >= 0
 
 def latest_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sessions active in each instance's newest sampled tick."""
-    return A.latest_activity(samples(spark, base_dir))
+    columns = [
+        "sample_time", "session_serial", "sql_id", "event", "session_state", "sql_exec_start",
+        "delta_time_us", "delta_read_io_requests", "delta_read_io_bytes"
+    ]
+    return A.latest_activity(samples(spark, base_dir, columns))
 
 
 LATEST_ACTIVITY_SQL = """
@@ -169,7 +188,7 @@ FROM s JOIN n USING (dbid, inst_id, sample_id)
 
 def memory_peaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten ticks with the most session memory."""
-    return A.memory_peaks(samples(spark, base_dir))
+    return A.memory_peaks(samples(spark, base_dir, ['sample_time', 'pga_allocated', 'temp_space_allocated']))
 
 
 MEMORY_PEAKS_SQL = """
@@ -183,7 +202,7 @@ ORDER BY pga_bytes DESC, dbid, inst_id, sample_id LIMIT 10
 
 def sampling_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gap between consecutive sampled ticks of every instance."""
-    return A.sampling_drift(samples(spark, base_dir))
+    return A.sampling_drift(samples(spark, base_dir, ['sample_time']))
 
 
 SAMPLING_DRIFT_SQL = """
@@ -200,7 +219,10 @@ FROM l WHERE prev_sample_id IS NOT NULL
 
 def block_rereads(spark: SparkSession, base_dir: str) -> DataFrame:
     """Objects whose blocks were read in more than one sample."""
-    return A.block_rereads(samples(spark, base_dir), read_table(spark, base_dir, "extents"))
+    columns = [
+        "session_state", "wait_class", "current_file", "current_block", "current_obj"
+    ]
+    return A.block_rereads(samples(spark, base_dir, columns), read_table(spark, base_dir, "extents"))
 
 
 BLOCK_REREADS_SQL = """
@@ -217,7 +239,7 @@ FROM g LEFT JOIN e ON e.dbid = g.dbid AND e.object_id = g.current_obj
 
 def occupancy_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tick share, total time and wait episodes per event and instance."""
-    return A.occupancy_profile(samples(spark, base_dir))
+    return A.occupancy_profile(samples(spark, base_dir, ['event', 'session_serial']))
 
 
 OCCUPANCY_PROFILE_SQL = """
@@ -239,7 +261,7 @@ FROM g JOIN i USING (dbid, inst_id) JOIN ep USING (dbid, inst_id, event)
 
 def top_statements_with_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Five busiest statements per database, each with its five busiest sessions."""
-    return A.top_k_with_members(samples(spark, base_dir), k=5, m=5)
+    return A.top_k_with_members(samples(spark, base_dir, ['sql_id']), k=5, m=5)
 
 
 TOP_STATEMENTS_WITH_SESSIONS_SQL = """
@@ -257,7 +279,10 @@ FROM sr JOIN ser USING (dbid, sql_id) WHERE sql_rank <= 5 AND session_rank <= 5
 
 def active_session_filter(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sampled sessions doing real work, CPU rows labelled."""
-    return A.active_sessions(samples(spark, base_dir))
+    columns = [
+        "wait_class", "session_state", "event", "p1", "p2", "p3", "sql_id", "time_waited_us"
+    ]
+    return A.active_sessions(samples(spark, base_dir, columns))
 
 
 ACTIVE_SESSION_FILTER_SQL = """
@@ -275,7 +300,7 @@ FROM s WHERE wait_class IS DISTINCT FROM 'Idle'
 
 def program_families(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sampled activity per program family."""
-    return A.program_families(samples(spark, base_dir))
+    return A.program_families(samples(spark, base_dir, ['program', 'session_type']))
 
 
 PROGRAM_FAMILIES_SQL = r"""
@@ -295,7 +320,7 @@ SELECT dbid, family, count(*) AS samples, count(DISTINCT program) AS programs FR
 
 def statement_bottlenecks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Events over a tenth of the samples of the 14 busiest statement ranks, with their hottest object."""
-    return A.statement_bottlenecks(samples(spark, base_dir))
+    return A.statement_bottlenecks(samples(spark, base_dir, ['sql_id', 'event', 'current_obj']))
 
 
 STATEMENT_BOTTLENECKS_SQL = """
@@ -318,7 +343,12 @@ WHERE sql_rank <= 14 AND event_samples * 100 > stmt_samples * 10
 
 def daily_top_statements(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily statement groups with at least one percent of foreground time."""
-    return A.daily_top_statements(samples(spark, base_dir), read_distinct(spark, base_dir, "statement_history"))
+    columns = [
+        "session_type", "sample_time", "sql_id", "sql_plan_hash_value", "top_level_sql_id",
+        "session_state", "wait_class"
+    ]
+    history = read_distinct(spark, base_dir, "statement_history")
+    return A.daily_top_statements(samples(spark, base_dir, columns), history)
 
 
 DAILY_TOP_STATEMENTS_SQL = """

@@ -14,13 +14,17 @@ WINDOW_START = "2025-06-02 00:00:00"
 WINDOW_END = "2025-06-16 00:00:00"
 
 
-def _samples(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_distinct(spark, base_dir, "activity_samples")
+def _samples(spark: SparkSession, base_dir: str, columns=None) -> DataFrame:
+    return read_distinct(spark, base_dir, "activity_samples", columns)
+
+
+#: Columns a blocking walk reads.
+WALK_COLUMNS = ["sample_time", "event", "blocking_inst_id", "blocking_session"]
 
 
 def wait_chain_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top 30 wait chains over the two-week window, every sample a starting row."""
-    s = in_window(_samples(spark, base_dir), WINDOW_START, WINDOW_END)
+    s = in_window(_samples(spark, base_dir, WALK_COLUMNS), WINDOW_START, WINDOW_END)
     return G.wait_chains(s, period_s=10, span_s=1_209_600, k=30)
 
 
@@ -65,7 +69,7 @@ FROM g, t ORDER BY samples DESC, wait_chain, cycle LIMIT 30
 
 def final_blockers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Waiters per final blocker of every blocking chain (cycles left out)."""
-    return G.final_blockers(_samples(spark, base_dir))
+    return G.final_blockers(_samples(spark, base_dir, WALK_COLUMNS + ["sql_id", "current_obj", "time_waited_us"]))
 
 
 FINAL_BLOCKERS_SQL = "WITH RECURSIVE s AS (SELECT DISTINCT * FROM activity_samples)," + _WALK.format(
@@ -82,7 +86,7 @@ GROUP BY ALL
 
 def blocking_tree(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top-down blocking trees of every tick."""
-    return G.blocking_tree(_samples(spark, base_dir))
+    return G.blocking_tree(_samples(spark, base_dir, WALK_COLUMNS))
 
 
 BLOCKING_TREE_SQL = """

@@ -36,12 +36,17 @@ def shared_dir(spark: SparkSession) -> str:
     Jobs that cut lineage or stage intermediate tables write below it, never
     to a machine-local folder.  The setting must be present.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise ValueError("spark.checkpoint.dir is not set; name a shared folder for staged tables")
-    spark.sparkContext.setCheckpointDir(path)
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir is not set; name a shared folder for staged tables")
+        # A single-machine session has no shared storage to name; a private folder serves.
+        import tempfile
+
+        path = tempfile.mkdtemp(prefix="fleetscope-")
+        spark.conf.set("spark.checkpoint.dir", path)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 

@@ -36,6 +36,15 @@ def distinct_rows(df: DataFrame, table: str) -> DataFrame:
     return df.dropDuplicates(list(COPY_KEYS[table]))
 
 
-def read_distinct(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """A table with repeated deliveries collapsed."""
-    return distinct_rows(read_table(spark, base_dir, name), name)
+def read_distinct(spark: SparkSession, base_dir: str, name: str, columns=None) -> DataFrame:
+    """A table with repeated deliveries collapsed.
+
+    With ``columns``, only those columns (and the identifying ones) are read
+    and copies are removed by a hash aggregate over them; filters on any of
+    them still reach the scan.
+    """
+    df = read_table(spark, base_dir, name)
+    if columns is None:
+        return distinct_rows(df, name)
+    cols = list(dict.fromkeys([*COPY_KEYS[name], *columns]))
+    return df.select(*cols).distinct()
