@@ -448,7 +448,7 @@ def partition_skew_by_day(samples: DataFrame, first_day: str = "2025-06-02", las
     return per_day.select("day", "rows", F.coalesce(ratio_half_up("rows", top, 2), F.lit(0.0)).alias("rel"))
 
 
-def distinct_per_day_approx(samples: DataFrame, rsd: float = 0.02) -> DataFrame:
+def distinct_per_day_approx(samples: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact rows and approximate distinct statements, sessions and objects per database and day."""
     return samples.groupBy("dbid", F.to_date("sample_time").alias("day")).agg(
         F.count(F.lit(1)).alias("rows"),

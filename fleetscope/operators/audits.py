@@ -23,10 +23,15 @@ def value_text(dt: T.DataType, c: Column) -> Column:
 
 def sketchable(dt: T.DataType, c: Column) -> Column:
     """A value in a type the HLL sketch accepts (int, bigint, string or binary), keeping distinctness."""
-    if isinstance(dt, (T.IntegerType, T.LongType, T.StringType, T.BinaryType)):
+    if isinstance(dt, (T.IntegerType, T.LongType)):
         return c
+    if isinstance(dt, T.StringType):
+        # The sketch skips empty strings; a common prefix keeps them countable.
+        return F.concat(F.lit("s"), c)
     if isinstance(dt, (T.ByteType, T.ShortType, T.BooleanType)):
         return c.cast("int")
+    if isinstance(dt, T.BinaryType):
+        return F.concat(F.lit(b"s"), c)
     if isinstance(dt, (T.TimestampType, T.TimestampNTZType)):
         return F.unix_micros(c.cast("timestamp"))
     if isinstance(dt, T.DateType):
