@@ -606,3 +606,28 @@ SELECT dbid, inst_id, level, snapshots,
        physical_reads_max, physical_reads_max - lag(physical_reads_max) OVER w AS physical_reads_change
 FROM g WINDOW w AS (PARTITION BY dbid, inst_id ORDER BY level)
 """
+
+
+def instance_restarts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every instance incarnation seen in the counters: its start, the previous start, how long the previous
+    incarnation ran, and the snapshots that observed it."""
+    c = _counters(spark, base_dir).where(F.col("scope") == "INSTANCE")
+    inc = c.groupBy("dbid", "inst_id", "instance_startup").agg(
+        F.min(F.struct("snap_time", "snap_id")).alias("_first"), F.count_distinct("snap_id").alias("snapshots"))
+    w = Window.partitionBy("dbid", "inst_id").orderBy("instance_startup")
+    prev = F.lag("instance_startup").over(w)
+    return inc.select(
+        "dbid", "inst_id", "instance_startup", prev.alias("previous_startup"),
+        F.col("_first.snap_id").alias("first_snap_id"), F.col("_first.snap_time").alias("first_seen"), "snapshots",
+        (seconds_between(prev, "instance_startup") / F.lit(86400.0)).alias("previous_uptime_days"))
+
+
+INSTANCE_RESTARTS_SQL = f"""
+WITH c AS (SELECT * FROM ({_DEDUP}) WHERE scope = 'INSTANCE'),
+g AS (SELECT dbid, inst_id, instance_startup, arg_min(snap_id, (snap_time, snap_id)) AS first_snap_id,
+             min(snap_time) AS first_seen, count(DISTINCT snap_id) AS snapshots FROM c GROUP BY ALL)
+SELECT dbid, inst_id, instance_startup,
+       lag(instance_startup) OVER w AS previous_startup, first_snap_id, first_seen, snapshots,
+       date_diff('microsecond', lag(instance_startup) OVER w, instance_startup) / 1e6 / 86400.0 AS previous_uptime_days
+FROM g WINDOW w AS (PARTITION BY dbid, inst_id ORDER BY instance_startup)
+"""
