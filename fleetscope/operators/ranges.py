@@ -139,3 +139,47 @@ def global_row_number(df: DataFrame, order: Sequence[Column | str], partitions:
     if total:
         numbered = numbered.withColumnRenamed("_all", total)
     return numbered.drop("_pid", "_off", "_all")
+
+
+def interval_overlap_counts(intervals: DataFrame, group: Sequence[str], ident: Sequence[str], start: str, end: str,
+                            bin_micros: int = 3_600_000_000) -> DataFrame:
+    """For each interval, the number of other intervals of its group with ``b.start < a.end`` and ``b.end > a.start``.
+
+    No pairs are formed.  One ordered stream per (group, time bin) holds four
+    rows per interval (its end, a lookup at its start, a lookup at its end,
+    its start, in that order at equal times) and keeps two running counts:
+    ends at or before each start lookup and starts strictly before each end
+    lookup.  Their difference counts the overlaps; the interval itself and
+    zero-length intervals at its instant are corrected for.  Intervals must
+    not end before they start.  Returns ``group``, ``ident`` and ``overlapping``.
+    """
+    group, ident = list(group), list(ident)
+    iv = intervals.select(*group, *ident, F.col(start).alias("_s"), F.col(end).alias("_e"))
+    kinds = F.array(
+        F.struct(F.col("_e").alias("t"), F.lit(0).alias("kind")),
+        F.struct(F.col("_s").alias("t"), F.lit(1).alias("kind")),
+        F.struct(F.col("_e").alias("t"), F.lit(2).alias("kind")),
+        F.struct(F.col("_s").alias("t"), F.lit(3).alias("kind")))
+    stream = iv.select(*group, *ident, F.explode(kinds).alias("_r")).select(
+        *group, *ident, F.col("_r.t").alias("_t"), F.col("_r.kind").alias("_kind"))
+    stream = stream.withColumn("_bin", _bin_of("_t", bin_micros)) \
+        .withColumn("_is_end", (F.col("_kind") == 0).cast("long")) \
+        .withColumn("_is_start", (F.col("_kind") == 3).cast("long"))
+    per_bin = stream.groupBy(*group, "_bin").agg(F.sum("_is_end").alias("_be"), F.sum("_is_start").alias("_bs"))
+    before = Window.partitionBy(*group).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bin.select(*group, "_bin", F.coalesce(F.sum("_be").over(before), F.lit(0)).alias("_oe"),
+                             F.coalesce(F.sum("_bs").over(before), F.lit(0)).alias("_os"))
+    run = (Window.partitionBy(*group, "_bin").orderBy("_t", "_kind")
+           .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    looked = (stream.withColumn("_ends", F.sum("_is_end").over(run)).withColumn("_starts", F.sum("_is_start").over(run))
+              .where(F.col("_kind").isin(1, 2)).join(offsets, [*group, "_bin"]))
+    counts = looked.groupBy(*group, *ident).agg(
+        F.max(F.when(F.col("_kind") == 2, F.col("_starts") + F.col("_os"))).alias("_began_before_end"),
+        F.max(F.when(F.col("_kind") == 1, F.col("_ends") + F.col("_oe"))).alias("_ended_by_start"))
+    points = (iv.where(F.col("_s") == F.col("_e")).groupBy(*group, F.col("_s").alias("_pt"))
+              .agg(F.count(F.lit(1)).alias("_z")))
+    j = (iv.withColumn("_pt", F.when(F.col("_s") == F.col("_e"), F.col("_s")))
+         .join(counts, [*group, *ident]).join(points, [*group, "_pt"], "left"))
+    overlapping = (F.col("_began_before_end") - F.col("_ended_by_start") + F.coalesce(F.col("_z"), F.lit(0))
+                   - F.when(F.col("_s") < F.col("_e"), 1).otherwise(0))
+    return j.select(*group, *ident, overlapping.cast("long").alias("overlapping"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.operators import graph as G
 from fleetscope.operators.activity import in_window
-from fleetscope.operators.ranges import asof_bracket, count_preceding, point_in_range_join
+from fleetscope.operators.ranges import asof_bracket, interval_overlap_counts, point_in_range_join
 from fleetscope.sources.tables import read_distinct, read_table
 
 WINDOW_START = "2025-06-02 00:00:00"
@@ -160,29 +160,17 @@ def exec_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Counts come from ordered counting instead of pairing executions:
     overlapping(a) = #{b: b.start < a.end} - #{b: b.end <= a.start}, corrected
-    for a itself and for zero-length executions at a's instant.
+    for a itself and for zero-length executions at a's instant; a hot
+    statement's executions are spread over (statement, hour) partitions.
     """
     keys = ["dbid", "sql_id", "inst_id", "session_id", "session_serial", "sql_exec_id", "sql_exec_start"]
-    s = _samples(spark, base_dir).where(
+    s = _samples(spark, base_dir, ["sql_id", "sql_exec_id", "sql_exec_start", "session_serial", "sample_time"]).where(
         F.col("sql_id").isNotNull() & F.col("sql_exec_id").isNotNull() & F.col("sql_exec_start").isNotNull())
     ex = s.groupBy(*keys).agg(F.max("sample_time").alias("exec_end"), F.count(F.lit(1)).alias("samples"))
     grp = ["dbid", "sql_id"]
     ident = [c for c in keys if c not in grp]
-    starts = ex.select(*grp, F.col("sql_exec_start").alias("_t"))
-    ends = ex.select(*grp, F.col("exec_end").alias("_t"))
-    q_end = ex.select(*grp, F.col("exec_end").alias("_t"), *ident)
-    q_start = ex.select(*grp, F.col("sql_exec_start").alias("_t"), *ident)
-    began_before_end = count_preceding(starts, q_end, grp, "_t", strict=True, out="_s1").drop("_t")
-    ended_by_start = count_preceding(ends, q_start, grp, "_t", strict=False, out="_s2").drop("_t")
-    points = (ex.where(F.col("sql_exec_start") == F.col("exec_end"))
-              .groupBy(*grp, F.col("sql_exec_start").alias("_pt")).agg(F.count(F.lit(1)).alias("_z")))
-    j = (ex.withColumn("_pt", F.when(F.col("sql_exec_start") == F.col("exec_end"), F.col("sql_exec_start")))
-         .join(began_before_end, [*grp, *ident]).join(ended_by_start, [*grp, *ident])
-         .join(points, [*grp, "_pt"], "left"))
-    positive = F.col("sql_exec_start") < F.col("exec_end")
-    overlapping = (F.col("_s1") - F.col("_s2") + F.coalesce(F.col("_z"), F.lit(0))
-                   - F.when(positive, 1).otherwise(0))
-    return j.select(*keys, "exec_end", "samples", overlapping.cast("long").alias("overlapping"))
+    counts = interval_overlap_counts(ex, grp, ident, "sql_exec_start", "exec_end")
+    return ex.join(counts, keys).select(*keys, "exec_end", "samples", "overlapping")
 
 
 EXEC_OVERLAP_SQL = """
