@@ -371,3 +371,79 @@ def plan_ancestors_udtf(spark: SparkSession, base_dir: str) -> DataFrame:
     paths = plan_tree_paths(read_distinct(spark, base_dir, "plan_lines"))
     return paths.mapInPandas(_explode_plan_paths, "dbid long, sql_id string, plan_hash_value long, line_id int, "
                                                   "depth int, ancestor_id int")
+
+
+def account_last_deposit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts with ``last_deposit_date`` set from their latest deposit (NULL when they have none)."""
+    from fleetscope.operators.ledger import deposits
+
+    acc = read_table(spark, base_dir, "accounts")
+    last = deposits(read_table(spark, base_dir, "credit_log")).groupBy("customer_id").agg(
+        F.max("created_date").alias("last_deposit_date"))
+    return acc.join(last, "customer_id", "left").select(*acc.columns, "last_deposit_date")
+
+
+ACCOUNT_LAST_DEPOSIT_SQL = """
+SELECT a.*, (SELECT max(created_date) FROM credit_log c WHERE c.customer_id = a.customer_id
+             AND c.trans_code IN ('D-MANUAL', 'D-ONLINE', 'D-CARD', 'D-WALLETA', 'D-WALLETB', 'D-WALLETC'))
+            AS last_deposit_date
+FROM accounts a
+"""
+
+
+def dangling_objects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Objects named by samples that have no segment in the extents table, with their sample counts."""
+    s = _samples(spark, base_dir, ["current_obj"]).where(F.col("current_obj") > 0)
+    known = read_table(spark, base_dir, "extents").select("dbid", F.col("object_id").alias("current_obj")).distinct()
+    return (s.join(known, ["dbid", "current_obj"], "left_anti").groupBy("dbid", "current_obj")
+            .agg(F.count(F.lit(1)).alias("samples")))
+
+
+DANGLING_OBJECTS_SQL = """
+SELECT dbid, current_obj, count(*) AS samples FROM (SELECT DISTINCT * FROM activity_samples) s
+WHERE current_obj > 0 AND NOT EXISTS (SELECT 1 FROM extents e WHERE e.dbid = s.dbid AND e.object_id = s.current_obj)
+GROUP BY ALL
+"""
+
+
+def session_overview(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sessions of each instance's newest counter snapshot with their logon, I/O counters and last sample."""
+    c = read_distinct(spark, base_dir, "session_counters").where(F.col("scope") == "SESSION")
+    last = c.groupBy("dbid", "inst_id").agg(F.max("snap_id").alias("snap_id"))
+    cur = c.join(last, ["dbid", "inst_id", "snap_id"], "left_semi")
+    key = ["dbid", "inst_id", "sid", "serial"]
+    stats = cur.groupBy(*key).agg(
+        F.min("logon_time").alias("logon_time"),
+        *[F.max(F.when((F.col("stat_class") == "STAT") & (F.col("stat_name") == n), F.col("value"))).alias(n)
+          for n in ("logical_reads", "physical_reads", "execute_count")])
+    s = _samples(spark, base_dir, ["session_serial", "sample_time", "program", "module", "sql_id", "event",
+                                   "session_state"])
+    s = s.select(F.col("dbid"), F.col("inst_id"), F.col("session_id").alias("sid"),
+                 F.col("session_serial").alias("serial"), "sample_time", "sample_id", "program", "module", "sql_id",
+                 F.coalesce("event", "session_state").alias("activity"))
+    latest = s.groupBy(*key).agg(F.max_by(F.struct("sample_time", "program", "module", "sql_id", "activity"),
+                                          F.struct("sample_time", "sample_id")).alias("_l"))
+    return stats.join(latest, key, "left").select(
+        *key, "logon_time", "logical_reads", "physical_reads", "execute_count",
+        F.col("_l.sample_time").alias("last_sampled"), F.col("_l.program").alias("program"),
+        F.col("_l.module").alias("module"), F.col("_l.sql_id").alias("last_sql_id"),
+        F.col("_l.activity").alias("last_activity"))
+
+
+SESSION_OVERVIEW_SQL = """
+WITH c AS (SELECT DISTINCT * FROM session_counters WHERE scope = 'SESSION'),
+l AS (SELECT dbid, inst_id, max(snap_id) AS snap_id FROM c GROUP BY ALL),
+st AS (SELECT dbid, inst_id, sid, serial, min(logon_time) AS logon_time,
+              max(value) FILTER (WHERE stat_class = 'STAT' AND stat_name = 'logical_reads') AS logical_reads,
+              max(value) FILTER (WHERE stat_class = 'STAT' AND stat_name = 'physical_reads') AS physical_reads,
+              max(value) FILTER (WHERE stat_class = 'STAT' AND stat_name = 'execute_count') AS execute_count
+       FROM c JOIN l USING (dbid, inst_id, snap_id) GROUP BY ALL),
+s AS (SELECT dbid, inst_id, session_id AS sid, session_serial AS serial, sample_time, program, module, sql_id,
+             coalesce(event, session_state) AS activity,
+             row_number() OVER (PARTITION BY dbid, inst_id, session_id, session_serial
+                                ORDER BY sample_time DESC, sample_id DESC) AS rn
+      FROM (SELECT DISTINCT * FROM activity_samples))
+SELECT st.*, s.sample_time AS last_sampled, s.program, s.module, s.sql_id AS last_sql_id, s.activity AS last_activity
+FROM st LEFT JOIN s ON s.dbid = st.dbid AND s.inst_id = st.inst_id AND s.sid = st.sid AND s.serial = st.serial
+                    AND s.rn = 1
+"""
