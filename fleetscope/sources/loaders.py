@@ -47,10 +47,10 @@ def load_delimited_with_rejects(spark: SparkSession, paths: str | Sequence[str],
     lines = spark.read.text(paths).select(F.col("value").alias("raw_line"), F.input_file_name().alias("file_name"))
     n = len(schema.fields)
     parts = F.split(F.col("raw_line"), "\\" + sep if sep in "|.^$*+?()[]{}\\" else sep, -1)
-    fields = [typed_field(parts.getItem(i), f.dataType, timestamp_format).alias(f.name)
+    fields = [typed_field(F.get(parts, i), f.dataType, timestamp_format).alias(f.name)
               for i, f in enumerate(schema.fields)]
     parsed = lines.select("raw_line", "file_name", F.size(parts).alias("_n"),
-                          *[parts.getItem(i).alias(f"_raw{i}") for i in range(n)], *fields)
+                          *[F.get(parts, i).alias(f"_raw{i}") for i in range(n)], *fields)
     bad_field = [(F.col(f"_raw{i}") != "") & F.col(f.name).isNull() for i, f in enumerate(schema.fields)]
     ok = F.col("_n") == n
     for b in bad_field:
@@ -92,8 +92,8 @@ def load_multiline_records(spark: SparkSession, path: str, names: Sequence[str],
     """Records ended by a custom terminator, whose last field may hold line breaks and separators."""
     recs = spark.read.option("lineSep", terminator).text(path).where(F.col("value") != "")
     parts = F.split(F.col("value"), "\\" + sep if sep in "|.^$*+?()[]{}\\" else sep, len(names))
-    return recs.select(*[typed_field(parts.getItem(i), t).alias(n) if not isinstance(t, T.StringType)
-                         else parts.getItem(i).alias(n) for i, (n, t) in enumerate(zip(names, types))])
+    return recs.select(*[typed_field(F.get(parts, i), t).alias(n) if not isinstance(t, T.StringType)
+                         else F.get(parts, i).alias(n) for i, (n, t) in enumerate(zip(names, types))])
 
 
 def load_accounts_with_transforms(spark: SparkSession, path: str) -> DataFrame:
