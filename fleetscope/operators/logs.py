@@ -1,16 +1,22 @@
 """Log and trace jobs over collected text lines ``(file, line_no, text)``.
 
-Every job works per file: a header line applies to the lines after it, so
-windows are partitioned by file and ordered by line number; line-pair rules
-(a marker and the line after it) are plain joins on ``line_no + 1``.
+A header line applies to the lines after it.  One file may hold a large share
+of all lines, so nothing is windowed over a whole file: "the nearest header
+before this line" is an as-of lookup split by (file, line range), running
+counts use the same binning, and line-pair rules (a marker and the line after
+it, consecutive samples) are joins on ``line_no + 1``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetscope.functions.expr import seconds_between, ts_lit
+from fleetscope.operators.ranges import asof_bracket, count_preceding
+
+#: Lines per bin of the as-of lookups and running counts over a file.
+LINE_BIN = 50_000
 
 ISO_LINE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{6}[+-]\d{2}:\d{2}$"
 CLASSIC_LINE = r"^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) \d{2} \d{2}:\d{2}:\d{2} \d{4}$"
@@ -34,25 +40,40 @@ def with_line_time(lines: DataFrame) -> DataFrame:
     return lines.withColumn("line_ts", line_time(F.col("text")))
 
 
+def _nearest_before(points: DataFrame, marks: DataFrame, keys, out: str) -> DataFrame:
+    """Add ``out``: the line number of the nearest mark strictly before each point, in the same file."""
+    b = asof_bracket(points, marks.select(*keys, "line_no", F.col("line_no").alias("_mark_no")), keys, "line_no",
+                     "line_no", "_mark_no", bin_micros=LINE_BIN)
+    return b.drop("next_id", "has_marks").withColumnRenamed("prev_id", out)
+
+
 def uptime_from_logs(lines: DataFrame, as_of: str, startup_prefix: str = "Starting engine instance") -> DataFrame:
-    """Each instance start: when it went down, minutes down and days it then stayed up."""
+    """Each instance start: when it went down, minutes down and days it then stayed up.
+
+    The two timestamp lines before a startup line give the shutdown and start
+    times; the next startup's shutdown time (or ``as_of``) ends the uptime.
+    """
     logs = with_line_time(lines.where(F.col("file").endswith(".log")))
-    marks = logs.where(F.col("line_ts").isNotNull() | F.col("text").startswith(startup_prefix)).select(
-        "file", "line_no", "line_ts", F.col("text").startswith(startup_prefix).alias("_start"))
-    w = Window.partitionBy("file").orderBy("line_no")
-    ts_only = marks.where(F.col("line_ts").isNotNull()).withColumn("_prev_ts", F.lag("line_ts").over(w))
-    pairs = ts_only.select("file", "line_no", F.struct(F.col("_prev_ts").alias("down"),
-                                                       F.col("line_ts").alias("up")).alias("_pair"))
-    stream = marks.join(pairs, ["file", "line_no"], "left")
-    before = F.last("_pair", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    starts = stream.withColumn("_p", before).where(F.col("_start")).select(
-        "file", "line_no", F.col("_p.down").alias("down_at"), F.col("_p.up").alias("up_at"))
-    starts = starts.where(F.col("down_at").isNotNull())
-    nxt = F.lead("down_at").over(w)
-    end = F.coalesce(nxt, ts_lit(as_of))
-    return starts.select("file", "line_no", "down_at", "up_at",
-                         (seconds_between("down_at", "up_at") / F.lit(60.0)).alias("minutes_down"),
-                         (seconds_between("up_at", end) / F.lit(86400.0)).alias("days_up"))
+    stamps = logs.where(F.col("line_ts").isNotNull()).select("file", "line_no", "line_ts")
+    starts = logs.where(F.col("text").startswith(startup_prefix)).select("file", "line_no")
+    up = _nearest_before(starts, stamps, ["file"], "_up_line")
+    down = _nearest_before(up.select("file", F.col("_up_line").alias("line_no")).distinct(), stamps, ["file"],
+                           "_down_line").withColumnRenamed("line_no", "_up_line")
+    times = stamps.select("file", F.col("line_no").alias("_l"), F.col("line_ts").alias("_ts"))
+    s = (up.join(down, ["file", "_up_line"])
+         .join(times.withColumnsRenamed({"_l": "_up_line", "_ts": "up_at"}), ["file", "_up_line"])
+         .join(times.withColumnsRenamed({"_l": "_down_line", "_ts": "down_at"}), ["file", "_down_line"])
+         .select("file", "line_no", "down_at", "up_at"))
+    following = asof_bracket(s.select("file", "line_no"), s.select("file", "line_no", F.col("line_no").alias("_n")),
+                             ["file"], "line_no", "line_no", "_n", bin_micros=LINE_BIN)
+    nxt = following.select("file", "line_no", F.col("next_id").alias("_next_line"))
+    s = (s.join(nxt, ["file", "line_no"])
+         .join(s.select("file", F.col("line_no").alias("_next_line"), F.col("down_at").alias("_next_down")),
+               ["file", "_next_line"], "left"))
+    end = F.coalesce(F.col("_next_down"), ts_lit(as_of))
+    return s.select("file", "line_no", "down_at", "up_at",
+                    (seconds_between("down_at", "up_at") / F.lit(60.0)).alias("minutes_down"),
+                    (seconds_between("up_at", end) / F.lit(86400.0)).alias("days_up"))
 
 
 METRIC_LINE = r"^metric (\S+) obj=(\S+) value=(.*)$"
@@ -60,15 +81,19 @@ METRIC_LINE = r"^metric (\S+) obj=(\S+) value=(.*)$"
 
 def metrics_from_logs(lines: DataFrame) -> DataFrame:
     """Metric readings with the time of the latest header line before them, and deltas per metric and object."""
-    w = Window.partitionBy("file").orderBy("line_no")
-    t = with_line_time(lines).withColumn(
-        "ts", F.last("line_ts", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)))
+    t = with_line_time(lines)
+    stamps = t.where(F.col("line_ts").isNotNull()).select("file", "line_no", "line_ts")
     m = t.where(F.col("text").rlike(METRIC_LINE)).select(
-        "file", "line_no", "ts", F.regexp_extract("text", METRIC_LINE, 1).alias("metric"),
+        "file", "line_no", F.regexp_extract("text", METRIC_LINE, 1).alias("metric"),
         F.regexp_extract("text", METRIC_LINE, 2).alias("obj"),
-        F.regexp_extract("text", METRIC_LINE, 3).cast("string").try_cast("double").alias("value"))
-    prev = F.lag("value").over(Window.partitionBy("file", "metric", "obj").orderBy("line_no"))
-    return m.withColumn("delta", F.col("value") - prev)
+        F.regexp_extract("text", METRIC_LINE, 3).try_cast("double").alias("value"))
+    headed = _nearest_before(m, stamps, ["file"], "_head").join(
+        stamps.select("file", F.col("line_no").alias("_head"), F.col("line_ts").alias("ts")), ["file", "_head"], "left")
+    prev = _nearest_before(m.select("file", "metric", "obj", "line_no"), m, ["file", "metric", "obj"], "_prev")
+    prev_value = m.select("file", "metric", "obj", F.col("line_no").alias("_prev"), F.col("value").alias("_pv"))
+    out = (headed.join(prev, ["file", "metric", "obj", "line_no"])
+           .join(prev_value, ["file", "metric", "obj", "_prev"], "left"))
+    return out.select("file", "line_no", "ts", "metric", "obj", "value", (F.col("value") - F.col("_pv")).alias("delta"))
 
 
 ERROR_LINE = r"^DBX-\d{5}:"
@@ -94,16 +119,17 @@ def stack_samples(lines: DataFrame, marker: str = STACK_MARKER) -> DataFrame:
 
     A sample is the lines after a marker up to the next marker; frames lose
     their ``+0x`` offset and surrounding blanks, and blank lines are skipped.
+    A line's sample number is the count of markers up to it, a running count
+    split by (file, line range).  Samples are numbered 1, 2, ... per file.
     """
-    trc = lines.where(F.col("file").endswith(".trc"))
-    is_marker = strip_blanks(F.col("text")) == marker
-    has_marker = trc.where(is_marker).select("file").distinct()
-    t = trc.join(has_marker, "file", "left_semi")
-    w = Window.partitionBy("file").orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    t = t.withColumn("_is_marker", is_marker).withColumn("sample_no", F.sum(F.col("_is_marker").cast("int")).over(w))
-    frames = t.where(~F.col("_is_marker") & (F.col("sample_no") > 0)).withColumn(
+    trc = lines.where(F.col("file").endswith(".trc")).withColumn("_is_marker", strip_blanks(F.col("text")) == marker)
+    markers = trc.where("_is_marker").select("file", "line_no")
+    t = trc.join(markers.select("file").distinct(), "file", "left_semi")
+    numbered = count_preceding(markers, t.select("file", "line_no", "text", "_is_marker"), ["file"], "line_no",
+                               strict=False, bin_micros=LINE_BIN, out="sample_no")
+    frames = numbered.where(~F.col("_is_marker") & (F.col("sample_no") > 0)).withColumn(
         "frame", strip_blanks(F.regexp_replace("text", r"\+0x\S*", ""))).where(F.col("frame") != "")
-    samples = t.where(F.col("_is_marker")).select("file", "sample_no")
+    samples = numbered.where(F.col("_is_marker")).select("file", "sample_no")
     grouped = frames.groupBy("file", "sample_no").agg(
         F.sort_array(F.collect_list(F.struct("line_no", "frame"))).alias("_f"))
     return samples.join(grouped, ["file", "sample_no"], "left").select(
@@ -133,13 +159,19 @@ def stack_profile(lines: DataFrame, k: int = 20) -> DataFrame:
 
 
 def collapse_runs(lines: DataFrame) -> DataFrame:
-    """Consecutive identical call stacks per trace file, in time order."""
+    """Consecutive identical call stacks per trace file, in time order.
+
+    A sample starts a run when the sample before it (``sample_no - 1``, a
+    join) has another stack; the run number is the running count of starts.
+    """
     s = stack_samples(lines).select("file", "sample_no", F.array_join("frames", ";").alias("stack"))
-    w = Window.partitionBy("file").orderBy("sample_no")
-    s = s.withColumn("_new", (F.lag("stack").over(w).isNull() | (F.lag("stack").over(w) != F.col("stack")))
-                     .cast("int"))
-    s = s.withColumn("run_no", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    return s.groupBy("file", "run_no", "stack").agg(F.count(F.lit(1)).alias("samples")).select(
+    before = s.select("file", (F.col("sample_no") + 1).alias("sample_no"), F.col("stack").alias("_prev"))
+    flagged = s.join(before, ["file", "sample_no"], "left").withColumn(
+        "_new", F.col("_prev").isNull() | (F.col("_prev") != F.col("stack")))
+    starts = flagged.where("_new").select("file", "sample_no")
+    runs = count_preceding(starts, flagged.select("file", "sample_no", "stack"), ["file"], "sample_no",
+                           strict=False, bin_micros=LINE_BIN, out="run_no")
+    return runs.groupBy("file", "run_no", "stack").agg(F.count(F.lit(1)).alias("samples")).select(
         "file", F.col("run_no").cast("int").alias("run_no"), "stack", "samples")
 
 

@@ -18,6 +18,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetscope.functions.expr import floor_div
 from fleetscope.session import shared_dir
@@ -54,8 +55,7 @@ def count_preceding(events: DataFrame, queries: DataFrame, group: Sequence[str],
     ev = events.select(*group, t, F.lit(1).alias("_is_ev"), F.lit(e_ord).alias("_ord"),
                        *[F.lit(None).cast(queries.schema[c].dataType).alias(c) for c in qcols])
     qs = queries.select(*group, t, F.lit(0).alias("_is_ev"), F.lit(q_ord).alias("_ord"), *qcols)
-    u = ev.unionByName(qs).withColumn("_bin", floor_div(F.unix_micros(F.col(t).cast("timestamp")),
-                                                        F.lit(bin_micros)))
+    u = ev.unionByName(qs).withColumn("_bin", _bin_of(t, bin_micros, _is_numeric(events, t)))
     per_bin = u.groupBy(*group, "_bin").agg(F.sum("_is_ev").alias("_bin_ev"))
     wb = Window.partitionBy(*group).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bin.withColumn("_offset", F.coalesce(F.sum("_bin_ev").over(wb), F.lit(0))).drop("_bin_ev")
@@ -66,8 +66,14 @@ def count_preceding(events: DataFrame, queries: DataFrame, group: Sequence[str],
     return res.select(*group, t, *qcols, (F.col("_offset") + F.col("_local")).cast("long").alias(out))
 
 
-def _bin_of(c: str, width: int) -> Column:
-    return floor_div(F.unix_micros(F.col(c).cast("timestamp")), F.lit(width))
+def _bin_of(c: str, width: int, numeric: bool = False) -> Column:
+    """Bin of an ordering value: timestamps by microseconds, numbers as they are."""
+    value = F.col(c) if numeric else F.unix_micros(F.col(c).cast("timestamp"))
+    return floor_div(value, F.lit(width))
+
+
+def _is_numeric(df: DataFrame, c: str) -> bool:
+    return isinstance(df.schema[c].dataType, (T.IntegerType, T.LongType, T.ShortType, T.ByteType))
 
 
 def asof_bracket(points: DataFrame, marks: DataFrame, keys: Sequence[str], t: str, mark_t: str,
@@ -77,16 +83,19 @@ def asof_bracket(points: DataFrame, marks: DataFrame, keys: Sequence[str], t: st
     ``marks`` has ``keys``, ``mark_t`` and ``mark_id``.  Points and marks form
     one ordered stream per (key, bin); running max/min of (time, id) structs
     find the neighbours inside a bin, and a small per-bin table supplies the
-    nearest mark of earlier or later bins.  Adds ``prev_id``, ``next_id`` and
-    ``has_marks`` (the key has at least one mark).
+    nearest mark of earlier or later bins.  ``t`` may be a timestamp (bins of
+    ``bin_micros`` microseconds) or an integer position (bins of that many
+    positions).  Adds ``prev_id``, ``next_id`` and ``has_marks`` (the key has
+    at least one mark).
     """
     keys = list(keys)
+    numeric = _is_numeric(points, t)
     pcols = [c for c in points.columns if c not in keys and c != t]
     m = marks.select(*keys, F.col(mark_t).alias("_t"), F.col(mark_id).alias("_mid")).distinct()
     mk = F.struct(F.col("_t").alias("t"), F.col("_mid").alias("id"))
-    per_bin = (m.withColumn("_bin", _bin_of("_t", bin_micros)).groupBy(*keys, "_bin")
+    per_bin = (m.withColumn("_bin", _bin_of("_t", bin_micros, numeric)).groupBy(*keys, "_bin")
                .agg(F.max(mk).alias("_last"), F.min(mk).alias("_first")))
-    pts = points.select(*keys, F.col(t).alias("_t"), *pcols).withColumn("_bin", _bin_of("_t", bin_micros))
+    pts = points.select(*keys, F.col(t).alias("_t"), *pcols).withColumn("_bin", _bin_of("_t", bin_micros, numeric))
     bins = per_bin.select(*keys, "_bin").unionByName(pts.select(*keys, "_bin")).distinct()
     bins = bins.join(per_bin, [*keys, "_bin"], "left")
     before_bins = Window.partitionBy(*keys).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
@@ -96,7 +105,7 @@ def asof_bracket(points: DataFrame, marks: DataFrame, keys: Sequence[str], t: st
     edges = bins.select(*keys, "_bin", F.max("_last").over(before_bins).alias("_prev_bin"),
                         F.min("_first").over(after_bins).alias("_next_bin"),
                         F.count("_last").over(Window.partitionBy(*keys)).alias("_key_marks"))
-    stream = (m.withColumn("_bin", _bin_of("_t", bin_micros))
+    stream = (m.withColumn("_bin", _bin_of("_t", bin_micros, numeric))
               .select(*keys, "_t", "_bin", F.lit(1).alias("_is_mark"), mk.alias("_mk"),
                       *[F.lit(None).cast(points.schema[c].dataType).alias(c) for c in pcols])
               .unionByName(pts.select(*keys, "_t", "_bin", F.lit(0).alias("_is_mark"),
