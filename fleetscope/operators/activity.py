@@ -271,11 +271,19 @@ def memory_peaks(samples: DataFrame, k: int = 10) -> DataFrame:
 
 def sampling_drift(samples: DataFrame) -> DataFrame:
     """Gap in seconds and missed tick count between consecutive sampled ticks of each instance."""
+    from fleetscope.operators.ranges import asof_bracket
+
     ticks = samples.groupBy("dbid", "inst_id", "sample_id").agg(F.min("sample_time").alias("sample_time"))
-    w = Window.partitionBy("dbid", "inst_id").orderBy("sample_id")
-    t = (ticks.withColumn("prev_sample_id", F.lag("sample_id").over(w))
-         .withColumn("_prev_time", F.lag("sample_time").over(w))
-         .where(F.col("prev_sample_id").isNotNull()))
+    # The previous tick is an as-of lookup split by (instance, tick range), not a
+    # window over an instance's whole history.
+    prev = asof_bracket(ticks.select("dbid", "inst_id", "sample_id"),
+                        ticks.select("dbid", "inst_id", "sample_id", F.col("sample_id").alias("_id")),
+                        ["dbid", "inst_id"], "sample_id", "sample_id", "_id", bin_micros=100_000)
+    t = (ticks.join(prev.select("dbid", "inst_id", "sample_id", F.col("prev_id").alias("prev_sample_id")),
+                    ["dbid", "inst_id", "sample_id"])
+         .where(F.col("prev_sample_id").isNotNull())
+         .join(ticks.select("dbid", "inst_id", F.col("sample_id").alias("prev_sample_id"),
+                            F.col("sample_time").alias("_prev_time")), ["dbid", "inst_id", "prev_sample_id"]))
     return t.select("dbid", "inst_id", "sample_id", "sample_time", "prev_sample_id",
                     seconds_between("_prev_time", "sample_time").alias("gap_s"),
                     (F.col("sample_id") - F.col("prev_sample_id") - 1).alias("missed"))

@@ -43,25 +43,29 @@ def point_in_range_join(points: DataFrame, ranges: DataFrame, keys: Sequence[str
 
 
 def count_preceding(events: DataFrame, queries: DataFrame, group: Sequence[str], t: str,
-                    strict: bool, bin_micros: int = 3_600_000_000, out: str = "n") -> DataFrame:
+                    strict: bool, bin_micros: int = 3_600_000_000, out: str = "n",
+                    weight: str | None = None) -> DataFrame:
     """For each query row, count event rows of its group with ``e.t < q.t`` (strict) or ``<=``.
 
-    ``t`` is a timestamp column present in both inputs.  Work is split by
-    (group, time bin), so one busy group is spread over many tasks.
+    ``t`` is a timestamp (bins of ``bin_micros`` microseconds) or an integer
+    position (bins of that many positions) present in both inputs.  With
+    ``weight``, events add that column instead of 1 (a running sum).  Work is
+    split by (group, bin), so one busy group is spread over many tasks.
     """
     group = list(group)
     q_ord, e_ord = (0, 1) if strict else (1, 0)
     qcols = [c for c in queries.columns if c not in group and c != t]
-    ev = events.select(*group, t, F.lit(1).alias("_is_ev"), F.lit(e_ord).alias("_ord"),
+    w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
+    ev = events.select(*group, t, w.alias("_is_ev"), F.lit(e_ord).alias("_ord"),
                        *[F.lit(None).cast(queries.schema[c].dataType).alias(c) for c in qcols])
-    qs = queries.select(*group, t, F.lit(0).alias("_is_ev"), F.lit(q_ord).alias("_ord"), *qcols)
+    qs = queries.select(*group, t, F.lit(None).cast("long").alias("_is_ev"), F.lit(q_ord).alias("_ord"), *qcols)
     u = ev.unionByName(qs).withColumn("_bin", _bin_of(t, bin_micros, _is_numeric(events, t)))
-    per_bin = u.groupBy(*group, "_bin").agg(F.sum("_is_ev").alias("_bin_ev"))
+    per_bin = u.groupBy(*group, "_bin").agg(F.coalesce(F.sum("_is_ev"), F.lit(0)).alias("_bin_ev"))
     wb = Window.partitionBy(*group).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bin.withColumn("_offset", F.coalesce(F.sum("_bin_ev").over(wb), F.lit(0))).drop("_bin_ev")
     wl = (Window.partitionBy(*group, "_bin").orderBy(t, "_ord")
           .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = u.withColumn("_local", F.sum("_is_ev").over(wl)).where(F.col("_is_ev") == 0)
+    local = u.withColumn("_local", F.coalesce(F.sum("_is_ev").over(wl), F.lit(0))).where(F.col("_is_ev").isNull())
     res = local.join(offsets, [*group, "_bin"])
     return res.select(*group, t, *qcols, (F.col("_offset") + F.col("_local")).cast("long").alias(out))
 
