@@ -43,7 +43,7 @@ def with_line_time(lines: DataFrame) -> DataFrame:
 def _nearest_before(points: DataFrame, marks: DataFrame, keys, out: str) -> DataFrame:
     """Add ``out``: the line number of the nearest mark strictly before each point, in the same file."""
     b = asof_bracket(points, marks.select(*keys, "line_no", F.col("line_no").alias("_mark_no")), keys, "line_no",
-                     "line_no", "_mark_no", bin_micros=LINE_BIN)
+                     "line_no", "_mark_no", bin_width=LINE_BIN)
     return b.drop("next_id", "has_marks").withColumnRenamed("prev_id", out)
 
 
@@ -65,7 +65,7 @@ def uptime_from_logs(lines: DataFrame, as_of: str, startup_prefix: str = "Starti
          .join(times.withColumnsRenamed({"_l": "_down_line", "_ts": "down_at"}), ["file", "_down_line"])
          .select("file", "line_no", "down_at", "up_at"))
     following = asof_bracket(s.select("file", "line_no"), s.select("file", "line_no", F.col("line_no").alias("_n")),
-                             ["file"], "line_no", "line_no", "_n", bin_micros=LINE_BIN)
+                             ["file"], "line_no", "line_no", "_n", bin_width=LINE_BIN)
     nxt = following.select("file", "line_no", F.col("next_id").alias("_next_line"))
     s = (s.join(nxt, ["file", "line_no"])
          .join(s.select("file", F.col("line_no").alias("_next_line"), F.col("down_at").alias("_next_down")),
@@ -126,7 +126,7 @@ def stack_samples(lines: DataFrame, marker: str = STACK_MARKER) -> DataFrame:
     markers = trc.where("_is_marker").select("file", "line_no")
     t = trc.join(markers.select("file").distinct(), "file", "left_semi")
     numbered = count_preceding(markers, t.select("file", "line_no", "text", "_is_marker"), ["file"], "line_no",
-                               strict=False, bin_micros=LINE_BIN, out="sample_no")
+                               strict=False, bin_width=LINE_BIN, out="sample_no")
     frames = numbered.where(~F.col("_is_marker") & (F.col("sample_no") > 0)).withColumn(
         "frame", strip_blanks(F.regexp_replace("text", r"\+0x\S*", ""))).where(F.col("frame") != "")
     samples = numbered.where(F.col("_is_marker")).select("file", "sample_no")
@@ -170,7 +170,7 @@ def collapse_runs(lines: DataFrame) -> DataFrame:
         "_new", F.col("_prev").isNull() | (F.col("_prev") != F.col("stack")))
     starts = flagged.where("_new").select("file", "sample_no")
     runs = count_preceding(starts, flagged.select("file", "sample_no", "stack"), ["file"], "sample_no",
-                           strict=False, bin_micros=LINE_BIN, out="run_no")
+                           strict=False, bin_width=LINE_BIN, out="run_no")
     return runs.groupBy("file", "run_no", "stack").agg(F.count(F.lit(1)).alias("samples")).select(
         "file", F.col("run_no").cast("int").alias("run_no"), "stack", "samples")
 

@@ -43,11 +43,11 @@ def point_in_range_join(points: DataFrame, ranges: DataFrame, keys: Sequence[str
 
 
 def count_preceding(events: DataFrame, queries: DataFrame, group: Sequence[str], t: str,
-                    strict: bool, bin_micros: int = 3_600_000_000, out: str = "n",
+                    strict: bool, bin_width: int = 3_600_000_000, out: str = "n",
                     weight: str | None = None) -> DataFrame:
     """For each query row, count event rows of its group with ``e.t < q.t`` (strict) or ``<=``.
 
-    ``t`` is a timestamp (bins of ``bin_micros`` microseconds) or an integer
+    ``t`` is a timestamp (bins of ``bin_width`` microseconds) or an integer
     position (bins of that many positions) present in both inputs.  With
     ``weight``, events add that column instead of 1 (a running sum).  Work is
     split by (group, bin), so one busy group is spread over many tasks.
@@ -59,7 +59,7 @@ def count_preceding(events: DataFrame, queries: DataFrame, group: Sequence[str],
     ev = events.select(*group, t, w.alias("_is_ev"), F.lit(e_ord).alias("_ord"),
                        *[F.lit(None).cast(queries.schema[c].dataType).alias(c) for c in qcols])
     qs = queries.select(*group, t, F.lit(None).cast("long").alias("_is_ev"), F.lit(q_ord).alias("_ord"), *qcols)
-    u = ev.unionByName(qs).withColumn("_bin", _bin_of(t, bin_micros, _is_numeric(events, t)))
+    u = ev.unionByName(qs).withColumn("_bin", _bin_of(t, bin_width, _is_numeric(events, t)))
     per_bin = u.groupBy(*group, "_bin").agg(F.coalesce(F.sum("_is_ev"), F.lit(0)).alias("_bin_ev"))
     wb = Window.partitionBy(*group).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bin.withColumn("_offset", F.coalesce(F.sum("_bin_ev").over(wb), F.lit(0))).drop("_bin_ev")
@@ -81,14 +81,14 @@ def _is_numeric(df: DataFrame, c: str) -> bool:
 
 
 def asof_bracket(points: DataFrame, marks: DataFrame, keys: Sequence[str], t: str, mark_t: str,
-                 mark_id: str, bin_micros: int = 86_400_000_000) -> DataFrame:
+                 mark_id: str, bin_width: int = 86_400_000_000) -> DataFrame:
     """For each point, the id of the last mark strictly before and of the first strictly after it.
 
     ``marks`` has ``keys``, ``mark_t`` and ``mark_id``.  Points and marks form
     one ordered stream per (key, bin); running max/min of (time, id) structs
     find the neighbours inside a bin, and a small per-bin table supplies the
     nearest mark of earlier or later bins.  ``t`` may be a timestamp (bins of
-    ``bin_micros`` microseconds) or an integer position (bins of that many
+    ``bin_width`` microseconds) or an integer position (bins of that many
     positions).  Adds ``prev_id``, ``next_id`` and ``has_marks`` (the key has
     at least one mark).
     """
@@ -97,9 +97,9 @@ def asof_bracket(points: DataFrame, marks: DataFrame, keys: Sequence[str], t: st
     pcols = [c for c in points.columns if c not in keys and c != t]
     m = marks.select(*keys, F.col(mark_t).alias("_t"), F.col(mark_id).alias("_mid")).distinct()
     mk = F.struct(F.col("_t").alias("t"), F.col("_mid").alias("id"))
-    per_bin = (m.withColumn("_bin", _bin_of("_t", bin_micros, numeric)).groupBy(*keys, "_bin")
+    per_bin = (m.withColumn("_bin", _bin_of("_t", bin_width, numeric)).groupBy(*keys, "_bin")
                .agg(F.max(mk).alias("_last"), F.min(mk).alias("_first")))
-    pts = points.select(*keys, F.col(t).alias("_t"), *pcols).withColumn("_bin", _bin_of("_t", bin_micros, numeric))
+    pts = points.select(*keys, F.col(t).alias("_t"), *pcols).withColumn("_bin", _bin_of("_t", bin_width, numeric))
     bins = per_bin.select(*keys, "_bin").unionByName(pts.select(*keys, "_bin")).distinct()
     bins = bins.join(per_bin, [*keys, "_bin"], "left")
     before_bins = Window.partitionBy(*keys).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
@@ -109,7 +109,7 @@ def asof_bracket(points: DataFrame, marks: DataFrame, keys: Sequence[str], t: st
     edges = bins.select(*keys, "_bin", F.max("_last").over(before_bins).alias("_prev_bin"),
                         F.min("_first").over(after_bins).alias("_next_bin"),
                         F.count("_last").over(Window.partitionBy(*keys)).alias("_key_marks"))
-    stream = (m.withColumn("_bin", _bin_of("_t", bin_micros, numeric))
+    stream = (m.withColumn("_bin", _bin_of("_t", bin_width, numeric))
               .select(*keys, "_t", "_bin", F.lit(1).alias("_is_mark"), mk.alias("_mk"),
                       *[F.lit(None).cast(points.schema[c].dataType).alias(c) for c in pcols])
               .unionByName(pts.select(*keys, "_t", "_bin", F.lit(0).alias("_is_mark"),
@@ -155,7 +155,7 @@ def global_row_number(df: DataFrame, order: Sequence[Column | str], partitions:
 
 
 def interval_overlap_counts(intervals: DataFrame, group: Sequence[str], ident: Sequence[str], start: str, end: str,
-                            bin_micros: int = 3_600_000_000) -> DataFrame:
+                            bin_width: int = 3_600_000_000) -> DataFrame:
     """For each interval, the number of other intervals of its group with ``b.start < a.end`` and ``b.end > a.start``.
 
     No pairs are formed.  One ordered stream per (group, time bin) holds four
@@ -175,7 +175,7 @@ def interval_overlap_counts(intervals: DataFrame, group: Sequence[str], ident: S
         F.struct(F.col("_s").alias("t"), F.lit(3).alias("kind")))
     stream = iv.select(*group, *ident, F.explode(kinds).alias("_r")).select(
         *group, *ident, F.col("_r.t").alias("_t"), F.col("_r.kind").alias("_kind"))
-    stream = stream.withColumn("_bin", _bin_of("_t", bin_micros)) \
+    stream = stream.withColumn("_bin", _bin_of("_t", bin_width)) \
         .withColumn("_is_end", (F.col("_kind") == 0).cast("long")) \
         .withColumn("_is_start", (F.col("_kind") == 3).cast("long"))
     per_bin = stream.groupBy(*group, "_bin").agg(F.sum("_is_end").alias("_be"), F.sum("_is_start").alias("_bs"))

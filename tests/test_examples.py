@@ -78,7 +78,7 @@ def test_asof_bracket_example(spark):
     pts = spark.createDataFrame([(1, "a", ts(5)), (1, "b", ts(20)), (1, "c", ts(35)), (2, "d", ts(20))],
                                 "k long, name string, t timestamp_ntz")
     got = {r.name: (r.prev_id, r.next_id, r.has_marks)
-           for r in R.asof_bracket(pts, marks, ["k"], "t", "snap_time", "snap_id", bin_micros=7_000_000).collect()}
+           for r in R.asof_bracket(pts, marks, ["k"], "t", "snap_time", "snap_id", bin_width=7_000_000).collect()}
     assert got == {"a": (None, 10, True), "b": (10, 30, True), "c": (30, None, True), "d": (None, None, False)}
 
 
@@ -158,7 +158,7 @@ def test_global_row_number_and_count_preceding(spark):
                                     "g long, t timestamp_ntz, qid int")
     ev = [r.t for r in events.collect()]
     for strict in (True, False):
-        got = {r.qid: r.n for r in R.count_preceding(events, queries, ["g"], "t", strict, bin_micros=900_000_000)
+        got = {r.qid: r.n for r in R.count_preceding(events, queries, ["g"], "t", strict, bin_width=900_000_000)
                .collect()}
         for q in queries.collect():
             assert got[q.qid] == sum(1 for t in ev if (t < q.t if strict else t <= q.t))
