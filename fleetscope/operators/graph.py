@@ -26,67 +26,115 @@ def _materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def follow_blockers(nodes: DataFrame, starts: DataFrame, carry: Sequence[str] = (),
-                    max_depth: int = 10_000) -> DataFrame:
-    """Walk from each starting row through its blockers within the same tick.
+_KEY = ["dbid", "sample_id", "inst_id", "session_id"]
+
+
+def _node_key(i: str = "inst_id", s: str = "session_id"):
+    return F.struct(F.col(i).alias("i"), F.col(s).alias("s"))
+
+
+def blocker_chains(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
+    """Every node's chain of blockers within its tick, by pointer doubling.
 
     ``nodes``: one row per sampled session and tick with ``dbid, sample_id,
     inst_id, session_id, label, blocking_inst_id, blocking_session``.
-    ``starts``: the rows to start from (same columns plus ``carry``).
 
-    Returns one row per start: the ``carry`` columns, ``dbid``, ``sample_id``,
-    ``path`` (labels from the start on), ``final_inst_id`` and
-    ``final_session_id`` (the last sampled session, or the unsampled blocker),
-    and ``end_kind``: ``root`` (no blocker), ``unsampled`` or ``cycle`` (the
-    next row is already on the path; it is not added again).
+    Each blocked node keeps the nodes after it (labels and keys) and a jump
+    pointer to the last of them; every round appends the jump target's own
+    list, so the covered length doubles and the number of rounds grows with
+    the logarithm of the longest chain, not with its length.  Only nodes that
+    block someone are ever looked up, and the state is checkpointed each
+    round.  A chain ends at a node without blocker (``root``), at a blocker
+    that was not sampled (``unsampled``), or just before a node already on it
+    (``cycle``).
+
+    Returns one row per node: the key columns, ``path`` (labels from the node
+    on), ``keys`` (the nodes' ``(i, s)``), ``final_inst_id``,
+    ``final_session_id`` and ``end_kind``.
     """
-    carry = list(carry)
-    frontier = starts.select(
-        *carry, "dbid", "sample_id",
-        F.array(F.col("label")).alias("path"),
-        F.array(F.struct(F.col("inst_id").alias("i"), F.col("session_id").alias("s"))).alias("visited"),
-        F.col("inst_id").alias("cur_inst"), F.col("session_id").alias("cur_sess"),
-        F.col("blocking_inst_id").alias("nb_inst"), F.col("blocking_session").alias("nb_sess"))
-    # Only sessions that block someone can be a next step; they are found once and
-    # kept for every step of the walk.
-    blockers = nodes.where(F.col("blocking_session").isNotNull()).select(
-        "dbid", "sample_id", F.col("blocking_inst_id").alias("nb_inst"),
-        F.col("blocking_session").alias("nb_sess")).distinct()
-    nxt = _materialize(nodes.select(
-        "dbid", "sample_id", F.col("inst_id").alias("nb_inst"), F.col("session_id").alias("nb_sess"),
-        F.col("label").alias("n_label"), F.col("blocking_inst_id").alias("n_binst"),
-        F.col("blocking_session").alias("n_bsess"), F.lit(True).alias("_found"))
-        .join(blockers, ["dbid", "sample_id", "nb_inst", "nb_sess"], "left_semi"))
-    out_cols = [*carry, "dbid", "sample_id", "path", "final_inst_id", "final_session_id", "end_kind"]
-    finished: list[DataFrame] = []
-    for _ in range(max_depth):
-        finished.append(frontier.where(F.col("nb_sess").isNull()).select(
-            *carry, "dbid", "sample_id", "path", F.col("cur_inst").alias("final_inst_id"),
-            F.col("cur_sess").alias("final_session_id"), F.lit("root").alias("end_kind")))
-        j = frontier.where(F.col("nb_sess").isNotNull()).join(nxt, ["dbid", "sample_id", "nb_inst", "nb_sess"], "left")
-        seen = F.array_contains(F.col("visited"), F.struct(F.col("nb_inst").alias("i"), F.col("nb_sess").alias("s")))
-        finished.append(j.where(F.col("_found").isNull()).select(
-            *carry, "dbid", "sample_id", "path", F.col("nb_inst").alias("final_inst_id"),
-            F.col("nb_sess").alias("final_session_id"), F.lit("unsampled").alias("end_kind")))
-        finished.append(j.where(F.col("_found") & seen).select(
-            *carry, "dbid", "sample_id", "path", F.col("cur_inst").alias("final_inst_id"),
-            F.col("cur_sess").alias("final_session_id"), F.lit("cycle").alias("end_kind")))
-        step = j.where(F.col("_found") & ~seen).select(
-            *carry, "dbid", "sample_id",
-            F.concat(F.col("path"), F.array(F.col("n_label"))).alias("path"),
-            F.concat(F.col("visited"), F.array(F.struct(F.col("nb_inst").alias("i"),
-                                                        F.col("nb_sess").alias("s")))).alias("visited"),
-            F.col("nb_inst").alias("cur_inst"), F.col("nb_sess").alias("cur_sess"),
-            F.col("n_binst").alias("nb_inst"), F.col("n_bsess").alias("nb_sess"))
-        frontier = _materialize(step)
-        if frontier.isEmpty():
+    # The narrow node table is read several times below; it is staged once.
+    n = _materialize(nodes.select(*_KEY, "label", "blocking_inst_id", "blocking_session"))
+    blocked = n.where(F.col("blocking_session").isNotNull())
+    targets = blocked.select("dbid", "sample_id", F.col("blocking_inst_id").alias("inst_id"),
+                             F.col("blocking_session").alias("session_id")).distinct()
+    blockers = _materialize(n.join(targets, _KEY, "left_semi"))
+    succ = blockers.select("dbid", "sample_id", F.col("inst_id").alias("blocking_inst_id"),
+                           F.col("session_id").alias("blocking_session"), F.col("label").alias("_succ_label"),
+                           F.lit(True).alias("_found"))
+    relevant = blocked.unionByName(blockers).dropDuplicates(_KEY)
+    first = relevant.join(succ, ["dbid", "sample_id", "blocking_inst_id", "blocking_session"], "left")
+    succ_key = _node_key("blocking_inst_id", "blocking_session")
+    no_blocker = F.col("blocking_session").isNull()
+    state = first.select(
+        *_KEY,
+        no_blocker.alias("_blocker_only"),
+        (no_blocker | F.col("_found").isNull()).alias("done"),
+        F.when(no_blocker | F.col("_found").isNull(), F.array().cast("array<string>"))
+        .otherwise(F.array("_succ_label")).alias("seq_labels"),
+        F.when(no_blocker | F.col("_found").isNull(), F.array().cast("array<struct<i:int,s:int>>"))
+        .otherwise(F.array(succ_key)).alias("seq_keys"),
+        F.when(no_blocker | F.col("_found").isNull(), F.lit(None)).otherwise(succ_key).alias("jump"),
+        F.when(no_blocker, _node_key()).when(F.col("_found").isNull(), succ_key).alias("final"),
+        F.when(no_blocker, F.lit("root")).when(F.col("_found").isNull(), F.lit("unsampled")).alias("kind"))
+    state = _materialize(state)
+    self_key = _node_key()
+
+    def has_repeat():
+        full = F.concat(F.array(self_key), F.col("seq_keys"))
+        return F.size(F.array_distinct(full)) < F.size(full)
+
+    for _ in range(max_rounds):
+        pending = state.where(~F.col("done") & ~has_repeat())
+        if pending.isEmpty():
             break
+        lookup = state.join(blockers.select(*_KEY), _KEY, "left_semi").select(
+            "dbid", "sample_id", self_key.alias("jump"), F.col("done").alias("_j_done"),
+            F.col("seq_labels").alias("_j_labels"), F.col("seq_keys").alias("_j_keys"),
+            F.col("jump").alias("_j_jump"), F.col("final").alias("_j_final"), F.col("kind").alias("_j_kind"))
+        grow = ~F.col("done") & ~has_repeat()
+        stepped = state.join(lookup, ["dbid", "sample_id", "jump"], "left")
+        state = _materialize(stepped.select(
+            *_KEY, "_blocker_only",
+            F.when(grow, F.col("_j_done")).otherwise(F.col("done")).alias("done"),
+            F.when(grow, F.concat("seq_labels", "_j_labels")).otherwise(F.col("seq_labels")).alias("seq_labels"),
+            F.when(grow, F.concat("seq_keys", "_j_keys")).otherwise(F.col("seq_keys")).alias("seq_keys"),
+            F.when(grow, F.col("_j_jump")).otherwise(F.col("jump")).alias("jump"),
+            F.when(grow, F.col("_j_final")).otherwise(F.col("final")).alias("final"),
+            F.when(grow, F.col("_j_kind")).otherwise(F.col("kind")).alias("kind")))
     else:
-        raise TraversalTooDeep(f"blocking chains longer than {max_depth}")
-    result = finished[0]
-    for part in finished[1:]:
-        result = result.unionByName(part)
-    return result.select(*out_cols)
+        raise TraversalTooDeep(f"blocking chains not resolved in {max_rounds} doubling rounds")
+    full_keys = F.concat(F.array(self_key), F.col("seq_keys"))
+    full_labels = F.concat(F.array(F.col("label")), F.col("seq_labels"))
+    # For a chain that runs into a cycle: keep the nodes before the first one seen twice.
+    repeat_at = F.array_min(F.filter(F.sequence(F.lit(2), F.greatest(F.size(full_keys), F.lit(2))),
+                                     lambda i: F.array_position(full_keys, F.element_at(full_keys, i)) < i))
+    cyclic = ~F.col("done")
+    keep = F.when(cyclic, repeat_at - 1).otherwise(F.size(full_keys))
+    labelled = state.join(n.select(*_KEY, "label"), _KEY)
+    chains = labelled.select(
+        *_KEY, F.slice(full_labels, 1, keep).alias("path"), F.slice(full_keys, 1, keep).alias("keys"),
+        F.when(cyclic, F.element_at(full_keys, keep)).otherwise(F.col("final")).alias("_final"),
+        F.when(cyclic, F.lit("cycle")).otherwise(F.col("kind")).alias("end_kind"))
+    others = n.join(relevant.select(*_KEY), _KEY, "left_anti").select(
+        *_KEY, F.array("label").alias("path"), F.array(self_key).alias("keys"), self_key.alias("_final"),
+        F.lit("root").alias("end_kind"))
+    return chains.unionByName(others).select(
+        *_KEY, "path", "keys", F.col("_final.i").alias("final_inst_id"), F.col("_final.s").alias("final_session_id"),
+        "end_kind")
+
+
+def follow_blockers(nodes: DataFrame, starts: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Walk from each starting row through its blockers within the same tick.
+
+    ``nodes`` as for ``blocker_chains``; ``starts`` are rows of the nodes
+    (same key columns) with extra ``carry`` columns.  Returns one row per
+    start: the ``carry`` columns, ``dbid``, ``sample_id``, ``path``, ``keys``,
+    ``final_inst_id``, ``final_session_id`` and ``end_kind``.
+    """
+    chains = blocker_chains(nodes)
+    carry = [c for c in carry if c not in _KEY]
+    out = starts.select(*_KEY, *carry).join(chains, _KEY)
+    return out.select(*carry, *_KEY, "path", "keys", "final_inst_id", "final_session_id", "end_kind")
 
 
 def tree_walk(nodes: DataFrame, scope: Sequence[str], node: str, parent: str, roots: DataFrame,
@@ -177,23 +225,25 @@ def final_blockers(samples: DataFrame) -> DataFrame:
 
 
 def blocking_tree(samples: DataFrame) -> DataFrame:
-    """Top-down blocking trees per tick from unblocked sessions that block others."""
-    scope = ["dbid", "sample_id"]
-    nodes = samples.select(
-        *scope, F.struct(F.col("inst_id").alias("i"), F.col("session_id").alias("s")).alias("_key"),
-        F.struct(F.col("blocking_inst_id").alias("i"), F.col("blocking_session").alias("s")).alias("_parent"),
-        "blocking_session")
+    """Top-down blocking trees per tick: unblocked sessions that block others, and everyone beneath them.
+
+    A session belongs to a tree when its chain of blockers ends at an
+    unblocked session; the tree path is that chain read from the root down.
+    Sessions in a cycle or under an unsampled blocker belong to none.
+    """
+    nodes = sample_nodes(samples, F.lit(""))
+    chains = blocker_chains(nodes).where(F.col("end_kind") == "root")
     parents = (nodes.where(F.col("blocking_session").isNotNull())
-               .select(*scope, F.col("_parent").alias("_key")).distinct())
-    roots = nodes.where(F.col("blocking_session").isNull()).join(parents, [*scope, "_key"], "left_semi")
-    text = F.concat(F.col("_key.i").cast("string"), F.lit(":"), F.col("_key.s").cast("string"))
-    walked = tree_walk(nodes.where(F.col("blocking_session").isNotNull()).unionByName(roots),
-                       scope, "_key", "_parent", roots, text, " > ")
-    flagged = walked.join(parents.withColumn("_has_child", F.lit(True)), [*scope, "_key"], "left")
-    return flagged.select(
-        *scope, F.col("_key.i").alias("inst_id"), F.col("_key.s").alias("session_id"),
-        F.col("root.i").alias("root_inst_id"), F.col("root.s").alias("root_session_id"),
-        F.col("level").cast("int").alias("level"), "path",
+               .select("dbid", "sample_id", F.col("blocking_inst_id").alias("inst_id"),
+                       F.col("blocking_session").alias("session_id")).distinct()
+               .withColumn("_has_child", F.lit(True)))
+    t = chains.join(parents, _KEY, "left")
+    in_tree = (F.size("keys") > 1) | F.col("_has_child").isNotNull()
+    down = F.reverse("keys")
+    text = F.transform(down, lambda k: F.concat(k["i"].cast("string"), F.lit(":"), k["s"].cast("string")))
+    return t.where(in_tree).select(
+        *_KEY, F.col("final_inst_id").alias("root_inst_id"), F.col("final_session_id").alias("root_session_id"),
+        F.size("keys").cast("int").alias("level"), F.array_join(text, " > ").alias("path"),
         F.col("_has_child").isNull().alias("is_leaf"))
 
 
