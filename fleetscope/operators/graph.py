@@ -1,10 +1,13 @@
 """Hierarchies: blocking chains, blocking trees and plan trees.
 
-Traversal is a loop of frontier joins.  Each step joins only the rows still
-walking with the node table on their full key (which always includes the
-tick or plan), so a busy blocker never concentrates work beyond one tick.
-The frontier is checkpointed to the session's shared folder every step so the
-lineage stays short, and finished paths leave the frontier at once.
+Blocking chains are resolved by pointer doubling: every blocked session keeps
+the sessions after it and a pointer to the last of them, and each round
+appends the pointed-to session's list, so the rounds grow with the logarithm
+of the longest chain.  Plan trees are walked top-down as a loop of frontier
+joins.  All joins are on the full key, which always includes the tick or the
+plan, so a busy blocker never concentrates work beyond one tick; state is
+checkpointed to the session's shared folder every round so lineage stays
+short and a lost executor costs at most one round.
 """
 
 from __future__ import annotations
