@@ -7,7 +7,7 @@ import pytest
 from fleetscope.plans.activity_reports import distinct_statements_approx
 from fleetscope.plans.capacity_audits import column_profile_approx
 from tests.conftest import data_root
-from tests.oracle import duck
+from tests.duck_compare import duck
 
 
 def _close(approx: int, exact: int) -> bool:

@@ -9,7 +9,7 @@ import pytest
 
 import fleetscope.plans
 from tests.conftest import data_root
-from tests.oracle import assert_same, duck
+from tests.duck_compare import assert_same, duck
 
 
 def _jobs():
