@@ -76,7 +76,7 @@ def session_delta_report(spark: SparkSession, base_dir: str) -> DataFrame:
     s = read_distinct(spark, base_dir, "activity_samples").select(
         "dbid", "inst_id", F.col("session_id").alias("sid"), F.col("session_serial").alias("serial"),
         "sample_time", F.coalesce("event", F.lit("ON CPU")).alias("_label"))
-    act = (s.join(F.broadcast(times), ["dbid", "inst_id"])
+    act = (s.join(times, ["dbid", "inst_id"])
            .where((F.col("sample_time") >= F.col("_t0")) & (F.col("sample_time") <= F.col("_t1")))
            .join(sessions, C.SESSION_KEY, "left_semi"))
     per_label = act.groupBy(*C.SESSION_KEY, "_label").agg(F.count(F.lit(1)).alias("_n"))
