@@ -60,7 +60,7 @@ def blocker_chains(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
     blocked = n.where(F.col("blocking_session").isNotNull())
     targets = blocked.select("dbid", "sample_id", F.col("blocking_inst_id").alias("inst_id"),
                              F.col("blocking_session").alias("session_id")).distinct()
-    blockers = _materialize(n.join(targets, _KEY, "left_semi"))
+    blockers = n.join(targets, _KEY, "left_semi")
     succ = blockers.select("dbid", "sample_id", F.col("inst_id").alias("blocking_inst_id"),
                            F.col("session_id").alias("blocking_session"), F.col("label").alias("_succ_label"),
                            F.lit(True).alias("_found"))
@@ -90,7 +90,8 @@ def blocker_chains(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
         pending = state.where(~F.col("done") & ~has_repeat())
         if pending.isEmpty():
             break
-        lookup = state.join(blockers.select(*_KEY), _KEY, "left_semi").select(
+        # Every jump points at a blocking session, which is in the state table.
+        lookup = state.select(
             "dbid", "sample_id", self_key.alias("jump"), F.col("done").alias("_j_done"),
             F.col("seq_labels").alias("_j_labels"), F.col("seq_keys").alias("_j_keys"),
             F.col("jump").alias("_j_jump"), F.col("final").alias("_j_final"), F.col("kind").alias("_j_kind"))
