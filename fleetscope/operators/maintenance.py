@@ -155,11 +155,15 @@ def daily_bounds(first_day: str, last_day_exclusive: str) -> list[str]:
     return [(d0 + dt.timedelta(days=i)).isoformat() + " 00:00:00" for i in range((d1 - d0).days + 1)]
 
 
-def write_range_hash(df: DataFrame, path: str, ts: str, bounds: Sequence[str], hash_col: str, buckets: int) -> None:
+def write_range_hash(df: DataFrame, path: str, ts: str, bounds: Sequence[str], hash_col: str, buckets: int,
+                     writers_per_partition: int = 8) -> None:
     """Route rows by time range (default partition for rows outside every range), then by ``hash_col % buckets``."""
     routed = df.withColumn("part_day", range_route(F.col(ts), bounds)).withColumn(
         "bucket", F.pmod(F.col(hash_col), F.lit(buckets)).cast("int"))
-    routed.repartition("part_day", "bucket").write.mode("overwrite").partitionBy("part_day", "bucket").parquet(path)
+    # Several writers per (day, bucket), so a bucket holding a large share of rows is not one task.
+    spread = F.pmod(F.xxhash64(*df.columns), F.lit(writers_per_partition))
+    (routed.repartition("part_day", "bucket", spread).write.mode("overwrite")
+     .partitionBy("part_day", "bucket").parquet(path))
 
 
 def write_by_parent(child: DataFrame, parent: DataFrame, fk: str, pk: str, parent_part: str, path: str,
