@@ -631,3 +631,35 @@ SELECT dbid, inst_id, instance_startup,
        date_diff('microsecond', lag(instance_startup) OVER w, instance_startup) / 1e6 / 86400.0 AS previous_uptime_days
 FROM g WINDOW w AS (PARTITION BY dbid, inst_id ORDER BY instance_startup)
 """
+
+
+def session_churn(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per instance and hour: sessions that logged on, and sessions with counter rows in that hour's snapshots.
+
+    A session is (sid, serial, logon time); logons come from the logon time
+    the counters carry, so sessions that skip snapshots are still counted once.
+    """
+    c = _counters(spark, base_dir).where(F.col("scope") == "SESSION")
+    sessions = c.select("dbid", "inst_id", "sid", "serial", "logon_time").distinct()
+    logons = (sessions.where(F.col("logon_time").isNotNull())
+              .groupBy("dbid", "inst_id", F.date_trunc("hour", "logon_time").cast("timestamp_ntz").alias("hour"))
+              .agg(F.count(F.lit(1)).alias("logons")))
+    seen = (c.groupBy("dbid", "inst_id", F.date_trunc("hour", "snap_time").cast("timestamp_ntz").alias("hour"))
+            .agg(F.count_distinct("sid", "serial", "logon_time").alias("active_sessions")))
+    out = logons.join(seen, ["dbid", "inst_id", "hour"], "full")
+    return out.select("dbid", "inst_id", "hour", F.coalesce("logons", F.lit(0)).alias("logons"),
+                      F.coalesce("active_sessions", F.lit(0)).alias("active_sessions"))
+
+
+SESSION_CHURN_SQL = f"""
+WITH c AS (SELECT * FROM ({_DEDUP}) WHERE scope = 'SESSION'),
+l AS (SELECT dbid, inst_id, date_trunc('hour', logon_time) AS hour, count(*) AS logons
+      FROM (SELECT DISTINCT dbid, inst_id, sid, serial, logon_time FROM c WHERE logon_time IS NOT NULL) GROUP BY ALL),
+s AS (SELECT dbid, inst_id, date_trunc('hour', snap_time) AS hour,
+             count(DISTINCT (sid, serial, logon_time)) FILTER (WHERE sid IS NOT NULL AND serial IS NOT NULL
+                                                               AND logon_time IS NOT NULL) AS active_sessions
+      FROM c GROUP BY ALL)
+SELECT coalesce(l.dbid, s.dbid) AS dbid, coalesce(l.inst_id, s.inst_id) AS inst_id, coalesce(l.hour, s.hour) AS hour,
+       coalesce(logons, 0) AS logons, coalesce(active_sessions, 0) AS active_sessions
+FROM l FULL JOIN s ON l.dbid = s.dbid AND l.inst_id = s.inst_id AND l.hour = s.hour
+"""
