@@ -114,7 +114,8 @@ FROM full_ts t LEFT JOIN pick p USING (dbid, tablespace_name)
 
 def hot_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Blocks read and written per instance and file from sampled I/O waits (at least 100)."""
-    return K.hot_files(read_distinct(spark, base_dir, "activity_samples"), _files(spark, base_dir))
+    cols = ["session_state", "event", "p1", "p3", "time_waited_us"]
+    return K.hot_files(read_distinct(spark, base_dir, "activity_samples", cols), _files(spark, base_dir))
 
 
 HOT_FILES_SQL = """
@@ -136,7 +137,8 @@ WHERE read_blocks + write_blocks >= 100
 
 def segment_io_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sampled reads and writes per segment with their shares of the database and segment size."""
-    return K.segment_io_share(read_distinct(spark, base_dir, "activity_samples"), _extents(spark, base_dir))
+    cols = ["current_obj", "delta_read_io_requests", "delta_write_io_requests"]
+    return K.segment_io_share(read_distinct(spark, base_dir, "activity_samples", cols), _extents(spark, base_dir))
 
 
 SEGMENT_IO_SHARE_SQL = """

@@ -111,7 +111,8 @@ FROM t
 
 def lock_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lock waiters paired with the sessions holding the lock, per tick."""
-    return G.lock_conflicts(_samples(spark, base_dir))
+    cols = ["sample_time", "event", "current_obj", "sql_id", "time_waited_us", "blocking_inst_id", "blocking_session"]
+    return G.lock_conflicts(_samples(spark, base_dir, cols))
 
 
 LOCK_CONFLICTS_SQL = """
@@ -134,7 +135,8 @@ def block_to_segment(spark: SparkSession, base_dir: str, bin_blocks: int = 1024)
     Samples are first counted per block, so only distinct blocks enter the
     range join; extents are binned on the block axis.
     """
-    s = _samples(spark, base_dir).where((F.col("current_file") > 0) & (F.col("current_block") > 0))
+    s = _samples(spark, base_dir, ["current_file", "current_block"]).where(
+        (F.col("current_file") > 0) & (F.col("current_block") > 0))
     blocks = s.groupBy("dbid", "current_file", "current_block").agg(F.count(F.lit(1)).alias("_n"))
     ext = (read_table(spark, base_dir, "extents")
            .select("dbid", F.col("file_id").alias("current_file"), F.col("block_id").alias("_lo"),
@@ -190,7 +192,7 @@ FROM e a
 
 def sample_snapshot_bracket(spark: SparkSession, base_dir: str) -> DataFrame:
     """Place every sample between the counter snapshots of its instance."""
-    s = _samples(spark, base_dir).select("dbid", "inst_id", "sample_id", "session_id", "sample_time")
+    s = _samples(spark, base_dir, ["sample_time"]).select("dbid", "inst_id", "sample_id", "session_id", "sample_time")
     marks = (read_table(spark, base_dir, "session_counters").where(F.col("scope") == "INSTANCE")
              .select("dbid", "inst_id", "snap_id", "snap_time").distinct())
     b = asof_bracket(s, marks, ["dbid", "inst_id"], "sample_time", "snap_time", "snap_id")

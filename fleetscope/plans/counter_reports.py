@@ -73,7 +73,7 @@ def session_delta_report(spark: SparkSession, base_dir: str) -> DataFrame:
     times = (c.where(F.col("snap_id").isin(BEGIN_SNAP, END_SNAP)).groupBy("dbid", "inst_id")
              .agg(F.min(F.when(F.col("snap_id") == BEGIN_SNAP, F.col("snap_time"))).alias("_t0"),
                   F.min(F.when(F.col("snap_id") == END_SNAP, F.col("snap_time"))).alias("_t1")))
-    s = read_distinct(spark, base_dir, "activity_samples").select(
+    s = read_distinct(spark, base_dir, "activity_samples", ["session_serial", "sample_time", "event"]).select(
         "dbid", "inst_id", F.col("session_id").alias("sid"), F.col("session_serial").alias("serial"),
         "sample_time", F.coalesce("event", F.lit("ON CPU")).alias("_label"))
     act = (s.join(times, ["dbid", "inst_id"])

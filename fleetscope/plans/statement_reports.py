@@ -13,7 +13,8 @@ from fleetscope.sources.tables import read_distinct, read_table
 
 def latency_histogram(spark: SparkSession, base_dir: str, weight: float = 1.0) -> DataFrame:
     """Sampled waits per event and power-of-two millisecond bucket, weighted by sampling probability."""
-    return L.latency_histogram(read_distinct(spark, base_dir, "activity_samples"), weight)
+    cols = ["event", "session_state", "time_waited_us"]
+    return L.latency_histogram(read_distinct(spark, base_dir, "activity_samples", cols), weight)
 
 
 LATENCY_HISTOGRAM_SQL = """
@@ -30,7 +31,8 @@ SELECT *, 100.0 * est_time_ms / sum(est_time_ms) OVER (PARTITION BY dbid, event)
 
 def latency_bands(spark: SparkSession, base_dir: str) -> DataFrame:
     """Unweighted sampled waits per power-of-two microsecond band."""
-    return L.latency_bands(read_distinct(spark, base_dir, "activity_samples"))
+    cols = ["event", "session_state", "time_waited_us"]
+    return L.latency_bands(read_distinct(spark, base_dir, "activity_samples", cols))
 
 
 LATENCY_BANDS_SQL = """
@@ -170,7 +172,8 @@ FROM r GROUP BY sql_id HAVING count(*) FILTER (WHERE g OR c OR e) > 0
 def plan_step_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sampled time per plan line and event, unsampled lines kept."""
     return S.plan_step_activity(read_distinct(spark, base_dir, "plan_lines"),
-                                read_distinct(spark, base_dir, "activity_samples"))
+                                read_distinct(spark, base_dir, "activity_samples",
+                                              ["sql_id", "sql_plan_hash_value", "sql_plan_line_id", "event"]))
 
 
 PLAN_STEP_ACTIVITY_SQL = """
