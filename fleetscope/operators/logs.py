@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.functions.expr import seconds_between, ts_lit
 from fleetscope.operators.ranges import asof_bracket, count_preceding
+from fleetscope.session import shared_dir
 
 #: Lines per bin of the as-of lookups and running counts over a file.
 LINE_BIN = 50_000
@@ -21,6 +22,14 @@ LINE_BIN = 50_000
 ISO_LINE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{6}[+-]\d{2}:\d{2}$"
 CLASSIC_LINE = r"^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) \d{2} \d{2}:\d{2}:\d{2} \d{4}$"
 STACK_MARKER = "----- stack sample -----"
+#: English month abbreviations of the classic timestamp lines, in calendar order.
+MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
+
+
+def _stage(df: DataFrame) -> DataFrame:
+    """Checkpoint a subset that several lookups read, to the session's shared folder."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def strip_blanks(c: Column) -> Column:
@@ -31,9 +40,20 @@ def strip_blanks(c: Column) -> Column:
 def line_time(text: Column) -> Column:
     """Time of a timestamp line as UTC wall time, NULL for other lines."""
     t = strip_blanks(text)
-    iso = F.try_to_timestamp(t, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"))
-    classic = F.try_to_timestamp(F.substring(t, 5, 100), F.lit("MMM dd HH:mm:ss yyyy"))
-    return (F.when(t.rlike(ISO_LINE), iso).when(t.rlike(CLASSIC_LINE), classic)).cast("timestamp_ntz")
+    # Built from the written fields (NULL when they are no valid time) and moved
+    # by the written offset, so the session's time zone plays no part.
+
+    def part(start: int, length: int):
+        return F.substring(t, start, length).cast("int")
+
+    secs = F.concat_ws(".", F.substring(t, 18, 2), F.substring(t, 21, 6)).cast("decimal(8,6)")
+    wall = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), secs)
+    sign = F.when(F.substring(t, 27, 1) == "-", F.lit(1)).otherwise(F.lit(-1))
+    iso = wall + F.make_dt_interval(mins=sign * (part(28, 2) * 60 + part(31, 2)))
+    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), F.substring(t, 5, 3)).cast("int")
+    classic = F.try_make_timestamp_ntz(part(21, 4), month, part(9, 2), part(12, 2), part(15, 2),
+                                       part(18, 2).cast("decimal(8,6)"))
+    return F.when(t.rlike(ISO_LINE), iso).when(t.rlike(CLASSIC_LINE), classic)
 
 
 def with_line_time(lines: DataFrame) -> DataFrame:
@@ -54,8 +74,9 @@ def uptime_from_logs(lines: DataFrame, as_of: str, startup_prefix: str = "Starti
     times; the next startup's shutdown time (or ``as_of``) ends the uptime.
     """
     logs = with_line_time(lines.where(F.col("file").endswith(".log")))
-    stamps = logs.where(F.col("line_ts").isNotNull()).select("file", "line_no", "line_ts")
-    starts = logs.where(F.col("text").startswith(startup_prefix)).select("file", "line_no")
+    # The few timestamp and startup lines are staged once; every lookup below reads them.
+    stamps = _stage(logs.where(F.col("line_ts").isNotNull()).select("file", "line_no", "line_ts"))
+    starts = _stage(logs.where(F.col("text").startswith(startup_prefix)).select("file", "line_no"))
     up = _nearest_before(starts, stamps, ["file"], "_up_line")
     down = _nearest_before(up.select("file", F.col("_up_line").alias("line_no")).distinct(), stamps, ["file"],
                            "_down_line").withColumnRenamed("line_no", "_up_line")
@@ -82,11 +103,12 @@ METRIC_LINE = r"^metric (\S+) obj=(\S+) value=(.*)$"
 def metrics_from_logs(lines: DataFrame) -> DataFrame:
     """Metric readings with the time of the latest header line before them, and deltas per metric and object."""
     t = with_line_time(lines)
-    stamps = t.where(F.col("line_ts").isNotNull()).select("file", "line_no", "line_ts")
+    stamps = _stage(t.where(F.col("line_ts").isNotNull()).select("file", "line_no", "line_ts"))
     m = t.where(F.col("text").rlike(METRIC_LINE)).select(
         "file", "line_no", F.regexp_extract("text", METRIC_LINE, 1).alias("metric"),
         F.regexp_extract("text", METRIC_LINE, 2).alias("obj"),
         F.regexp_extract("text", METRIC_LINE, 3).try_cast("double").alias("value"))
+    m = _stage(m)
     headed = _nearest_before(m, stamps, ["file"], "_head").join(
         stamps.select("file", F.col("line_no").alias("_head"), F.col("line_ts").alias("ts")), ["file", "_head"], "left")
     prev = _nearest_before(m.select("file", "metric", "obj", "line_no"), m, ["file", "metric", "obj"], "_prev")
