@@ -278,7 +278,7 @@ def sampling_drift(samples: DataFrame) -> DataFrame:
     # window over an instance's whole history.
     prev = asof_bracket(ticks.select("dbid", "inst_id", "sample_id"),
                         ticks.select("dbid", "inst_id", "sample_id", F.col("sample_id").alias("_id")),
-                        ["dbid", "inst_id"], "sample_id", "sample_id", "_id", bin_width=100_000)
+                        ["dbid", "inst_id"], "sample_id", "sample_id", "_id", bin_width=100_000, want_next=False)
     t = (ticks.join(prev.select("dbid", "inst_id", "sample_id", F.col("prev_id").alias("prev_sample_id")),
                     ["dbid", "inst_id", "sample_id"])
          .where(F.col("prev_sample_id").isNotNull())

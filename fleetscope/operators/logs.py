@@ -20,7 +20,8 @@ from fleetscope.session import shared_dir
 LINE_BIN = 50_000
 
 ISO_LINE = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{6}[+-]\d{2}:\d{2}$"
-CLASSIC_LINE = r"^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) \d{2} \d{2}:\d{2}:\d{2} \d{4}$"
+CLASSIC_LINE = (r"^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) (Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) "
+                r"\d{2} \d{2}:\d{2}:\d{2} \d{4}$")
 STACK_MARKER = "----- stack sample -----"
 #: English month abbreviations of the classic timestamp lines, in calendar order.
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
@@ -63,7 +64,7 @@ def with_line_time(lines: DataFrame) -> DataFrame:
 def _nearest_before(points: DataFrame, marks: DataFrame, keys, out: str) -> DataFrame:
     """Add ``out``: the line number of the nearest mark strictly before each point, in the same file."""
     b = asof_bracket(points, marks.select(*keys, "line_no", F.col("line_no").alias("_mark_no")), keys, "line_no",
-                     "line_no", "_mark_no", bin_width=LINE_BIN)
+                     "line_no", "_mark_no", bin_width=LINE_BIN, want_next=False)
     return b.drop("next_id", "has_marks").withColumnRenamed("prev_id", out)
 
 

@@ -225,7 +225,8 @@ def scale_table(df: DataFrame, n: int, key: str) -> DataFrame:
     m = seed.count()
     if m == 0:
         return df.limit(0)
-    ids = spark.range(1, n + 1).select(F.col("id").alias("_new_id"), F.pmod(F.col("id") - 1, F.lit(m)).alias("_seed_no"))
+    ids = spark.range(1, n + 1).select(F.col("id").alias("_new_id"),
+                                       F.pmod(F.col("id") - 1, F.lit(m)).alias("_seed_no"))
     joined = ids.join(seed, "_seed_no")
     return joined.select(*[F.col("_new_id").alias(c) if c == key else F.col(c) for c in df.columns])
 

@@ -81,7 +81,7 @@ def _is_numeric(df: DataFrame, c: str) -> bool:
 
 
 def asof_bracket(points: DataFrame, marks: DataFrame, keys: Sequence[str], t: str, mark_t: str,
-                 mark_id: str, bin_width: int = 86_400_000_000) -> DataFrame:
+                 mark_id: str, bin_width: int = 86_400_000_000, want_next: bool = True) -> DataFrame:
     """For each point, the id of the last mark strictly before and of the first strictly after it.
 
     ``marks`` has ``keys``, ``mark_t`` and ``mark_id``.  Points and marks form
@@ -90,7 +90,8 @@ def asof_bracket(points: DataFrame, marks: DataFrame, keys: Sequence[str], t: st
     nearest mark of earlier or later bins.  ``t`` may be a timestamp (bins of
     ``bin_width`` microseconds) or an integer position (bins of that many
     positions).  Adds ``prev_id``, ``next_id`` and ``has_marks`` (the key has
-    at least one mark).
+    at least one mark); without ``want_next`` the forward look is skipped and
+    ``next_id`` is NULL.
     """
     keys = list(keys)
     numeric = _is_numeric(points, t)
@@ -106,8 +107,9 @@ def asof_bracket(points: DataFrame, marks: DataFrame, keys: Sequence[str], t: st
     # Forward looks run over a reversed order so every frame grows (a frame
     # ending at "unbounded following" is recomputed for each row).
     after_bins = Window.partitionBy(*keys).orderBy(F.col("_bin").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    next_bin = F.min("_first").over(after_bins) if want_next else F.lit(None).cast(per_bin.schema["_first"].dataType)
     edges = bins.select(*keys, "_bin", F.max("_last").over(before_bins).alias("_prev_bin"),
-                        F.min("_first").over(after_bins).alias("_next_bin"),
+                        next_bin.alias("_next_bin"),
                         F.count("_last").over(Window.partitionBy(*keys)).alias("_key_marks"))
     stream = (m.withColumn("_bin", _bin_of("_t", bin_width, numeric))
               .select(*keys, "_t", "_bin", F.lit(1).alias("_is_mark"), mk.alias("_mk"),
@@ -120,7 +122,8 @@ def asof_bracket(points: DataFrame, marks: DataFrame, keys: Sequence[str], t: st
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     w_fwd = (Window.partitionBy(*keys, "_bin").orderBy(F.col("_t").desc(), "_is_mark")
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = (stream.withColumn("_b", F.max("_mk").over(w_back)).withColumn("_a", F.min("_mk").over(w_fwd))
+    after = F.min("_mk").over(w_fwd) if want_next else F.lit(None).cast(per_bin.schema["_first"].dataType)
+    local = (stream.withColumn("_b", F.max("_mk").over(w_back)).withColumn("_a", after)
              .where(F.col("_is_mark") == 0).join(edges, [*keys, "_bin"], "left"))
     return local.select(
         *keys, F.col("_t").alias(t), *pcols,
