@@ -187,7 +187,7 @@ def collapse_runs(lines: DataFrame) -> DataFrame:
     A sample starts a run when the sample before it (``sample_no - 1``, a
     join) has another stack; the run number is the running count of starts.
     """
-    s = stack_samples(lines).select("file", "sample_no", F.array_join("frames", ";").alias("stack"))
+    s = _stage(stack_samples(lines).select("file", "sample_no", F.array_join("frames", ";").alias("stack")))
     before = s.select("file", (F.col("sample_no") + 1).alias("sample_no"), F.col("stack").alias("_prev"))
     flagged = s.join(before, ["file", "sample_no"], "left").withColumn(
         "_new", F.col("_prev").isNull() | (F.col("_prev") != F.col("stack")))
