@@ -169,7 +169,7 @@ def common_prefix_len(a: Column, b: Column) -> Column:
 
 def stack_profile(lines: DataFrame, k: int = 20) -> DataFrame:
     """Most frequent call stacks (outermost frame first) after removing the frames common to all samples."""
-    s = stack_samples(lines).select(F.reverse("frames").alias("frames"))
+    s = _stage(stack_samples(lines).select(F.reverse("frames").alias("frames")))
     bounds = s.agg(F.min("frames").alias("_lo"), F.max("frames").alias("_hi"), F.count(F.lit(1)).alias("_all"))
     bounds = bounds.select("_all", F.slice("_lo", 1, F.greatest(common_prefix_len(F.col("_lo"), F.col("_hi")),
                                                                  F.lit(0))).alias("_common"))
