@@ -447,3 +447,39 @@ SELECT st.*, s.sample_time AS last_sampled, s.program, s.module, s.sql_id AS las
 FROM st LEFT JOIN s ON s.dbid = st.dbid AND s.inst_id = st.inst_id AND s.sid = st.sid AND s.serial = st.serial
                     AND s.rn = 1
 """
+
+
+#: Program names of parallel worker processes carry their role in brackets, such as "(P003)".
+PARALLEL_WORKER = r"\(P[0-9]+\)"
+
+
+def parallel_usage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per statement execution run by parallel workers: workers, instances, samples, peak memory and
+    temporary space (summed over the workers sampled in the same tick)."""
+    cols = ["program", "sql_id", "sql_exec_id", "sql_exec_start", "pga_allocated", "temp_space_allocated"]
+    s = _samples(spark, base_dir, cols).where(F.col("program").rlike(PARALLEL_WORKER) & F.col("sql_id").isNotNull())
+    key = ["dbid", "sql_id", "sql_exec_start", "sql_exec_id"]
+    per_tick = s.groupBy(*key, "sample_id").agg(F.sum("pga_allocated").alias("_pga"),
+                                                F.sum("temp_space_allocated").alias("_temp"))
+    peaks = per_tick.groupBy(*key).agg(F.max("_pga").alias("peak_pga_bytes"), F.max("_temp").alias("peak_temp_bytes"))
+    g = s.groupBy(*key).agg(F.count_distinct("inst_id", "session_id").alias("workers"),
+                            F.count_distinct("inst_id").alias("instances"), F.count(F.lit(1)).alias("samples"))
+    peaks = peaks.select(*[F.col(c).alias(f"_p_{c}") for c in key], "peak_pga_bytes", "peak_temp_bytes")
+    on = [g[c].eqNullSafe(peaks[f"_p_{c}"]) for c in key]
+    return g.join(peaks, on, "left").select(*key, "workers", "instances", "samples", "peak_pga_bytes",
+                                            "peak_temp_bytes")
+
+
+PARALLEL_USAGE_SQL = r"""
+WITH s AS (SELECT * FROM (SELECT DISTINCT * FROM activity_samples)
+           WHERE regexp_matches(program, '\(P[0-9]+\)') AND sql_id IS NOT NULL),
+t AS (SELECT dbid, sql_id, sql_exec_start, sql_exec_id, sample_id, sum(pga_allocated) AS pga,
+             sum(temp_space_allocated) AS temp FROM s GROUP BY ALL),
+p AS (SELECT dbid, sql_id, sql_exec_start, sql_exec_id, max(pga) AS peak_pga_bytes, max(temp) AS peak_temp_bytes
+      FROM t GROUP BY ALL),
+g AS (SELECT dbid, sql_id, sql_exec_start, sql_exec_id, count(DISTINCT (inst_id, session_id)) AS workers,
+             count(DISTINCT inst_id) AS instances, count(*) AS samples FROM s GROUP BY ALL)
+SELECT g.*, CAST(p.peak_pga_bytes AS BIGINT) AS peak_pga_bytes, CAST(p.peak_temp_bytes AS BIGINT) AS peak_temp_bytes
+FROM g LEFT JOIN p ON p.dbid = g.dbid AND p.sql_id = g.sql_id
+     AND p.sql_exec_start IS NOT DISTINCT FROM g.sql_exec_start AND p.sql_exec_id IS NOT DISTINCT FROM g.sql_exec_id
+"""
