@@ -20,7 +20,7 @@ def deposits(credits: DataFrame) -> DataFrame:
     return credits.where(F.col("trans_code").isin(*DEPOSIT_CODES)).dropDuplicates(["credit_log_id"])
 
 
-def first_n_columns(ranked: DataFrame, keys: Sequence[str], n: int = 5) -> list[Column]:
+def first_n_columns(n: int = 5) -> list[Column]:
     """Aggregates for the first ``n`` rows (by ``_rn``): amounts, dates and the promotional part among them."""
     cols = [F.max(F.when(F.col("_rn") == i, F.col("amount"))).alias(f"d{i}_amount") for i in range(1, n + 1)]
     cols += [F.max(F.when(F.col("_rn") == i, F.col("created_date"))).alias(f"d{i}_date") for i in range(1, n + 1)]
@@ -40,7 +40,7 @@ def rank_deposits(deps: DataFrame, keys: Sequence[str]) -> DataFrame:
 def first_deposits(credits: DataFrame, accounts: DataFrame, n: int = 5) -> DataFrame:
     """Each customer's first n deposits over all time, and the promotional part among them."""
     ranked = rank_deposits(deposits(credits), ["customer_id"]).where(F.col("_rn") <= n)
-    g = ranked.groupBy("customer_id").agg(*first_n_columns(ranked, ["customer_id"], n))
+    g = ranked.groupBy("customer_id").agg(*first_n_columns(n))
     names = accounts.select("customer_id", "login_name")
     return g.join(names, "customer_id", "left").select(
         "customer_id", "login_name", *[f"d{i}_amount" for i in range(1, n + 1)],
@@ -87,7 +87,7 @@ def monthly_account_mart(credits: DataFrame, requests: DataFrame, accounts: Data
     g = u.groupBy("stat_month", "customer_id").agg(
         F.sum(F.when(k == "D", F.lit(1))).cast("long").alias("d_cnt"),
         F.sum(F.when(k == "D", F.col("amount"))).alias("d_amount"),
-        *first_n_columns(u.where(k == "D"), ["stat_month", "customer_id"], n),
+        *first_n_columns(n),
         F.sum(F.when(k == "W", F.lit(1))).cast("long").alias("w_cnt"),
         F.sum(F.when(k == "W", F.col("amount"))).alias("w_amount"),
         F.sum(F.when(k == "P", F.col("amount"))).alias("pro_amount"),

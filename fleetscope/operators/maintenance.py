@@ -8,7 +8,6 @@ staged (checkpointed or written elsewhere) first.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -174,19 +173,6 @@ def write_by_parent(child: DataFrame, parent: DataFrame, fk: str, pk: str, paren
     routed.write.mode("overwrite").partitionBy(out_col).parquet(path)
 
 
-def purge_before(spark: SparkSession, path: str, day_col: str, ts: str, cutoff: str) -> DataFrame:
-    """Drop rows with ``ts < cutoff`` from a day-partitioned table, rewriting only what changes.
-
-    Whole day partitions before the cutoff day are left out of the new
-    version; only the boundary day is rewritten.  Returns the new table.
-    """
-    table = spark.read.parquet(path)
-    cut_day = cutoff[:10]
-    keep_days = table.where(F.col(day_col) > F.to_date(F.lit(cut_day)))
-    boundary = _stage(table.where((F.col(day_col) == F.to_date(F.lit(cut_day))) & (F.col(ts) >= ts_lit(cutoff))))
-    return keep_days.unionByName(boundary)
-
-
 def update_in_chunks(spark: SparkSession, source: DataFrame, out_path: str, done_path: str, chunk: Column,
                      chunk_name: str, change, stop_after: int | None = None) -> int:
     """Restartable bulk update: process only chunks not yet recorded as done, one partition write each.
@@ -249,11 +235,6 @@ def update_if_unchanged(target: DataFrame, edits: DataFrame, keys: Sequence[str]
     return new, report
 
 
-def content_hash(df: DataFrame) -> Column:
-    """The hash an editor records for a row it read."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
-
-
 def delete_cascade(parent: DataFrame, children: dict[str, tuple[DataFrame, str]], removed: Column,
                    pk: str) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Remove parent rows matching ``removed`` and the child rows that refer to them."""
@@ -263,7 +244,3 @@ def delete_cascade(parent: DataFrame, children: dict[str, tuple[DataFrame, str]]
     for name, (child, fk) in children.items():
         kept[name] = child.join(gone, child[fk] == gone["_gone"], "left_anti")
     return kept_parent, kept
-
-
-def file_uri(path: str) -> str:
-    return path if "://" in path else "file://" + os.path.abspath(path)

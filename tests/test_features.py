@@ -49,3 +49,14 @@ def test_statement_calendar_columns(spark):
         assert r.length_s == (h.end_time - h.begin_time).total_seconds()
         five = dt.datetime(1970, 1, 1) + dt.timedelta(seconds=int(epoch / 300 + 0.5) * 300)
         assert r.nearest_5min == five
+
+
+def test_nested_plans_flatten_back(spark):
+    from fleetscope.operators.statements import flatten_plans, plans_nested
+
+    base = f"{data_root()}/odd"
+    lines = spark.read.parquet(f"{base}/plan_lines.parquet").dropDuplicates(
+        ["dbid", "sql_id", "plan_hash_value", "line_id"])
+    cols = ["dbid", "sql_id", "plan_hash_value", "line_id", "parent_id", "operation", "options", "object_name"]
+    back = flatten_plans(plans_nested(lines)).select(*cols)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, lines.select(*cols).collect()), key=str)
