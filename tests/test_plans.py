@@ -60,3 +60,11 @@ def test_time_window_reaches_the_scan(spark):
     assert pushed and "sample_time" in pushed[0]
     assert schema == ["ReadSchema: struct<sample_id:bigint,sample_time:timestamp_ntz,dbid:bigint,inst_id:int,"
                       "session_id:int,sql_id:string>"]
+
+
+@pytest.mark.parametrize("fn", ["activity_profiles", "top_statements_with_sessions"])
+def test_top_k_per_group_is_cut_before_the_shuffle(spark, fn):
+    from fleetscope.plans import activity_reports
+
+    plan = _physical(getattr(activity_reports, fn)(spark, f"{data_root()}/sf0.001"))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
