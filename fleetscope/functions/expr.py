@@ -77,10 +77,10 @@ def seconds_between(a: str | Column, b: str | Column) -> Column:
 
 
 def ts_lit(value: str | _dt.datetime) -> Column:
-    """A ``timestamp_ntz`` literal."""
+    """A ``timestamp_ntz`` literal (wall time; the session time zone plays no part)."""
     if isinstance(value, str):
         value = _dt.datetime.fromisoformat(value)
-    return F.lit(value).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def to_dt(value: str | _dt.datetime) -> _dt.datetime:
