@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fleetscope.session import shared_dir
@@ -79,16 +79,22 @@ def blocker_chains(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.when(no_blocker | F.col("_found").isNull(), F.lit(None)).otherwise(succ_key).alias("jump"),
         F.when(no_blocker, _node_key()).when(F.col("_found").isNull(), succ_key).alias("final"),
         F.when(no_blocker, F.lit("root")).when(F.col("_found").isNull(), F.lit("unsampled")).alias("kind"))
-    state = _materialize(state)
     self_key = _node_key()
 
     def has_repeat():
         full = F.concat(F.array(self_key), F.col("seq_keys"))
         return F.size(F.array_distinct(full)) < F.size(full)
 
+    def staged_with_pending(df: DataFrame) -> tuple[DataFrame, int]:
+        # The count of rows still to extend is observed while the state is
+        # written, so no extra pass is needed to decide whether to go on.
+        watch = Observation()
+        staged = _materialize(df.observe(watch, F.count_if(~F.col("done") & ~has_repeat()).alias("pending")))
+        return staged, watch.get["pending"]
+
+    state, pending = staged_with_pending(state)
     for _ in range(max_rounds):
-        pending = state.where(~F.col("done") & ~has_repeat())
-        if pending.isEmpty():
+        if pending == 0:
             break
         # Every jump points at a blocking session, which is in the state table.
         lookup = state.select(
@@ -97,7 +103,7 @@ def blocker_chains(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
             F.col("jump").alias("_j_jump"), F.col("final").alias("_j_final"), F.col("kind").alias("_j_kind"))
         grow = ~F.col("done") & ~has_repeat()
         stepped = state.join(lookup, ["dbid", "sample_id", "jump"], "left")
-        state = _materialize(stepped.select(
+        state, pending = staged_with_pending(stepped.select(
             *_KEY, "_blocker_only",
             F.when(grow, F.col("_j_done")).otherwise(F.col("done")).alias("done"),
             F.when(grow, F.concat("seq_labels", "_j_labels")).otherwise(F.col("seq_labels")).alias("seq_labels"),
