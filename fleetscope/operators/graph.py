@@ -176,8 +176,9 @@ def tree_walk(nodes: DataFrame, scope: Sequence[str], node: str, parent: str, ro
             *scope, F.col("_child").alias("_node"), "_root", (F.col("level") + 1).alias("level"),
             F.concat("_path", F.array("_child_text")).alias("_path"),
             F.concat("_visited", F.array("_child")).alias("_visited"))
-        frontier = _materialize(step)
-        if frontier.isEmpty():
+        watch = Observation()
+        frontier = _materialize(step.observe(watch, F.count(F.lit(1)).alias("rows")))
+        if watch.get["rows"] == 0:
             break
     else:
         raise TraversalTooDeep(f"trees deeper than {max_depth}")
