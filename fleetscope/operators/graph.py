@@ -45,9 +45,9 @@ def blocker_chains(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
     Each blocked node keeps the nodes after it (labels and keys) and a jump
     pointer to the last of them; every round appends the jump target's own
     list, so the covered length doubles and the number of rounds grows with
-    the logarithm of the longest chain, not with its length.  Only nodes that
-    block someone are ever looked up, and the state is checkpointed each
-    round.  A chain ends at a node without blocker (``root``), at a blocker
+    the logarithm of the longest chain, not with its length.  Only blocked
+    sessions and the sessions blocking them take part, and the state is
+    checkpointed each round.  A chain ends at a node without blocker (``root``), at a blocker
     that was not sampled (``unsampled``), or just before a node already on it
     (``cycle``).
 
@@ -70,7 +70,6 @@ def blocker_chains(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
     no_blocker = F.col("blocking_session").isNull()
     state = first.select(
         *_KEY,
-        no_blocker.alias("_blocker_only"),
         (no_blocker | F.col("_found").isNull()).alias("done"),
         F.when(no_blocker | F.col("_found").isNull(), F.array().cast("array<string>"))
         .otherwise(F.array("_succ_label")).alias("seq_labels"),
@@ -104,7 +103,7 @@ def blocker_chains(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
         grow = ~F.col("done") & ~has_repeat()
         stepped = state.join(lookup, ["dbid", "sample_id", "jump"], "left")
         state, pending = staged_with_pending(stepped.select(
-            *_KEY, "_blocker_only",
+            *_KEY,
             F.when(grow, F.col("_j_done")).otherwise(F.col("done")).alias("done"),
             F.when(grow, F.concat("seq_labels", "_j_labels")).otherwise(F.col("seq_labels")).alias("seq_labels"),
             F.when(grow, F.concat("seq_keys", "_j_keys")).otherwise(F.col("seq_keys")).alias("seq_keys"),
