@@ -204,13 +204,16 @@ def shuffle_positions(df: DataFrame, key: str, seed: str) -> DataFrame:
     return numbered.select("position", key)
 
 
-def scale_table(df: DataFrame, n: int, key: str) -> DataFrame:
-    """Repeat the rows, numbered by ``key``, to exactly n rows whose ``key`` is replaced by 1..n."""
+def scale_table(df: DataFrame, n: int | None, key: str, factor: int | None = None) -> DataFrame:
+    """Repeat the rows, numbered by ``key``, to exactly n rows (or ``factor`` times the input) whose ``key``
+    is replaced by 1..n."""
     spark = df.sparkSession
     seed = global_row_number(df, [key], out="_seed_no").withColumn("_seed_no", F.col("_seed_no") - 1)
     m = seed.count()
     if m == 0:
         return df.limit(0)
+    if n is None:
+        n = factor * m
     ids = spark.range(1, n + 1).select(F.col("id").alias("_new_id"),
                                        F.pmod(F.col("id") - 1, F.lit(m)).alias("_seed_no"))
     joined = ids.join(seed, "_seed_no")

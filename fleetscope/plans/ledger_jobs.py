@@ -186,7 +186,7 @@ SELECT 'account_requests', count(*), count(*) FILTER (WHERE customer_id IN (SELE
 def scale_table(spark: SparkSession, base_dir: str, factor: int = 10) -> DataFrame:
     """The accounts table repeated to ten times its rows with new ids 1..n."""
     accounts = read_table(spark, base_dir, "accounts")
-    return M.scale_table(accounts, factor * accounts.count(), "customer_id")
+    return M.scale_table(accounts, None, "customer_id", factor=factor)
 
 
 SCALE_TABLE_SQL = """
