@@ -345,16 +345,20 @@ def occupancy_profile(samples: DataFrame, tick_s: int = 10) -> DataFrame:
 
 
 def top_k_with_members(samples: DataFrame, k: int = 5, m: int = 5) -> DataFrame:
-    """The k busiest statements of each database, each with its m busiest sessions in order."""
+    """The k busiest statements of each database, each with its m busiest sessions in order.
+
+    Samples are counted once per (statement, session); statement totals and
+    both rankings come from that aggregate, so the samples are read once.
+    """
     df = samples.where(F.col("sql_id").isNotNull())
-    stmts = df.groupBy("dbid", "sql_id").agg(F.count(F.lit(1)).alias("sql_samples"))
+    sess = df.groupBy("dbid", "sql_id", "inst_id", "session_id").agg(F.count(F.lit(1)).alias("session_samples"))
+    stmts = sess.groupBy("dbid", "sql_id").agg(F.sum("session_samples").alias("sql_samples"))
     ws = Window.partitionBy("dbid").orderBy(F.col("sql_samples").desc(), "sql_id")
     stmts = stmts.withColumn("sql_rank", F.row_number().over(ws)).where(F.col("sql_rank") <= k)
-    sess = (df.join(stmts.select("dbid", "sql_id"), ["dbid", "sql_id"], "left_semi")
-            .groupBy("dbid", "sql_id", "inst_id", "session_id").agg(F.count(F.lit(1)).alias("session_samples")))
     wm = Window.partitionBy("dbid", "sql_id").orderBy(F.col("session_samples").desc(), "inst_id", "session_id")
-    sess = sess.withColumn("session_rank", F.row_number().over(wm)).where(F.col("session_rank") <= m)
-    return stmts.join(sess, ["dbid", "sql_id"]).select(
+    ranked = (sess.join(stmts, ["dbid", "sql_id"])
+              .withColumn("session_rank", F.row_number().over(wm)).where(F.col("session_rank") <= m))
+    return ranked.select(
         "dbid", F.col("sql_rank").cast("int").alias("sql_rank"),
         F.col("session_rank").cast("int").alias("session_rank"),
         "sql_id", "sql_samples", "inst_id", "session_id", "session_samples")
