@@ -24,6 +24,7 @@ from fleetscope.functions.expr import (
     to_dt,
     ts_lit,
 )
+from fleetscope.session import shared_dir
 
 #: The fourteen wait-class columns of a class breakdown: output name and class.
 WAIT_CLASS_COLUMNS = [
@@ -64,8 +65,6 @@ def with_total(df: DataFrame, measure: str, total_name: str = "_total") -> DataF
     The grouped rows are checkpointed once, so the input is scanned a single
     time; the total is a one-row aggregate of them, broadcast back.
     """
-    from fleetscope.session import shared_dir
-
     shared_dir(df.sparkSession)
     grouped = df.checkpoint(eager=True)
     total = grouped.agg(F.sum(measure).alias(total_name))
@@ -405,7 +404,11 @@ def program_families(samples: DataFrame) -> DataFrame:
 def statement_bottlenecks(samples: DataFrame, ranks: int = 14, share_pct: int = 10) -> DataFrame:
     """Events above ``share_pct`` percent of a busy statement's samples, with the object it touched most."""
     df = samples.where(F.col("sql_id").isNotNull()).withColumn("event_label", cpu_label())
+    # The small (statement, event, object) count table feeds every later step; it is staged once so the
+    # samples are scanned a single time.
     per_obj = df.groupBy("sql_id", "event_label", "current_obj").agg(F.count(F.lit(1)).alias("_n"))
+    shared_dir(df.sparkSession)
+    per_obj = per_obj.checkpoint(eager=True)
     per_event = per_obj.groupBy("sql_id", "event_label").agg(F.sum("_n").alias("event_samples"))
     stmt = per_event.groupBy("sql_id").agg(F.sum("event_samples").alias("stmt_samples"))
     # The top dense ranks are the largest distinct counts: a distributed top-k,
