@@ -24,7 +24,7 @@ from fleetscope.functions.expr import (
     to_dt,
     ts_lit,
 )
-from fleetscope.session import shared_dir
+from fleetscope.session import shared_dir, stage
 
 #: The fourteen wait-class columns of a class breakdown: output name and class.
 WAIT_CLASS_COLUMNS = [
@@ -272,7 +272,7 @@ def sampling_drift(samples: DataFrame) -> DataFrame:
     """Gap in seconds and missed tick count between consecutive sampled ticks of each instance."""
     from fleetscope.operators.ranges import asof_bracket
 
-    ticks = samples.groupBy("dbid", "inst_id", "sample_id").agg(F.min("sample_time").alias("sample_time"))
+    ticks = stage(samples.groupBy("dbid", "inst_id", "sample_id").agg(F.min("sample_time").alias("sample_time")))
     # The previous tick is an as-of lookup split by (instance, tick range), not a
     # window over an instance's whole history.
     prev = asof_bracket(ticks.select("dbid", "inst_id", "sample_id"),

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetscope.functions.expr import seconds_between
+from fleetscope.session import stage
 
 #: Identity of one cumulative counter; NULL parts compare equal.
 COUNTER_KEY = ["dbid", "inst_id", "scope", "sid", "serial", "stat_class", "stat_name"]
@@ -60,12 +61,13 @@ def snapshot_pair(counters: DataFrame, begin_snap: int, end_snap: int, key: Sequ
         *key, F.col("value").alias("_b_value"), F.col("snap_time").alias("_b_time"))
     j = e.join(b, _null_safe_on(e, b, key), "left").select(e["*"], "_b_value", "_b_time")
     start = F.when(F.col("_b_time").isNotNull(), F.col("_b_time")).otherwise(F.col("logon_time"))
-    return (j.withColumn("delta", F.col("value") - F.coalesce(F.col("_b_value"), F.lit(0)))
-            .withColumn("start", start)
-            .withColumn("interval_s", F.when(start.isNotNull(),
-                                             F.greatest(seconds_between(start, "snap_time"), F.lit(1.0))))
-            .withColumn("in_begin", F.col("_b_time").isNotNull())
-            .drop("_b_value", "_b_time"))
+    # Two snapshots only: staged once, since reports read the pairs several times.
+    return stage(j.withColumn("delta", F.col("value") - F.coalesce(F.col("_b_value"), F.lit(0)))
+                 .withColumn("start", start)
+                 .withColumn("interval_s", F.when(start.isNotNull(),
+                                                  F.greatest(seconds_between(start, "snap_time"), F.lit(1.0))))
+                 .withColumn("in_begin", F.col("_b_time").isNotNull())
+                 .drop("_b_value", "_b_time"))
 
 
 def snapshot_diff(counters: DataFrame, begin_snap: int, end_snap: int) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetscope.functions.expr import floor_div, pow2_ceil, pow2_floor, seconds_between
+from fleetscope.session import stage
 
 
 def latency_histogram(samples: DataFrame, weight: float = 1.0) -> DataFrame:
@@ -131,4 +132,5 @@ def heatmap_from_totals(totals: DataFrame, bins: int = 11, columns: int = 90) ->
 
 def latency_heatmap(hist: DataFrame, bins: int = 11, columns: int = 90) -> DataFrame:
     """Heat map grid of one event's histogram snapshots (see ``heatmap_from_totals``)."""
-    return heatmap_from_totals(histogram_totals(hist, bins), bins, columns)
+    # One row per snapshot and latency row: staged once, read by every later step.
+    return heatmap_from_totals(stage(histogram_totals(hist, bins)), bins, columns)

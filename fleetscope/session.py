@@ -55,3 +55,10 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, run-unique folder below the shared folder."""
     return f"{shared_dir(spark)}/fleetscope/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stage(df):
+    """Checkpoint ``df`` eagerly to the shared folder: later steps read it back instead of recomputing it,
+    and its lineage is cut (a lost executor recomputes from here)."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
