@@ -186,3 +186,30 @@ def test_exec_overlap_matches_pairs(spark, tmp_path):
         ex[r[5]] = (s, max(e_, r[7]))
     for a, (sa, ea) in ex.items():
         assert got[a] == sum(1 for b, (sb, eb) in ex.items() if b != a and sa < eb and ea > sb)
+
+
+def _family_py(program, session_type):
+    import re
+
+    if program is None:
+        return None
+    if session_type == "BACKGROUND" or re.search(r"\((P|J)[0-9]+\)", program):
+        fam = program[program.index("("):] if "(" in program else program
+    else:
+        m = re.match(r"(?s)^(.*)@.*\(", program)
+        fam = "(" + (m.group(1) if m else program) + ")"
+    return re.sub("[0-9]", "n", fam)
+
+
+def test_program_family_matches_python_rule(spark):
+    from fleetscope.operators.activity import program_family
+
+    # Program names made up for the test, including odd ones.
+    rows = [("dbproc@app07.corp.example (P000)", "FOREGROUND"), ("jdbc-thin-client", "FOREGROUND"),
+            ("sqlcli@app09.corp.example (TCP)", "FOREGROUND"), ("etl-runner@app01.corp.example", "FOREGROUND"),
+            ("engine (LGWR)", "BACKGROUND"), ("engine", "BACKGROUND"), ("a@b@c (x)", "FOREGROUND"),
+            ("pyconn/3.2 (app10.corp.example)", "FOREGROUND"), (None, "FOREGROUND"), ("", "FOREGROUND"),
+            ("w@h (J12) extra", "FOREGROUND"), ("Ünicode@hôst (TCP)", "FOREGROUND")]
+    df = spark.createDataFrame(rows, "program string, session_type string")
+    got = [r.f for r in df.select(program_family().alias("f")).collect()]
+    assert got == [_family_py(p, t) for p, t in rows]
