@@ -213,3 +213,21 @@ def test_program_family_matches_python_rule(spark):
     df = spark.createDataFrame(rows, "program string, session_type string")
     got = [r.f for r in df.select(program_family().alias("f")).collect()]
     assert got == [_family_py(p, t) for p, t in rows]
+
+
+def test_text_tokens_and_search_match_python(spark):
+    from fleetscope.operators.statements import text_search, text_tokens
+
+    # Statement texts made up for the test: double and trailing spaces, line breaks, empty text.
+    texts = [(1, "a", "select  x from t "), (1, "b", "  lead"), (1, "c", ""), (1, "d", "one\nTwo BALANCES\r\nthree"),
+             (1, "e", "x  ")]
+    df = spark.createDataFrame(texts, "dbid long, sql_id string, sql_text string")
+    got = sorted((r.sql_id, r.pos, r.token) for r in text_tokens(df).collect())
+    expected = set()
+    for _, sid, text in texts:
+        body = text[:-1] if text.endswith(" ") else text
+        for i, tok in enumerate(body.split(" "), start=1):
+            expected.add((sid, i, tok))
+    assert got == sorted(expected)
+    hits = sorted((r.sql_id, r.line_no, r.line) for r in text_search(df, "balances").collect())
+    assert hits == [("d", 2, "Two BALANCES\r")]
