@@ -231,3 +231,22 @@ def test_text_tokens_and_search_match_python(spark):
     assert got == sorted(expected)
     hits = sorted((r.sql_id, r.line_no, r.line) for r in text_search(df, "balances").collect())
     assert hits == [("d", 2, "Two BALANCES\r")]
+
+
+def test_rounding_and_power_of_two_helpers(spark):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from fleetscope.functions.expr import pow2_ceil, pow2_floor, ratio_half_up
+
+    rnd = random.Random(5)
+    vals = [1, 2, 3, 4, 5, 1023, 1024, 1025, 2 ** 29 - 1, 2 ** 29, 2 ** 29 + 1, 2 ** 40] + \
+        [rnd.randint(1, 10 ** 12) for _ in range(200)]
+    pairs = [(n, d) for n in vals[:60] for d in (1, 3, 7, 1000, 1209600)]
+    df = spark.createDataFrame(pairs, "n long, d long")
+    rows = df.select("n", "d", ratio_half_up("n", "d", 1).alias("r1"), ratio_half_up("n", "d", 0).alias("r0"),
+                     pow2_ceil("n").alias("up"), pow2_floor("n").alias("down")).collect()
+    for r in rows:
+        exact = Decimal(r.n) / Decimal(r.d)
+        assert r.r1 == float(exact.quantize(Decimal("0.1"), rounding=ROUND_HALF_UP))
+        assert r.r0 == int(exact.quantize(Decimal("1"), rounding=ROUND_HALF_UP))
+        assert r.up == 1 << (r.n - 1).bit_length() and r.down == 1 << (r.n.bit_length() - 1)
