@@ -250,3 +250,20 @@ def test_rounding_and_power_of_two_helpers(spark):
         assert r.r1 == float(exact.quantize(Decimal("0.1"), rounding=ROUND_HALF_UP))
         assert r.r0 == int(exact.quantize(Decimal("1"), rounding=ROUND_HALF_UP))
         assert r.up == 1 << (r.n - 1).bit_length() and r.down == 1 << (r.n.bit_length() - 1)
+
+
+def test_equal_count_ranges_small_and_uneven(spark):
+    from fleetscope.operators.audits import equal_count_ranges
+
+    for total, n in [(3, 5), (10, 4), (16, 16), (17, 16), (1, 3)]:
+        df = spark.createDataFrame([(i * 10,) for i in range(total)] + [(None,)], "id long")
+        got = sorted((r.grp, r.low_id, r.high_id, r.ids) for r in equal_count_ranges(df, "id", n).collect())
+        q, rem = divmod(total, n)
+        expected, start = [], 0
+        for g in range(1, n + 1):
+            size = q + 1 if g <= rem else q
+            if size:
+                ids = list(range(start, start + size))
+                expected.append((g, ids[0] * 10, ids[-1] * 10, size))
+            start += size
+        assert got == expected, (total, n)
