@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 PRE_TOKEN = (r" ?\p{L}++|'(?:[stmd]|re|ve|ll)| ?\p{N}++| ?[^\p{White_Space}\p{L}\p{N}]++"
              r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 #: Characters of text worked on at once within a worker, and pre-tokens remembered before the memory is started anew.
-SLICE_CHARS, REMEMBERED = 1_000_000, 600_000
+SLICE_CHARS, REMEMBERED = 500_000, 250_000
 SAFE_CUT = regex.compile(r"(?<=\P{White_Space})(?=\p{White_Space})")
 NO_MERGE = np.iinfo(np.int64).max
 
