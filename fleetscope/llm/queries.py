@@ -15,7 +15,13 @@ URL_RULES = [
     url_rules.Rule("block", "example.org", "/en/1"), url_rules.Rule("allow", "com", "/fr/"), url_rules.Rule("block", "com", "/de/")]
 
 
+#: Rows that a Python worker gets at once.  Texts can be long, so this bounds its memory.
+BATCH_ROWS = 1000
+
+
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """A stored table, in a session that hands it to Python in small batches."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 
