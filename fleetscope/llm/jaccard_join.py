@@ -5,7 +5,10 @@ The range of shingle hashes is cut into more than k partitions, so at least one
 sets, and its contents give both the same signature.  Very small sets differ in one shingle at most: they are signed whole
 and with each one left out.  Sets that share a signature are compared exactly.
 
-A signature's sets are never paired with one another.  In each round one of them (later more) is the pivot that all the
+There are more partitions than needed, so similar sets share several signatures.  A set may therefore leave out a few that
+very many sets have, such as those made of one common passage, and still meets every similar set in another.
+
+A signature's sets are not all paired with one another.  In each round one of them (later more) is the pivot that the
 others are compared with; it then leaves the bucket.  A bucket is done as soon as all its sets are in one component.
 """
 
@@ -26,6 +29,8 @@ from fleetscope.session import stage
 
 #: Bins in the histogram of a set's hashes.  Two histograms never differ by more than the sets do.
 SKETCH_BINS = 64
+#: Sets from which a signature counts as common.
+COMMON = 24
 #: Ids that may be broadcast to pick rows of the documents (16 bytes each); beyond that the join shuffles.
 BROADCAST_IDS = 1_000_000
 
@@ -42,13 +47,14 @@ class Similarity:
         """Largest size at which similar sets differ in one shingle at most."""
         return -(-(100 + self.percent) // (100 - self.percent)) - 1
 
-    def bands(self, largest: int) -> list[tuple[int, int, int, int]]:
+    def bands(self, largest: int) -> list[tuple[int, int, int, int, int]]:
         return _bands(self.percent, self.small, 1 << max(10, int(largest).bit_length()))
 
 
 @lru_cache(maxsize=8)
-def _bands(percent: int, small: int, largest: int) -> list[tuple[int, int, int, int]]:
-    """Size bands above the small sizes: first size, last size, partitions, and partitions that may be empty.
+def _bands(percent: int, small: int, largest: int) -> list[tuple[int, int, int, int, int]]:
+    """Size bands above the small sizes: first size, last size, partitions, how many of them may be empty, and how many
+    common signatures may be left out.
 
     Similar sets lie in the same band or in neighbouring ones; a set signs for its own band and for the next.
     """
@@ -58,11 +64,17 @@ def _bands(percent: int, small: int, largest: int) -> list[tuple[int, int, int,
         differ = 2 * last * (100 - percent) // (100 + percent)
         least = -(-first * percent // 100)
         spare = max(range(differ // 4 + 2), key=lambda k: min(3.0, _margin(differ + 1 + k, least, k)))
-        out.append((first, last, differ + 1 + spare, spare))
+        common = spares(last, percent)
+        out.append((first, last, differ + 1 + spare + common, spare, common))
         first = last + 1
     return out
 
 
+def spares(size: int, percent: int) -> int:
+    """Common signatures that a set in the band up to ``size`` may leave out."""
+    return size * (100 - percent) // (100 + percent) // 8 + (size > 40)
+
+
 def _margin(parts: int, size: int, spare: int) -> float:
     """How far, in deviations, ``spare`` lies above the partitions that a set of ``size`` leaves empty."""
     empty = parts * (1 - 1 / parts) ** size
@@ -70,28 +82,33 @@ def _margin(parts: int, size: int, spare: int) -> float:
 
 
 def signatures(own: np.ndarray, like: Similarity) -> np.ndarray:
-    """The signatures of one sorted set of hashes."""
+    """The signatures of one sorted set of hashes.  The last two bits are 2 for small sets, else odd or even with the band."""
     n, out = len(own), []
     if not n:
         return own
     codes = mix(own)
     if n <= like.small:
-        out.append(mix(np.r_[codes.sum(dtype=np.uint64), codes.sum(dtype=np.uint64) - codes] ^ np.uint64(like.small)))
+        whole = codes.sum(dtype=np.uint64)
+        out.append(_marked(mix(np.r_[whole, whole - codes] ^ np.uint64(like.small)), 2))
     bands = like.bands(n * 2)
     k = next(i for i, b in enumerate(bands) if n <= b[1])
     for band in range(k, k + 2) if n > like.small else range(1):
-        first, last, parts, spare = bands[band]
+        first, _, parts, spare, _ = bands[band]
         if n * 100 < like.percent * first:
             continue  # too small for any partner in this band
         part = ((own >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
         starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
         salt = np.uint64((band + 1) << 40)
-        out.append(mix(mix(np.add.reduceat(codes, starts)) ^ (part[starts] | salt)))
+        out.append(_marked(mix(mix(np.add.reduceat(codes, starts)) ^ (part[starts] | salt)), band % 2))
         if parts - len(starts) > spare:  # partitions that are empty in both sets may be all that they share
-            out.append(mix(np.setdiff1d(np.arange(parts, dtype=np.uint64), part[starts]) | salt))
+            out.append(_marked(mix(np.setdiff1d(np.arange(parts, dtype=np.uint64), part[starts]) | salt), band % 2))
     return np.unique(np.concatenate(out))
 
 
+def _marked(codes: np.ndarray, mark: int) -> np.ndarray:
+    return codes & np.uint64(2**64 - 4) | np.uint64(mark)
+
+
 def fingerprint(own: np.ndarray) -> int:
     return int(mix(np.array([mix(own ^ np.uint64(0x5bd1e995)).sum(dtype=np.uint64)]))[0].astype(np.int64)) if len(own) else 0
 
@@ -166,8 +183,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, key: str
 def linked_sets(docs: DataFrame, sets: DataFrame, like: Similarity, key: str, text: str) -> DataFrame:
     """Components of similar sets as rows (``node``, ``root``)."""
     whole = Window.partitionBy("signature")
-    left = stage(signed(docs, like, text).withColumn("low", F.min("set_id").over(whole)).withColumn(
-        "high", F.max("set_id").over(whole)).where("low < high").select("signature", "set_id").distinct())
+    shared = signed(docs, like, text).withColumn("low", F.min("set_id").over(whole)).withColumn(
+        "high", F.max("set_id").over(whole)).where("low < high").select("signature", "set_id").distinct()
+    left = without_common(stage(shared), sets, like)
     links = roots = None
     pivots = 1
     while not left.isEmpty():
@@ -177,15 +195,41 @@ def linked_sets(docs: DataFrame, sets: DataFrame, like: Similarity, key: str, te
         if roots is not None:
             pairs = _rooted(_rooted(pairs, roots, "a"), roots, "b").where("root_a <> root_b").select("a", "b")
         found = similar_pairs(docs, sets, pairs.distinct(), like, key, text)
-        links = found if links is None else stage(links.unionByName(found))
-        roots = connected(links)
+        if roots is None or not found.isEmpty():
+            links = found if links is None else links.unionByName(found)
+            roots = connected(links)
         left = _rooted(ranked.where(F.col("place") > pivots), roots, "set_id")
         left = stage(left.withColumn("low", F.min("root_set_id").over(whole)).withColumn(
             "high", F.max("root_set_id").over(whole)).where("low < high").select("signature", "set_id"))
-        pivots *= 4
+        pivots *= COMMON
     return roots if roots is not None else sets.select(F.col("set_id").alias("node"), F.col("set_id").alias("root")).limit(0)
 
 
+def without_common(shared: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
+    """``shared`` without the common signatures of those sets that have no more of them than they can spare.
+
+    Similar sets share more partitions than can be spared.  If all those were common, both sets would have too many to
+    leave any out; so they still meet.
+    """
+    percent, small = like.percent, like.small
+    most = F.count("*").over(Window.partitionBy("signature"))
+    mark = F.pmod("signature", F.lit(4))
+    sized = shared.withColumn("mark", mark).withColumn("common", (most > COMMON) & (F.col("mark") < 2))
+    counted = sized.where("common").groupBy("set_id", "mark").agg(F.count("*").alias("n_common"))
+
+    @F.pandas_udf("int")
+    def can_spare(n: pd.Series, marks: pd.Series) -> pd.Series:
+        bands = _bands(percent, small, 1 << max(10, int(n.max() * 2).bit_length())) if len(n) else []
+        last = np.array([b[1] for b in bands])
+        own = np.searchsorted(last, n.to_numpy())
+        band = own + (own % 2 != marks.to_numpy())  # of its own band and the next, the one with this mark
+        return pd.Series(np.array([b[4] for b in bands], np.int32)[band] if len(n) else [], dtype="int32")
+
+    dropped = counted.join(sets.select("set_id", "n"), "set_id").where(
+        F.col("n_common") <= can_spare("n", "mark")).select("set_id", "mark", F.lit(True).alias("common"))
+    return stage(sized.join(dropped, ["set_id", "mark", "common"], "left_anti").select("signature", "set_id"))
+
+
 def _rooted(rows: DataFrame, roots: DataFrame, column: str) -> DataFrame:
     named = roots.select(F.col("node").alias(column), F.col("root").alias("_root"))
     return rows.join(named, column, "left").withColumn(f"root_{column}", F.coalesce("_root", column)).drop("_root")
@@ -216,10 +260,10 @@ def similar_pairs(docs: DataFrame, sets: DataFrame, pairs: DataFrame, like: Simi
     likely = pairs.join(side("a"), "a").join(side("b"), "b").where(
         (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")))
     likely = stage(likely.where(may_reach("n_a", "n_b", "sketch_a", "sketch_b")).select("a", "b"))
-    needed = stage(likely.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(sets, "set_id").select(
-        "set_id", F.col("first_id").alias("_id")))
-    picked = F.broadcast(needed) if needed.count() <= BROADCAST_IDS else needed
-    bodies = stage(docs.select(F.col(key).alias("_id"), F.col(text).alias("_text")).join(picked, "_id").select(
+    needed = likely.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(sets, "set_id").select(
+        "set_id", F.col("first_id").alias("_id"))
+    needed = F.broadcast(needed) if 2 * likely.count() <= BROADCAST_IDS else needed
+    bodies = stage(docs.select(F.col(key).alias("_id"), F.col(text).alias("_text")).join(needed, "_id").select(
         "set_id", hashes("_text").alias("body")))
     body = lambda c: bodies.select(F.col("set_id").alias(c), F.col("body").alias(f"body_{c}"))
     return stage(likely.join(body("a"), "a").join(body("b"), "b").where(reaches("body_a", "body_b")).select("a", "b"))
