@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetscope.functions.expr import (
     cpu_label,
@@ -463,10 +464,18 @@ def partition_skew_by_day(samples: DataFrame, first_day: str = "2025-06-02", las
     return per_day.select("day", "rows", F.coalesce(ratio_half_up("rows", top, 2), F.lit(0.0)).alias("rel"))
 
 
-def distinct_per_day_approx(samples: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact rows and approximate distinct statements, sessions and objects per database and day."""
+def distinct_per_day_approx(samples: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Exact rows and approximate distinct statements, sessions and objects per database and day.
+
+    The sketches are exact for a hundred values and more, and then off by about 0.8% at ``lg_k`` 14.
+    """
+    from fleetscope.operators.audits import sketchable
+
+    def distinct(column: Column, kind: str) -> Column:
+        value = sketchable(T.StringType() if kind == "text" else T.LongType(), column)
+        return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(value, lg_k)), F.lit(0).cast("long"))
+
     return samples.groupBy("dbid", F.to_date("sample_time").alias("day")).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct("sql_id", rsd).alias("sql_ids"),
-        F.approx_count_distinct(F.concat_ws(":", "inst_id", "session_id", "session_serial"), rsd).alias("sessions"),
-        F.approx_count_distinct("current_obj", rsd).alias("objects"))
+        F.count(F.lit(1)).alias("rows"), distinct(F.col("sql_id"), "text").alias("sql_ids"),
+        distinct(F.concat_ws(":", "inst_id", "session_id", "session_serial"), "text").alias("sessions"),
+        distinct(F.col("current_obj"), "number").alias("objects"))

@@ -90,7 +90,7 @@ def equal_height_histogram(df: DataFrame, value: str, tie: str, n: int = 10) ->
     w = Window.orderBy("bucket")
     return g.select("bucket", "rows", F.sum("rows").over(w.rowsBetween(Window.unboundedPreceding, 0))
                     .alias("cumulative_rows"), "low", "endpoint",
-                    (F.col("endpoint") - F.lag("endpoint").over(w)).alias("step"))
+                    (F.col("endpoint") - F.lag("endpoint").over(w)).cast(df.schema[value].dataType).alias("step"))
 
 
 def equal_count_ranges(df: DataFrame, key: str, n: int = 16) -> DataFrame:

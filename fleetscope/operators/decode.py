@@ -12,9 +12,9 @@ def flag_counts(df: DataFrame, hex_col: str, bits: int = 64) -> DataFrame:
     Each mask is expanded to its set bits only, so work follows the number of
     set bits, not the mask width; invalid or NULL masks count as no bits.
     """
-    value = F.conv(F.col(hex_col), 16, 10).try_cast("decimal(20,0)")
+    digits = F.reverse(F.conv(F.col(hex_col), 16, 2))
     positions = F.sequence(F.lit(0), F.lit(bits - 1))
-    set_bits = F.filter(positions, lambda b: F.floor(value / F.pow(F.lit(2), b)) % 2 == 1)
+    set_bits = F.filter(positions, lambda b: F.substring(digits, b + 1, F.lit(1)) == "1")
     # One pass: every mask yields its set bits, or one NULL bit when none is set;
     # the first element of each mask also counts the mask itself.
     rows = df.select(F.posexplode_outer(set_bits).alias("pos", "bit"))

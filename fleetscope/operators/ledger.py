@@ -72,7 +72,10 @@ def monthly_account_mart(credits: DataFrame, requests: DataFrame, accounts: Data
     """
     first_month, last_month = check_mart_parameters(first_month, last_month, product)
     month = F.date_format("created_date", "yyyy-MM")
-    in_scope = (F.col("product_id") == product) & (month >= first_month) & (month <= last_month)
+    # Half-open bounds on the stored column, so that they reach the scan.
+    begin = F.lit(f"{first_month}-01").cast("timestamp_ntz")
+    end = F.add_months(F.lit(f"{last_month}-01").cast("date"), 1).cast("timestamp_ntz")
+    in_scope = (F.col("product_id") == product) & (F.col("created_date") >= begin) & (F.col("created_date") < end)
     deps = rank_deposits(deposits(credits.where(in_scope)).withColumn("stat_month", month),
                          ["stat_month", "customer_id"])
     long_deps = deps.select("stat_month", "customer_id", F.lit("D").alias("_kind"), "amount", "created_date",

@@ -77,9 +77,11 @@ def overwrite_partitions_exact(spark: SparkSession, df: DataFrame, path: str, pa
     no stale rows survive.  ``df`` must not read from ``path`` (stage it first).
     """
     replace_partitions(df, path, [part_col])
-    filled = {str(r[0]) for r in df.select(part_col).distinct().collect()}
+    # NULL has a folder with a name of its own.
+    folder = lambda value: "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
+    filled = {folder(r[0]) for r in df.select(part_col).distinct().collect()}
     empty = spark.createDataFrame([], df.drop(part_col).schema)
-    for value in map(str, affected):
+    for value in map(folder, affected):
         if value not in filled:
             empty.write.mode("overwrite").parquet(f"{path}/{part_col}={value}")
 
@@ -125,7 +127,8 @@ def change_where(spark: SparkSession, path: str, schema, predicate: Column, assi
     old_parts = table.where(hit).select(part_col).distinct()
     new_parts = changed.select(part_col).distinct()
     affected = old_parts.unionByName(new_parts).distinct()
-    kept = table.where(~hit).join(affected, part_col, "left_semi")
+    # A NULL partition is rewritten like any other, so its unchanged rows must come along.
+    kept = table.where(~hit).join(affected.withColumnRenamed(part_col, "_part"), F.col(part_col).eqNullSafe(F.col("_part")), "left_semi")
     staged = _stage(kept.unionByName(changed))
     values = [r[0] for r in affected.collect()]
     overwrite_partitions_exact(spark, staged, path, part_col, values)
@@ -154,14 +157,12 @@ def daily_bounds(first_day: str, last_day_exclusive: str) -> list[str]:
     return [(d0 + dt.timedelta(days=i)).isoformat() + " 00:00:00" for i in range((d1 - d0).days + 1)]
 
 
-def write_range_hash(df: DataFrame, path: str, ts: str, bounds: Sequence[str], hash_col: str, buckets: int,
-                     writers_per_partition: int = 8) -> None:
+def write_range_hash(df: DataFrame, path: str, ts: str, bounds: Sequence[str], hash_col: str, buckets: int) -> None:
     """Route rows by time range (default partition for rows outside every range), then by ``hash_col % buckets``."""
     routed = df.withColumn("part_day", range_route(F.col(ts), bounds)).withColumn(
         "bucket", F.pmod(F.col(hash_col), F.lit(buckets)).cast("int"))
-    # Several writers per (day, bucket), so a bucket holding a large share of rows is not one task.
-    spread = F.pmod(F.xxhash64(*df.columns), F.lit(writers_per_partition))
-    (routed.repartition("part_day", "bucket", spread).write.mode("overwrite")
+    # Rebalancing gives a (day, bucket) with many rows as many writers as its size asks for.
+    (routed.hint("rebalance", "part_day", "bucket").write.mode("overwrite")
      .partitionBy("part_day", "bucket").parquet(path))
 
 

@@ -113,9 +113,9 @@ def activity_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     columns = [
         "sample_time", "sql_id", "event", "session_state", "user_id", "module", "program", "current_obj"
     ]
-    s = samples(spark, base_dir, columns)
-    first_db = s.agg(F.min("dbid").alias("dbid"))
-    return A.activity_profiles(s.join(F.broadcast(first_db), "dbid"), start=WINDOW_START, end=WINDOW_END)
+    # The one value is looked up first, so that the filter reaches the scan and only its rows are searched for copies.
+    first_db = read_table(spark, base_dir, "activity_samples").agg(F.min("dbid")).first()[0]
+    return A.activity_profiles(samples(spark, base_dir, columns).where(F.col("dbid") == F.lit(first_db)), start=WINDOW_START, end=WINDOW_END)
 
 
 _PROFILE_UNION = "\nUNION ALL\n".join(

@@ -27,7 +27,17 @@ def load_monthly_mart(spark: SparkSession, base_dir: str, mart_path: str, first_
     mart = B.monthly_account_mart(read_table(spark, base_dir, "credit_log"),
                                   read_table(spark, base_dir, "account_requests"),
                                   read_table(spark, base_dir, "accounts"), first_month, last_month, product)
+    stored = []
+    if M.path_exists(spark, mart_path):
+        months = spark.read.parquet(mart_path).where(
+            (F.col("product_id") == product) & F.col("stat_month").between(first_month, last_month))
+        stored = [r[0] for r in months.select("stat_month").distinct().collect()]
     M.replace_partitions(mart, mart_path, ["product_id", "stat_month"])
+    if stored:  # a month that has lost all its rows is emptied
+        filled = {r[0] for r in mart.select("stat_month").distinct().collect()}
+        nothing = spark.createDataFrame([], mart.drop("product_id", "stat_month").schema)
+        for month in sorted(set(stored) - filled):
+            nothing.write.mode("overwrite").parquet(f"{mart_path}/product_id={product}/stat_month={month}")
     back = spark.read.parquet(mart_path).where(
         (F.col("product_id") == product) & (F.col("stat_month") >= first_month) & (F.col("stat_month") <= last_month))
     return back.select(*mart.columns)

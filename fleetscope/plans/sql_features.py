@@ -192,12 +192,15 @@ def plans_slower_than_all(spark: SparkSession, base_dir: str) -> DataFrame:
     plans of the same statement (true when there are no other plans)."""
     h = read_distinct(spark, base_dir, "statement_history").where(F.col("executions_delta") > 0)
     h = h.withColumn("per_exec", F.col("elapsed_us_delta") / F.col("executions_delta"))
-    o = h.select("dbid", "sql_id", F.col("plan_hash_value").alias("_other_plan"), F.col("per_exec").alias("_o"))
-    # "> ALL": no other-plan row that is greater or equal (or unknown).
-    blocking = (h.join(o, ["dbid", "sql_id"]).where(F.col("_other_plan") != F.col("plan_hash_value"))
-                .where(~(F.col("per_exec") > F.col("_o")) | F.col("_o").isNull())
-                .select("dbid", "inst_id", "snap_id", "sql_id", "plan_hash_value").distinct())
-    return h.join(blocking, ["dbid", "inst_id", "snap_id", "sql_id", "plan_hash_value"], "left_anti").select(
+    # One row per plan is enough: "> ALL" means above the highest value of the statement's other plans.
+    statement = Window.partitionBy("dbid", "sql_id").orderBy(F.col("_high").desc(), "plan_hash_value")
+    highest = h.groupBy("dbid", "sql_id", "plan_hash_value").agg(F.max("per_exec").alias("_high"))
+    others = highest.withColumn("_place", F.row_number().over(statement)).withColumn(
+        "_first", F.first("_high").over(statement)).withColumn(
+        "_second", F.lead("_high").over(statement)).select(
+        "dbid", "sql_id", "plan_hash_value", F.when(F.col("_place") == 1, F.col("_second")).otherwise(F.col("_first")).alias("_others"))
+    return h.join(others, ["dbid", "sql_id", "plan_hash_value"]).where(
+        F.col("_others").isNull() | (F.col("per_exec") > F.col("_others"))).select(
         "dbid", "inst_id", "snap_id", "sql_id", "plan_hash_value", "per_exec")
 
 

@@ -18,6 +18,7 @@ COPY_KEYS = {
     "accounts": ("customer_id",),
     "account_requests": ("request_id",),
     "catalog_columns": ("dbid", "captured_at", "owner", "table_name", "column_name"),
+    "session_logons": ("audit_id",),
 }
 
 

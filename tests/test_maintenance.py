@@ -125,3 +125,42 @@ def test_protected_columns_hold_no_plaintext(spark, tmp_path):
     leaked = stored.join(acc.select("customer_id", F.col("login_name").alias("_plain")), "customer_id") \
         .where(F.col("login_name").cast("string") == F.col("_plain")).count()
     assert leaked == 0
+
+
+def test_change_where_keeps_the_null_partition(spark, tmp_path):
+    path = str(tmp_path / "t")
+    rows = spark.createDataFrame([(1, "a", None), (2, "b", None), (3, "c", "x")], "id long, v string, part string")
+    rows.write.partitionBy("part").parquet(path)
+    M.change_where(spark, path, rows.schema, F.col("id") == 1, {"v": F.lit("new")}, "part", F.lit(None).cast("string"))
+    assert set(map(tuple, spark.read.schema(rows.schema).parquet(path).collect())) == {(1, "new", None), (2, "b", None), (3, "c", "x")}
+
+
+def test_mart_month_without_rows_is_emptied(spark, tmp_path):
+    base, mart = tmp_path / "base", str(tmp_path / "mart")
+    source = f"{data_root()}/sf0.001"
+    for name in ("account_requests", "accounts", "credit_log"):
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(str(base / f"{name}.parquet"))
+    before = ledger_jobs.load_monthly_mart(spark, str(base), mart, "2024-07", "2024-09", "K7").collect()
+    for name in ("account_requests", "credit_log"):
+        kept = spark.read.parquet(f"{source}/{name}.parquet").where("created_date < '2024-08-01' OR created_date >= '2024-09-01'")
+        kept.write.mode("overwrite").parquet(str(base / f"{name}.parquet"))
+    after = ledger_jobs.load_monthly_mart(spark, str(base), mart, "2024-07", "2024-09", "K7").collect()
+    assert {r["stat_month"] for r in before} == {"2024-07", "2024-08", "2024-09"}
+    assert {r["stat_month"] for r in after} == {"2024-07", "2024-09"}
+
+
+def test_flags_of_wide_masks(spark):
+    from fleetscope.operators.decode import flag_counts
+
+    masks = ["ffffffffffffffff", "8000000000000001", "0", None]
+    got = {r["bit"]: r["times_set"] for r in flag_counts(spark.createDataFrame([(m,) for m in masks], "mask string"), "mask").collect()}
+    assert got == {b: 2 if b in (0, 63) else 1 for b in range(64)}
+
+
+def test_distinct_counts_are_exact_for_a_hundred_values(spark):
+    from fleetscope.operators.activity import distinct_per_day_approx
+
+    rows = spark.range(20_000).selectExpr(
+        "id DIV 100 AS dbid", "TIMESTAMP_NTZ '2025-06-02 00:00:00' AS sample_time", "CAST(id AS string) AS sql_id", "1 AS inst_id",
+        "id AS session_id", "1 AS session_serial", "id AS current_obj")
+    assert distinct_per_day_approx(rows).where("sql_ids <> 100 OR sessions <> 100 OR objects <> 100").count() == 0
