@@ -27,7 +27,7 @@ from fleetscope.llm.components import connected
 from fleetscope.llm.words import mix, shingles
 from fleetscope.session import stage
 
-#: Bins in the histogram of a set's hashes.  Two histograms never differ by more than the sets do.
+#: Bins in the histogram of a set's hashes, each counted up to 255.  Two histograms never differ by more than the sets do.
 SKETCH_BINS = 64
 #: Sets from which a signature counts as common.
 COMMON = 24
@@ -114,7 +114,8 @@ def fingerprint(own: np.ndarray) -> int:
 
 
 def sketch(own: np.ndarray) -> bytes:
-    return np.bincount((own & np.uint64(SKETCH_BINS - 1)).astype(np.int64), minlength=SKETCH_BINS).astype("<i4").tobytes()
+    counts = np.bincount((own & np.uint64(SKETCH_BINS - 1)).astype(np.int64), minlength=SKETCH_BINS)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
 
 
 def _encoded(texts: pd.Series) -> Iterator[bytes]:
@@ -241,7 +242,7 @@ def similar_pairs(docs: DataFrame, sets: DataFrame, pairs: DataFrame, like: Simi
 
     @F.pandas_udf("boolean")
     def may_reach(n_a: pd.Series, n_b: pd.Series, a: pd.Series, b: pd.Series) -> pd.Series:
-        x, y = (np.frombuffer(b"".join(s), "<i4").reshape(-1, SKETCH_BINS) for s in (a, b))
+        x, y = (np.frombuffer(b"".join(s), np.uint8).reshape(-1, SKETCH_BINS).astype(np.int16) for s in (a, b))
         return pd.Series(np.abs(x - y).sum(axis=1) * (100 + percent) <= (n_a + n_b).to_numpy() * (100 - percent))
 
     @F.pandas_udf("boolean")
