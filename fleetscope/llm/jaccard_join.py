@@ -272,5 +272,7 @@ def similar_pairs(docs: DataFrame, sets: DataFrame, pairs: DataFrame, like: Simi
 
 def keep_one(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
     """``docs`` with one document, that of the smallest id, left of every group of near duplicates."""
-    kept = near_duplicates(docs, percent, width).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    others = stage(near_duplicates(docs, percent, width).where("doc_id <> component_id").select("doc_id"))
+    # With few enough ids to leave out, the texts need not be shuffled.
+    others = F.broadcast(others) if others.count() <= BROADCAST_IDS else others
+    return docs.join(others, "doc_id", "left_anti")
