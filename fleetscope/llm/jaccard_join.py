@@ -8,6 +8,10 @@ and with each one left out.  Sets that share a signature are compared exactly.
 There are more partitions than needed, so similar sets share several signatures.  A set may therefore leave out a few that
 very many sets have, such as those made of one common passage, and still meets every similar set in another.
 
+Families of texts that are alike, yet not similar enough, would still be compared again and again.  What two sets of a
+large bucket have in common stands at least twice among the sets of large buckets.  So the shingles that stand there once
+bound every similarity of their set, and sets that cannot reach the threshold with any set of a bucket leave it.
+
 A signature's sets are not all paired with one another.  In each round one of them (later more) is the pivot that the
 others are compared with; it then leaves the bucket.  A bucket is done as soon as all its sets are in one component.
 """
@@ -186,7 +190,7 @@ def linked_sets(docs: DataFrame, sets: DataFrame, like: Similarity, key: str, te
     whole = Window.partitionBy("signature")
     shared = signed(docs, like, text).withColumn("low", F.min("set_id").over(whole)).withColumn(
         "high", F.max("set_id").over(whole)).where("low < high").select("signature", "set_id").distinct()
-    left = without_common(stage(shared), sets, like)
+    left = without_loners(without_common(stage(shared), sets, like), docs, sets, like, key, text)
     links = roots = None
     pivots = 1
     while not left.isEmpty():
@@ -231,11 +235,39 @@ def without_common(shared: DataFrame, sets: DataFrame, like: Similarity) -> Data
     return stage(sized.join(dropped, ["set_id", "mark", "common"], "left_anti").select("signature", "set_id"))
 
 
+def without_loners(shared: DataFrame, docs: DataFrame, sets: DataFrame, like: Similarity, key: str, text: str) -> DataFrame:
+    """``shared`` without the sets that are similar to no other set of a large bucket, as their own shingles prove."""
+    width, percent = like.width, like.percent
+    whole = Window.partitionBy("signature")
+
+    @F.pandas_udf("array<long>")
+    def listed(texts: pd.Series) -> pd.Series:
+        return pd.Series([s.view(np.int64) for s in shingles(_encoded(texts), width)])
+
+    sized = stage(shared.withColumn("large", F.count("*").over(whole) > COMMON))
+    members = sized.where("large").select("set_id").distinct()
+    single = texts_of(docs, sets, members, key, text).select("set_id", F.explode(listed("_text")).alias("shingle")).groupBy(
+        "shingle").agg(F.count("*").alias("times"), F.min("set_id").alias("set_id")).where("times = 1")
+    known = sets.join(stage(single.groupBy("set_id").agg(F.count("*").alias("own"))), "set_id").select("set_id", "n", "own")
+    # The smallest partner that a set may have: no smaller than the bucket's smallest set, nor than the threshold allows.
+    judged = sized.where("large").join(sets.select("set_id", "n"), "set_id").withColumn("least", F.min("n").over(whole)).drop("n")
+    partner = F.greatest(F.col("least"), F.ceil(F.col("n") * percent / 100))
+    loners = judged.join(known, "set_id").where((100 + percent) * (F.col("n") - F.col("own")) < percent * (F.col("n") + partner))
+    return stage(sized.join(loners.select("signature", "set_id"), ["signature", "set_id"], "left_anti").select("signature", "set_id"))
+
+
 def _rooted(rows: DataFrame, roots: DataFrame, column: str) -> DataFrame:
     named = roots.select(F.col("node").alias(column), F.col("root").alias("_root"))
     return rows.join(named, column, "left").withColumn(f"root_{column}", F.coalesce("_root", column)).drop("_root")
 
 
+def texts_of(docs: DataFrame, sets: DataFrame, ids: DataFrame, key: str, text: str) -> DataFrame:
+    """One text (``set_id``, ``_text``) for each of the sets ``ids``."""
+    needed = stage(ids.join(sets, "set_id").select("set_id", F.col("first_id").alias("_id")))
+    needed = F.broadcast(needed) if needed.count() <= BROADCAST_IDS else needed
+    return docs.select(F.col(key).alias("_id"), F.col(text).alias("_text")).join(needed, "_id").select("set_id", "_text")
+
+
 def similar_pairs(docs: DataFrame, sets: DataFrame, pairs: DataFrame, like: Similarity, key: str, text: str) -> DataFrame:
     """The pairs (``a``, ``b``) of set ids that reach the similarity.  Sizes and sketches rule out most of the others."""
     percent, width = like.percent, like.width
@@ -261,11 +293,8 @@ def similar_pairs(docs: DataFrame, sets: DataFrame, pairs: DataFrame, like: Simi
     likely = pairs.join(side("a"), "a").join(side("b"), "b").where(
         (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")))
     likely = stage(likely.where(may_reach("n_a", "n_b", "sketch_a", "sketch_b")).select("a", "b"))
-    needed = likely.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(sets, "set_id").select(
-        "set_id", F.col("first_id").alias("_id"))
-    needed = F.broadcast(needed) if 2 * likely.count() <= BROADCAST_IDS else needed
-    bodies = stage(docs.select(F.col(key).alias("_id"), F.col(text).alias("_text")).join(needed, "_id").select(
-        "set_id", hashes("_text").alias("body")))
+    needed = likely.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    bodies = stage(texts_of(docs, sets, needed, key, text).select("set_id", hashes("_text").alias("body")))
     body = lambda c: bodies.select(F.col("set_id").alias(c), F.col("body").alias(f"body_{c}"))
     return stage(likely.join(body("a"), "a").join(body("b"), "b").where(reaches("body_a", "body_b")).select("a", "b"))
 

@@ -43,6 +43,23 @@ def test_near_duplicates(spark):
     assert jaccard_join.near_duplicates(table.limit(0)).count() == 0
 
 
+def test_near_duplicates_in_large_families(spark):
+    """Families of edited texts, some linked only through the plain one, some with none that is similar enough."""
+    rng = random.Random(3)
+    docs = []
+    for family in range(3):
+        base = [f"w{rng.randrange(400)}" for _ in range(60)]
+        for most in [0] * (family > 0) + [5] * 120:
+            words = list(base)
+            for _ in range(rng.randint(min(1, most), most)):
+                words[rng.randrange(len(words))] = f"new{rng.randrange(200)}"
+            docs.append((len(docs), " ".join(words[: rng.randint(56, 60)] if most else words)))
+    table = spark.createDataFrame(docs, "doc_id long, text string").repartition(4)
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in jaccard_join.near_duplicates(table, 80, 3).collect()}
+    assert got == components(docs, 80, 3)
+    assert 20 < len({c for _, c in got.values()}) < 340
+
+
 def test_leaks_are_found_with_edits_and_nothing_else(spark):
     rng = random.Random(2)
     text = lambda n: " ".join("".join(rng.choices("aeinorst", k=rng.randint(2, 8))) for _ in range(n))
