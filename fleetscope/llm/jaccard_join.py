@@ -191,21 +191,23 @@ def linked_sets(docs: DataFrame, sets: DataFrame, like: Similarity, key: str, te
     shared = signed(docs, like, text).withColumn("low", F.min("set_id").over(whole)).withColumn(
         "high", F.max("set_id").over(whole)).where("low < high").select("signature", "set_id").distinct()
     left = without_loners(without_common(stage(shared), sets, like), docs, sets, like, key, text)
+    left = left.withColumn("root", F.col("set_id"))
     links = roots = None
     pivots = 1
     while not left.isEmpty():
         ranked = left.withColumn("place", F.row_number().over(whole.orderBy("set_id")))
-        pivot = ranked.where(F.col("place") <= pivots).select("signature", F.col("set_id").alias("a"), F.col("place").alias("at"))
-        pairs = ranked.join(pivot, "signature").where("place > at").select("a", F.col("set_id").alias("b"))
-        if roots is not None:
-            pairs = _rooted(_rooted(pairs, roots, "a"), roots, "b").where("root_a <> root_b").select("a", "b")
+        pivot = ranked.where(F.col("place") <= pivots).select(
+            "signature", F.col("set_id").alias("a"), F.col("place").alias("at"), F.col("root").alias("root_a"))
+        pairs = ranked.join(pivot, "signature").where("place > at AND root <> root_a").select("a", F.col("set_id").alias("b"))
         found = similar_pairs(docs, sets, pairs.distinct(), like, key, text)
         if roots is None or not found.isEmpty():
             links = found if links is None else links.unionByName(found)
             roots = connected(links)
-        left = _rooted(ranked.where(F.col("place") > pivots), roots, "set_id")
-        left = stage(left.withColumn("low", F.min("root_set_id").over(whole)).withColumn(
-            "high", F.max("root_set_id").over(whole)).where("low < high").select("signature", "set_id"))
+        named = roots.select(F.col("node").alias("set_id"), F.col("root").alias("_root"))
+        left = ranked.where(F.col("place") > pivots).select("signature", "set_id").join(named, "set_id", "left").select(
+            "signature", "set_id", F.coalesce("_root", "set_id").alias("root"))
+        left = stage(left.withColumn("low", F.min("root").over(whole)).withColumn(
+            "high", F.max("root").over(whole)).where("low < high").drop("low", "high"))
         pivots *= COMMON
     return roots if roots is not None else sets.select(F.col("set_id").alias("node"), F.col("set_id").alias("root")).limit(0)
 
@@ -256,11 +258,6 @@ def without_loners(shared: DataFrame, docs: DataFrame, sets: DataFrame, like: Si
     return stage(sized.join(loners.select("signature", "set_id"), ["signature", "set_id"], "left_anti").select("signature", "set_id"))
 
 
-def _rooted(rows: DataFrame, roots: DataFrame, column: str) -> DataFrame:
-    named = roots.select(F.col("node").alias(column), F.col("root").alias("_root"))
-    return rows.join(named, column, "left").withColumn(f"root_{column}", F.coalesce("_root", column)).drop("_root")
-
-
 def texts_of(docs: DataFrame, sets: DataFrame, ids: DataFrame, key: str, text: str) -> DataFrame:
     """One text (``set_id``, ``_text``) for each of the sets ``ids``."""
     needed = stage(ids.join(sets, "set_id").select("set_id", F.col("first_id").alias("_id")))
