@@ -40,6 +40,10 @@ CLOSED_BY = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt"
              "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}}
 #: Costs: of leaving the label that an element asks for, and of a change of label between neighbours.
 FIRM, LIKELY, ADJACENT, SAME_PARENT = 12.0, 3.0, 0.5, 1.0
+#: Cost of keeping a block that stands within boilerplate by its class, id or role: long sentences amid the article outweigh it.
+NAMED = 3.5
+#: Where a page's text stands is seen from blocks of so many unlinked characters, once they hold so many or this share of all.
+LONG, ENOUGH, SHARE = 80, 300, 0.1
 
 
 @dataclass
@@ -48,22 +52,45 @@ class Block:
     linked: int  # characters within links
     lean: float  # what the elements around say: above 0 for the article, below 0 for boilerplate
     parent: int  # the block-level element that holds it
+    named: int = 0  # elements around that have a boilerplate word in class, id or role
 
 
-def leaning(tag: str, attributes: str, inside_article: bool) -> float:
+def leaning(tag: str, attributes: str, inside_article: bool) -> tuple[float, bool]:
+    """What an element says of its contents, and whether its class, id or role names boilerplate."""
     words = {w.lower() for m in ATTRIBUTE.finditer(attributes or "") for w in WORD.findall(m[2] or m[3] or m[4] or "")}
-    if tag in BOILERPLATE_TAGS or (tag == "header" and not inside_article) or (words & BOILERPLATE_WORDS and tag not in (
-            "html", "body", "article", "main")):
-        return -FIRM
+    if tag in BOILERPLATE_TAGS or (tag == "header" and not inside_article):
+        return -FIRM, False
     if tag in ARTICLE_TAGS:
-        return FIRM
-    return LIKELY if words & ARTICLE_WORDS else 0.0
+        # Comments and teasers can be article elements too.
+        return FIRM / 2 if words & BOILERPLATE_WORDS else FIRM, False
+    if words & BOILERPLATE_WORDS and tag not in ("html", "body"):
+        return 0.0, True
+    return LIKELY if words & ARTICLE_WORDS else 0.0, False
+
+
+def weigh_names(page: list[Block]) -> None:
+    """Let boilerplate words count against the blocks that stand within more of them than the page's text does.
+
+    Wrappers are named after what they hold beside the article ("has-sidebar"), so words around all of the text say nothing.
+    """
+    texts = [b for b in page if b.lean >= FIRM] or [b for b in page if b.lean > -FIRM]
+    texts = [b for b in texts if len(b.text) - b.linked >= LONG] or texts
+    enough, so_far, usual = min(ENOUGH, SHARE * sum(len(b.text) for b in texts)), 0, 0
+    for b in sorted(texts, key=lambda b: b.named):
+        usual = b.named
+        so_far += len(b.text)
+        if so_far >= enough:
+            break
+    for b in page:
+        if b.named > usual and b.lean > -FIRM:
+            b.lean = -NAMED
 
 
 def blocks(page: str) -> list[Block]:
     """The page's blocks in order, with white space made single spaces and character references decoded."""
     out: list[Block] = []
-    stack: list[tuple[str, float, int]] = [("", 0.0, 0)]  # tag, leaning and number of the open elements
+    # Tag, leaning and number of the open elements, and how many up to there are named as boilerplate.
+    stack: list[tuple[str, float, int, int]] = [("", 0.0, 0, 0)]
     text: list[str] = []
     linked = at = made = 0
     in_link = False
@@ -71,8 +98,8 @@ def blocks(page: str) -> list[Block]:
     def close_block() -> None:
         nonlocal linked
         if words := " ".join(html.unescape("".join(text)).split()):
-            holder = next(i for tag, _, i in reversed(stack) if tag not in INLINE)
-            out.append(Block(words, linked, stack[-1][1], holder))
+            holder = next(i for tag, _, i, _ in reversed(stack) if tag not in INLINE)
+            out.append(Block(words, linked, stack[-1][1], holder, stack[-1][3]))
         text.clear()
         linked = 0
 
@@ -106,11 +133,12 @@ def blocks(page: str) -> list[Block]:
                         break
             made += 1
             around = stack[-1][1]
-            own = leaning(tag, m[4], around > 0)
+            own, named = leaning(tag, m[4], around > 0)
             # Boilerplate within an article stays boilerplate, and so does all that boilerplate holds.
-            stack.append((tag, around if around <= -FIRM or not own else own, made))
+            stack.append((tag, around if around <= -FIRM or not own else own, made, stack[-1][3] + named))
     text.append(page[at:])
     close_block()
+    weigh_names(out)
     return out
 
 

@@ -92,3 +92,17 @@ def test_page_text(spark):
             "<form>Your name</form></article><section id=comments><p>First!</p></section><footer>&copy; us</footer></body></html>")
     rows = spark.createDataFrame([(page,), (None,), ("",), ("<p></p>",), ("plain text only",)], "html string")
     assert [r[0] for r in rows.select(html_text.extract("html")).collect()] == ["News & more\nOne bold word.\nTwo.", "", "", "", "plain text only"]
+
+
+def test_page_text_in_wrappers_named_after_boilerplate():
+    line = "A sentence of the article that goes on for a while, so that it is as long as such sentences are."
+    text, side = f"<p>{line}</p>" * 3, "<div class='sidebar'><p>Elsewhere on this site.</p></div>"
+    comments = "<div id='comments'>" + "<article class='comment-body'><p>I have read all of this and do not agree.</p></article>" * 30 + "</div>"
+    pages = [f"<div class='content-sidebar-wrap'><article>{text}</article>{side}</div>", f"<div class='layout has-sidebar'><main>{text}</main>{side}</div>",
+             f"<div>My site</div><div class='layout has-sidebar'><div>{text}</div>{side}</div>", f"<div>{text}</div>{comments}",
+             f"<article>{text}</article>{comments}"]
+    for page in pages:
+        assert html_text.main_text(page).removeprefix("My site\n") == "\n".join([line] * 3), page
+    long = f"{line} {line}"
+    amid = f"<article><p>{line}</p><div class='share-price'><p>{long}</p></div><p>{line}</p></article>{comments}"
+    assert html_text.main_text(amid) == "\n".join([line, long, line])
