@@ -17,8 +17,9 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Elements whose contents are never text to read.
-HIDDEN = "script|style|noscript|template|head|title|svg|math|iframe|object|select|textarea|button|canvas|audio|video"
+#: Elements whose contents are never text to read.  The head is none of them: it may lack its end tag, and all it can hold is
+#: hidden or empty by itself.
+HIDDEN = "script|style|noscript|template|title|svg|math|iframe|object|select|textarea|button|canvas|audio|video"
 TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b[^>]*(?<!/)>.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|</?[a-zA-Z!?][^>]*(?:>|\Z)""", re.S | re.I)
@@ -63,7 +64,7 @@ def leaning(tag: str, attributes: str, inside_article: bool) -> tuple[float, boo
     if tag in ARTICLE_TAGS:
         # Comments and teasers can be article elements too.
         return FIRM / 2 if words & BOILERPLATE_WORDS else FIRM, False
-    if words & BOILERPLATE_WORDS and tag not in ("html", "body"):
+    if words & BOILERPLATE_WORDS and tag not in ("html", "head", "body"):
         return 0.0, True
     return LIKELY if words & ARTICLE_WORDS else 0.0, False
 

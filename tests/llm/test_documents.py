@@ -106,3 +106,9 @@ def test_page_text_in_wrappers_named_after_boilerplate():
     long = f"{line} {line}"
     amid = f"<article><p>{line}</p><div class='share-price'><p>{long}</p></div><p>{line}</p></article>{comments}"
     assert html_text.main_text(amid) == "\n".join([line, long, line])
+
+
+def test_page_text_after_a_head_without_end_tag():
+    head = "<html><head><meta charset=utf-8><title>t</title><style>p {}</style><script>var a = '<p>no</p>';</script><link href=x>"
+    for start in ("<body>", "", "</head>", "</head><body>"):
+        assert html_text.main_text(f"{head}\n{start}<p>The text of the page.</p>") == "The text of the page."
