@@ -48,13 +48,15 @@ def format_chats(conversations: DataFrame) -> DataFrame:
 
     ``text`` holds up to ``TURNS_PER_PART`` turns in order; longer conversations go on in further parts.  ``n_equal`` counts
     the conversations with exactly these turns.  A row that is repeated counts once, turns with the same number are
-    ordered by role and text, NULL turns come first; a NULL role is written "unknown" and a NULL text is empty.
+    ordered by role and text, NULL turns come first; a NULL role is written "unknown" and a NULL text is empty.  Turns
+    without a ``conv_id`` make up one conversation, whose ``conv_id`` is NULL; of equal ones, one with an id stays.
     """
     turns = conversations.select("conv_id", "turn", "role", "text").withColumn("code", F.xxhash64("text", F.length("text")))
     hashed = stage(prefix_hashes(turns.select("conv_id", "turn", "role", "code").distinct()))
-    kept = hashed.join(maximal(hashed), "conv_id").select(
+    whole = maximal(hashed).withColumnRenamed("conv_id", "kept_id")
+    kept = hashed.join(whole, F.col("conv_id").eqNullSafe(F.col("kept_id"))).select(
         *[F.col(c).alias(f"_{c}") for c in ("conv_id", "turn", "role", "code")], "place", "n_turns", "n_equal")
-    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ("turn", "role")] + [F.col(c) == F.col(f"_{c}") for c in ("conv_id", "code")]
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ("conv_id", "turn", "role", "code")]
     texts = turns.join(kept, same).select("conv_id", "place", "n_turns", "n_equal", rendered(F.col("role"), F.col("text")).alias("piece"))
     parts = texts.groupBy("conv_id", F.floor((F.col("place") - 1) / TURNS_PER_PART).alias("part"), "n_turns", "n_equal")
     # A turn that was logged twice is there twice, and is written once.

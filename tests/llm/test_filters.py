@@ -100,6 +100,16 @@ def test_chats_keep_the_longest_state(spark):
     assert chats.format_chats(table.limit(0)).count() == 0
 
 
+def test_chats_without_an_id_are_kept(spark):
+    # Made-up turns.
+    rows = [(1, 0, "user", "hi"), (None, 0, "user", "hi"), (None, 1, "assistant", "hello"), (2, 0, "user", "what")]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    got = {r["conv_id"]: (r["n_turns"], r["text"]) for r in chats.format_chats(table).collect()}
+    assert got == {None: (2, chats.TEMPLATE % ("user", "hi") + chats.TEMPLATE % ("assistant", "hello")), 2: (1, chats.TEMPLATE % ("user", "what"))}
+    equal = spark.createDataFrame([(None, 0, "user", "hi"), (1, 0, "user", "hi")], table.schema)
+    assert [(r["conv_id"], r["n_equal"]) for r in chats.format_chats(equal).collect()] == [(1, 2)]
+
+
 def test_long_chats_go_on_in_parts(spark):
     table = spark.range(450).selectExpr("1L AS conv_id", "id AS turn", "'user' AS role", "CAST(id AS string) AS text")
     parts = {r["part"]: r["text"] for r in chats.format_chats(table).collect()}
