@@ -95,11 +95,12 @@ class PassageIndex:
         best: dict[tuple[int, int], int] = {}
         for k in good.tolist():
             i, low = int(item[k]), int(cells[k] % bands - 1) * self.step - reach
-            high = low + 3 * self.step
-            text = int(np.searchsorted(starts, min(max(0, (low + high) // 2 + len(self.items[i][1]) // 2), len(joined) - 1), "right")) - 1
-            for t in {max(0, text - 1), text, min(len(texts) - 1, text + 1)}:
-                key, budget = (t, i), int(self.edits[i])
-                begin, end = max(low, int(starts[t])), min(high + len(self.items[i][1]) + budget, int(starts[t + 1]) - 1)
+            budget = int(self.edits[i])
+            high = low + 3 * self.step + len(self.items[i][1]) + budget
+            # The bands are as wide as the longest item needs, so a short item's region can touch many short texts.
+            first, last = np.searchsorted(starts, [max(0, low), min(high, len(joined)) - 1], "right") - 1
+            for t in range(int(first), int(last) + 1):
+                key, begin, end = (t, i), max(low, int(starts[t])), min(high, int(starts[t + 1]) - 1)
                 if best.get(key) == 0 or end - begin < len(self.items[i][1]) - budget:
                     continue
                 edits = distance_within(self.items[i][1], joined[begin:end], budget)

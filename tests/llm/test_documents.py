@@ -74,6 +74,17 @@ def test_leaks_are_found_with_edits_and_nothing_else(spark):
     assert [r[2] for r in found[:2]] == [0, 0] and 0 < found[2][2] <= 2
 
 
+def test_leaks_in_short_texts_beside_a_long_item():
+    rng = random.Random(4)
+    text = lambda n: "".join(rng.choices("aeinorst ", k=n)).strip().replace("  ", " ")
+    items = [(0, text(6000).encode()), *((i, text(80).encode()) for i in range(1, 40))]
+    texts = [text(rng.randint(60, 120)).encode() for _ in range(400)]
+    for i, item in items[1:]:
+        texts[i * 10] = b"so " + item[:40] + b"#" + item[41:]
+    found = list(decontaminate.PassageIndex(items, 0.05).search(texts))
+    assert found == [(i * 10, i, 1) for i in range(1, 40)]
+
+
 def test_personal_data():
     # Made-up addresses and numbers.
     cases = {"mail jo.doe (at) mail [dot] example (dot) org now": ["jo.doe (at) mail [dot] example (dot) org"],
