@@ -41,9 +41,20 @@ _BLANK, _WORD = r"[\x20\t\u00a0]", "|".join(sorted(DIGIT_WORDS, key=len, reverse
 AT = rf"{_BLANK}*[\[({{<]{_BLANK}*(?:at|@){_BLANK}*[\])}}>]{_BLANK}*"
 DOT = rf"{_BLANK}*[\[({{<]{_BLANK}*(?:dot|punkt|punto|point|\.){_BLANK}*[\])}}>]{_BLANK}*"
 SPELLED = rf"\b(?:{_WORD})(?:[\x20,.-]{{1,2}}(?:{_WORD})){{3,}}\b"
-#: Spoken without brackets, "at" and "dot" count only before one of these endings.
-ENDINGS = "com|org|net|edu|gov|info|biz|io|ai|app|dev|me|tv|eu|uk|us|ca|au|de|at|ch|fr|es|it|nl|mx|ar|br|in|jp"
-SPACED = (rf"(?<=[a-z0-9]){_BLANK}+at{_BLANK}+(?=[a-z0-9-]+(?:{_BLANK}+dot{_BLANK}+[a-z0-9-]+)*{_BLANK}+dot{_BLANK}+(?:{ENDINGS})\b)"
+#: Spoken without brackets, "at" and "dot" count only before one of these endings: those of all countries and common longer ones.
+ENDINGS = "|".join((
+    "ac ad ae af ag ai al am ao aq ar as at au aw ax az ba bb bd be bf bg bh bi bj bm bn bo br bs bt bw by bz ca cc cd cf cg ch ci ck "
+    "cl cm cn co cr cu cv cw cx cy cz de dj dk dm do dz ec ee eg er es et eu fi fj fk fm fo fr ga gb gd ge gf gg gh gi gl gm gn gp gq "
+    "gr gs gt gu gw gy hk hm hn hr ht hu id ie il im in io iq ir is it je jm jo jp ke kg kh ki km kn kp kr kw ky kz la lb lc li lk lr "
+    "ls lt lu lv ly ma mc md me mg mh mk ml mm mn mo mp mq mr ms mt mu mv mw mx my mz na nc ne nf ng ni nl no np nr nu nz om pa pe pf "
+    "pg ph pk pl pm pn pr ps pt pw py qa re ro rs ru rw sa sb sc sd se sg sh si sk sl sm sn so sr ss st su sv sx sy sz tc td tf tg th "
+    "tj tk tl tm tn to tr tt tv tw tz ua ug uk us uy uz va vc ve vg vi vn vu wf ws ye yt za zm zw "
+    "com org net edu gov mil int info biz name pro app dev xyz online site website shop store tech cloud blog email club agency digital "
+    "media mobi museum coop aero asia cat jobs travel").split())
+#: "Look at the dot in the middle" names no address: after these words, an ending that is a word itself does not count.
+THE_DOT = (rf"(?:the|an?|this|that|each|every){_BLANK}+dot{_BLANK}+"
+           r"(?:am|as|at|be|by|do|in|is|it|me|my|no|so|to|us|online)\b")
+SPACED = (rf"(?<=[a-z0-9]){_BLANK}+at{_BLANK}+(?!{THE_DOT})(?=[a-z0-9-]+(?:{_BLANK}+dot{_BLANK}+[a-z0-9-]+)*{_BLANK}+dot{_BLANK}+(?:{ENDINGS})\b)"
           rf"|(?<=[a-z0-9]){_BLANK}+dot{_BLANK}+(?=(?:[a-z0-9-]+{_BLANK}+dot{_BLANK}+)*(?:{ENDINGS})\b)")
 DISGUISE = re.compile(rf"(?P<at>{AT})|(?P<dot>{DOT})|(?P<digits>{SPELLED})|(?P<none>[\u00ad\u200b-\u200d\u2060\ufeff])|(?P<spaced>{SPACED})", re.I)
 BRACKETED = re.compile(rf"{AT}|{DOT}", re.I)

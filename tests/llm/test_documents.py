@@ -89,6 +89,9 @@ def test_personal_data():
     # Made-up addresses and numbers.
     cases = {"mail jo.doe (at) mail [dot] example (dot) org now": ["jo.doe (at) mail [dot] example (dot) org"],
              "write jo at mail dot org please": ["jo at mail dot org"], "look at the dot on it": [], "": [],
+             "jane at example dot pl, Jo AT mail dot example dot SE": ["jane at example dot pl", "Jo AT mail dot example dot SE"],
+             "ask jo at example dot ru or al at example dot cloud": ["jo at example dot ru", "al at example dot cloud"],
+             "look at the dot to see": [], "aim at this dot is all": [],
              "call +1 two one two five five five oh one nine nine": ["+1 two one two five five five oh one nine nine"],
              "é jo@mail.example.com, 10.0.0.1 and 300.1.1.1": ["jo@mail.example.com", "10.0.0.1"],
              "4111 1111 1111 1111 or 4111 1111 1111 1112": ["4111 1111 1111 1111"]}
