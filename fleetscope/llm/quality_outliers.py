@@ -21,7 +21,8 @@ CORE, CONSISTENCY = 0.75, 1.61
 #: The core is found again this many times.
 STEPS = 3
 #: Least deviation of each statistic: mean word length (log), symbols per 100 signs (log), repeated words (root of share).
-LEAST_DEVIATION = (0.12, 0.15, 0.12)
+#: Each is small enough for its statistic to reach LIMIT alone; half of the words at most are repeated after the fixed rules.
+LEAST_DEVIATION = (0.12, 0.15, 0.07)
 #: Squared distance beyond which a document is rejected; of a normal sample, far less than one in a million lies there.
 LIMIT = 60.0
 #: Smaller groups are joined to one per language; below FEWEST no document is unusual.

@@ -63,6 +63,18 @@ def test_unusual_texts_are_rejected_and_usual_ones_kept(spark):
     assert quality_outliers.judge(docs.limit(0)).count() == 0
 
 
+def test_repeated_words_alone_make_a_text_unusual(spark):
+    rng = np.random.default_rng(3)
+    words = lambda n: ["".join(rng.choice(list("aeinorst"), rng.integers(2, 9))) for _ in range(n)]
+    rows = [(i, " ".join(words(rng.integers(60, 300))), "en", "a") for i in range(200)]
+    for i in range(5):
+        again = words(45)
+        rows.append((1000 + i, " ".join(words(60) + again + words(60) + again), "en", "a"))
+    judged = quality_outliers.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert judged.where("base_failed").count() == 0
+    assert {r["doc_id"] for r in judged.where("kept").collect()} == set(range(200))
+
+
 def test_quality_network(spark):
     rng = np.random.default_rng(2)
     word = lambda: "".join(rng.choice(list("aeinorst"), rng.integers(2, 9)))
