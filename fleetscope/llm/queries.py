@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.llm import bpe, chats, decontaminate, html_text, jaccard_join, private_data, quality_model, quality_outliers, url_rules
+from fleetscope.llm import bpe, chats, decontaminate, html_text, jaccard_join, private_data, quality_model, quality_outliers, token_files, url_rules
+from fleetscope.session import scratch_path, stage
 
 #: Quality from which a document counts as good.
 GOOD = 0.7
@@ -15,6 +16,8 @@ URL_RULES = [
     url_rules.Rule("block", "example.org", "/en/1"), url_rules.Rule("allow", "com", "/fr/"), url_rules.Rule("block", "com", "/de/")]
 
 
+#: Stands behind every document in the token files.
+END_ID = 2
 #: Rows that a Python worker gets at once.  Texts can be long, so this bounds its memory.
 BATCH_ROWS = 1000
 
@@ -80,3 +83,12 @@ def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
 def chat_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Conversations rendered for training, without earlier states of longer ones."""
     return chats.format_chats(table(spark, base_dir, "conversations"))
+
+
+def token_file_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the token ids of all documents to files, read these back and tell where each document's ids stand."""
+    path = scratch_path(spark, "token-files")
+    token_files.write(table(spark, base_dir, "documents"), path, END_ID)
+    found = token_files.read(spark, path).select(
+        "doc_id", "file", "place", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+    return token_files.with_start(stage(found)).select("doc_id", "start", "n_tokens", "ids_crc32")
