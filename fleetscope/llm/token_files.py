@@ -12,18 +12,25 @@ It ends each with a line feed, which readers ignore.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from fleetscope.llm.bpe import Encoder
+
 #: Ids in a file, about; a document is never divided.
 FILE_TOKENS = 4_000_000
-#: Characters of text encoded at once.
-ENCODE_CHARS = 1_000_000
+#: Pieces of text remembered before the memory is started anew.
+REMEMBERED = 600_000
+#: Where blanks follow white space, pieces must be sought; elsewhere every blank starts one.
+SPACES, PIECE = re.compile(r"\s "), regex.compile(r"\p{White_Space}*+\P{White_Space}++|\p{White_Space}++")
 MAGIC = int.from_bytes(b"TOKENS01", "little")
 #: A missing document id, as it stands in a file.
 NO_ID = np.iinfo(np.int64).min
@@ -83,8 +90,10 @@ class TokenFile:
         return out
 
 
-class Encoder:
-    """A tokenizer from the library of that name, ready for plain texts."""
+class LibraryModel:
+    """A tokenizer from the library of that name, for short pieces of text."""
+
+    added: dict[str, int] = {}
 
     def __init__(self, spec: str):
         # Spark runs a worker per core, so the library's own threads would only compete.
@@ -92,16 +101,52 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-
-    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        own, chars = [], 0
-        for k, text in enumerate(texts):
-            own.append(text)
-            chars += len(text)
-            if chars >= ENCODE_CHARS or k == len(texts) - 1:
-                for found in self.tokenizer.encode_batch_fast(own, add_special_tokens=False):
-                    yield np.array(found.ids, "<u4")
-                own, chars = [], 0
+        vocab = self.tokenizer.get_vocab()
+        self.bytes = np.zeros(max(vocab.values()) + 1, np.int64)
+        self.bytes[list(vocab.values())] = list(map(len, vocab))
+
+    def merge(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of ``words``, one after the other, and the number of ids of each.
+
+        Words between white space and another sign can stand side by side: they are encoded as one text, and the lengths of its
+        tokens tell where each word ends.
+        """
+        words = [w.decode() for w in words]
+        apart = [k for k, w in enumerate(words) if w[0] != " " or w[-1].isspace()]
+        alone = [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast([words[k] for k in apart], add_special_tokens=False)]
+        side_by_side = words.copy()
+        for k in apart:
+            side_by_side[k] = ""
+        found = self.tokenizer.encode_batch_fast(["".join(side_by_side)], add_special_tokens=False)[0].ids
+        found = np.fromiter(found, "<u4", len(found))
+        ends = np.searchsorted(np.cumsum(self.bytes[found]), np.cumsum([len(w.encode()) for w in side_by_side]), side="right")
+        lengths = np.diff(ends, prepend=0)
+        if apart:
+            found = np.insert(found, np.repeat(ends[apart], list(map(len, alone))), np.concatenate(alone))
+            lengths[apart] = list(map(len, alone))
+        return found, lengths
+
+
+class PieceEncoder(Encoder):
+    """Encodes every distinct piece of text once, as far as it remembers.  Pieces end where white space follows another sign,
+    which no token spans."""
+
+    def forget(self) -> None:
+        if len(getattr(self, "known", "")) in range(1, REMEMBERED):
+            return
+        super().forget()
+
+    def pre_tokens(self, text: str) -> list[str]:
+        if SPACES.search(text):
+            return PIECE.findall(text)
+        first, *others = text.split(" ")
+        return [first, *[" " + piece for piece in others]] if first else [" " + piece for piece in others]
+
+
+@lru_cache(maxsize=1)
+def encoder_of(spec: str) -> PieceEncoder:
+    """The encoder of this worker process; it outlives single tasks."""
+    return PieceEncoder(LibraryModel(spec))
 
 
 def write(docs: DataFrame, path: str, end_id: int, tokenizer: str | None = None, key: str = "doc_id", text: str = "text") -> None:
@@ -114,13 +159,13 @@ def write(docs: DataFrame, path: str, end_id: int, tokenizer: str | None = None,
         spec = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, keys, ids, size = Encoder(spec.value), [], [], 0
+        encoder, keys, ids, size = encoder_of(spec.value), [], [], 0
         file = lambda: pa.record_batch({"content": pa.array([TokenFile.content(keys, ids)], pa.binary())})
         for batch in batches:
             own = batch["key"].fill_null(int(NO_ID)).to_pylist()
-            for doc, found in zip(own, encoder.encode(batch["text"].fill_null("").to_pylist())):
+            for doc, found in zip(own, encoder.encode_batch(batch["text"].fill_null("").to_pylist())):
                 keys.append(doc)
-                ids.append(np.append(found, np.uint32(end_id)))
+                ids.append(np.append(np.frombuffer(found, "<u4"), np.uint32(end_id)))
                 size += len(ids[-1])
                 if size >= FILE_TOKENS:
                     yield file()

@@ -1,6 +1,7 @@
 """Token files: random access against plain arrays, and round trips of odd documents."""
 
 import os
+import random
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -20,6 +21,17 @@ def test_any_place_is_found():
         assert stored.keys.tolist() == [3, 4, 5, 6, 7, 8] and np.diff(stored.starts).tolist() == [len(p) for p in parts]
 
 
+def test_pieces_give_the_ids_of_whole_texts():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        model = token_files.LibraryModel(f.read())
+    signs = [" ", "  ", "\n", "\t", "\x1c", "\x85", "\u200b", "a", "the", "é", "日本", "1", "'s", "<|endoftext|>", "!", "😀", "\u0301", "\u2003"]
+    rng = random.Random(2)
+    texts = ["", *("".join(rng.choices(signs, k=rng.randint(1, 14))) for _ in range(5000))]
+    whole = model.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    for text, found, expected in zip(texts, token_files.PieceEncoder(model).encode_batch(texts), whole):
+        assert np.frombuffer(found, "<u4").tolist() == expected.ids, text
+
+
 def test_documents_come_back_in_order(spark, monkeypatch):
     monkeypatch.setattr(token_files, "FILE_TOKENS", 50)
     texts = {None: "no id", -2: None, 2**60 + 1: "a b c " * 40, 3: "", 4: "﻿ x\n\ny\r <|endoftext|>", 9: "x" * 3000}
