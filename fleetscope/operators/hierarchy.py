@@ -1,6 +1,6 @@
-"""Totals beneath every node of a hierarchy in which each node names its parent.
+"""Totals beneath every node of a hierarchy in which each node names its parent, and all ways in one with many parents.
 
-No (ancestor, descendant) pairs are made: a node's totals at level L + 2^j are the level-L totals of the nodes
+Totals make no (ancestor, descendant) pairs: a node's totals at level L + 2^j are the level-L totals of the nodes
 2^j steps beneath it, so the rounds grow with the logarithm of the depth and the rows with the result.
 """
 
@@ -68,3 +68,19 @@ def totals_beneath(nodes: DataFrame) -> DataFrame:
     handed = totals.join(around, "node").select(F.col("up").alias("node"), (F.col("level") + F.col("away")).alias("level"), "members", "amount")
     return totals.where("level > 0").unionByName(handed).groupBy("node", "level").agg(
         F.sum("members").alias("members"), F.sum("amount").cast(kind).alias("amount"))
+
+
+def reachable(steps: DataFrame) -> DataFrame:
+    """From steps (``node``, ``up``) to every pair of nodes joined by a way (``node``, ``up``, ``level``), with the fewest steps.
+
+    A node may have any number of steps up, and steps may form circles; a node on one reaches itself.  Pairs at most L steps
+    apart are known after each pass.  Those exactly L apart are led on by all known ways, which doubles L.
+    """
+    key = steps.where("node IS NOT NULL AND up IS NOT NULL").select("node", "up").distinct()
+    pairs, length = stage(key.withColumn("level", F.lit(1))), 1
+    while not (ends := pairs.where(F.col("level") == length)).isEmpty():
+        onward = pairs.select(F.col("node").alias("up"), F.col("up").alias("_next"), F.col("level").alias("_more"))
+        further = ends.join(onward, "up").select("node", F.col("_next").alias("up"), (F.col("level") + F.col("_more")).alias("level"))
+        pairs = stage(pairs.unionByName(further).groupBy("node", "up").agg(F.min("level").alias("level")))
+        length *= 2
+    return pairs

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetscope.session import stage
+
 
 class RejectLimitExceeded(RuntimeError):
     """More lines were rejected than the load allows."""
@@ -55,7 +57,9 @@ def load_delimited_with_rejects(spark: SparkSession, paths: str | Sequence[str],
     ok = F.col("_n") == n
     for b in bad_field:
         ok = ok & ~b
-    parsed = parsed.withColumn("_ok", ok)
+    # Counting the rejects, keeping them and returning the rest all read the lines parsed once.
+    parsed = stage(parsed.select("raw_line", "file_name", *[f.name for f in schema.fields], ok.alias("_ok")).withColumn(
+        "raw_line", F.when(~F.col("_ok"), F.col("raw_line"))))
     stats = parsed.agg(F.count(F.lit(1)).alias("lines"), F.count_if(~F.col("_ok")).alias("rejected")).first()
     if stats["lines"] and stats["rejected"] > reject_limit * stats["lines"]:
         raise RejectLimitExceeded(f"{stats['rejected']} of {stats['lines']} lines rejected")
@@ -68,6 +72,42 @@ def load_rejects(spark: SparkSession, rejects_path: str) -> DataFrame:
     return spark.read.parquet(rejects_path)
 
 
+#: A field in double quotes, in which inner ones are doubled: such text is a row of quoted pieces.  Nothing is ever matched twice,
+#: so long fields take time in proportion to their length.
+QUOTED = r'(?:"[^"]*+")++'
+
+
+def split_fields(line: Column, sep: str | None = ",") -> Column:
+    """The fields of a line of text: those between separators, or between runs of blanks and tabs if ``sep`` is None.
+
+    A field may stand in double quotes, which are taken off; within it separators count as text and doubled quotes as one.  A
+    quote inside or not followed by a separator is text like any other.
+    """
+    if sep is None:
+        fields = F.regexp_extract_all(line, F.lit(rf"{QUOTED}(?=[ \t]|$)|[^ \t]++"), F.lit(0))
+    else:
+        mark = "\\" + sep if sep in "|.^$*+?()[]{}\\" else sep
+        # With a separator before the first field too, no match is empty, even if a field is.
+        stop = rf"\{sep}" if sep in "^]\\-" else sep
+        fields = F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(rf"{mark}({QUOTED}(?={mark}|$)|[^{stop}]*+)"), F.lit(1))
+    is_quoted = lambda f: f.rlike(rf"^{QUOTED}$")
+    return F.transform(fields, lambda f: F.when(is_quoted(f), F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))).otherwise(f))
+
+
+def load_loose_text(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType, sep: str | None = ",",
+                    fillers: Sequence[str] = (), timestamp_format: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:
+    """Load everyday text files, one record a line, under a declared schema.
+
+    ``sep`` parts the fields (None: any run of blanks and tabs); fields may stand in double quotes.  Fields named in ``fillers``
+    are read over.  Fields that a short line lacks, empty ones and those that do not convert are NULL; fields beyond the schema
+    and empty lines are left out.
+    """
+    lines = spark.read.option("lineSep", "\n").text(paths).where(F.trim("value") != "")
+    found = lines.select(split_fields(F.rtrim("value", F.lit("\r")), sep).alias("_f"))
+    return found.select(*[typed_field(F.get("_f", F.lit(i)), f.dataType, timestamp_format).alias(f.name)
+                          for i, f in enumerate(schema.fields) if f.name not in fillers])
+
+
 def load_fixed_width(spark: SparkSession, path: str, layout: Sequence[tuple[str, int, int, T.DataType]],
                      timestamp_format: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:
     """Fields at 1-based inclusive character positions ``(name, first, last, type)``.

@@ -19,6 +19,8 @@ COPY_KEYS = {
     "account_requests": ("request_id",),
     "catalog_columns": ("dbid", "captured_at", "owner", "table_name", "column_name"),
     "session_logons": ("audit_id",),
+    "parallel_counters": ("dbid", "inst_id", "session_id", "session_serial", "snap_id", "stat_name"),
+    "heap_dump_lines": ("file", "line_no"),
 }
 
 
