@@ -668,10 +668,11 @@ FROM l FULL JOIN s ON l.dbid = s.dbid AND l.inst_id = s.inst_id AND l.hour = s.h
 def session_lifetimes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sessions per instance and program: how many, how many without a logoff, and their lifetimes in seconds.
 
-    Equal lifetimes are counted first; the median is then read off the running count, so no group is held in memory.
+    Equal lifetimes are counted first; the median is then read off the running count, so no group is held in memory.  Whole
+    microseconds are added up, so that the order of the rows has no effect.
     """
     group = ["dbid", "inst_id", "program"]
-    life = (F.unix_micros(F.col("logoff_time").cast("timestamp")) - F.unix_micros(F.col("logon_time").cast("timestamp"))) / 1e6
+    life = F.unix_micros(F.col("logoff_time").cast("timestamp")) - F.unix_micros(F.col("logon_time").cast("timestamp"))
     counted = read_distinct(spark, base_dir, "session_logons").groupBy(*group, life.alias("life")).agg(F.count("*").alias("n"))
     own = Window.partitionBy(*group)
     closed = F.when(F.col("life").isNotNull(), F.col("n"))
@@ -681,13 +682,13 @@ def session_lifetimes(spark: SparkSession, base_dir: str) -> DataFrame:
     middle = [F.max(F.when(holds(p), F.col("life"))) for p in (F.floor((F.col("ended") + 1) / 2), F.floor(F.col("ended") / 2) + 1)]
     return placed.groupBy(*group).agg(
         F.sum("n").alias("sessions"), F.coalesce(F.sum(F.when(F.col("life").isNull(), F.col("n"))), F.lit(0)).alias("open_sessions"),
-        F.min("life").alias("min_s"), (F.sum(F.col("life") * F.col("n")) / F.max("ended")).alias("mean_s"),
-        ((middle[0] + middle[1]) / 2).alias("median_s"), F.max("life").alias("max_s"))
+        (F.min("life") / 1e6).alias("min_s"), (F.sum(F.col("life") * F.col("n")) / F.max("ended") / 1e6).alias("mean_s"),
+        ((middle[0] + middle[1]) / 2e6).alias("median_s"), (F.max("life") / 1e6).alias("max_s"))
 
 
 SESSION_LIFETIMES_SQL = """
-WITH s AS (SELECT *, (epoch_us(logoff_time) - epoch_us(logon_time)) / 1e6 AS life FROM (SELECT DISTINCT * FROM session_logons))
+WITH s AS (SELECT *, epoch_us(logoff_time) - epoch_us(logon_time) AS life FROM (SELECT DISTINCT * FROM session_logons))
 SELECT dbid, inst_id, program, count(*) AS sessions, count(*) FILTER (WHERE life IS NULL) AS open_sessions,
-       min(life) AS min_s, avg(life) AS mean_s, median(life) AS median_s, max(life) AS max_s
+       min(life) / 1e6 AS min_s, sum(life) / count(life) / 1e6 AS mean_s, median(life) / 1e6 AS median_s, max(life) / 1e6 AS max_s
 FROM s GROUP BY dbid, inst_id, program
 """

@@ -486,3 +486,27 @@ SELECT g.*, CAST(p.peak_pga_bytes AS BIGINT) AS peak_pga_bytes, CAST(p.peak_temp
 FROM g LEFT JOIN p ON p.dbid = g.dbid AND p.sql_id = g.sql_id
      AND p.sql_exec_start IS NOT DISTINCT FROM g.sql_exec_start AND p.sql_exec_id IS NOT DISTINCT FROM g.sql_exec_id
 """
+
+
+def unusually_costly_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Intervals in which a statement took more than twice its own mean time, with the number of its recorded plans.
+
+    Both the mean in the filter and the count beside the columns are correlated subqueries, which Spark turns into one aggregate
+    and one join each.
+    """
+    history = read_distinct(spark, base_dir, "statement_history", ["elapsed_us_delta"])
+    plans = read_table(spark, base_dir, "plan_lines").select("dbid", "sql_id", "plan_hash_value").distinct()
+    same = (F.col("dbid") == F.col("h.dbid").outer()) & (F.col("sql_id") == F.col("h.sql_id").outer())
+    mean = history.where(same).select(F.avg("elapsed_us_delta")).scalar()
+    recorded = plans.where(same).select(F.count("*")).scalar()
+    return history.alias("h").where(F.col("h.elapsed_us_delta") > 2 * mean).select(
+        "dbid", "inst_id", "snap_id", "sql_id", "plan_hash_value", "elapsed_us_delta", recorded.alias("recorded_plans"))
+
+
+UNUSUALLY_COSTLY_INTERVALS_SQL = """
+WITH h AS (SELECT DISTINCT dbid, inst_id, snap_id, sql_id, plan_hash_value, elapsed_us_delta FROM statement_history),
+m AS (SELECT dbid, sql_id, avg(elapsed_us_delta) AS mean FROM h GROUP BY ALL),
+p AS (SELECT dbid, sql_id, count(DISTINCT plan_hash_value) AS plans FROM plan_lines GROUP BY ALL)
+SELECT h.*, coalesce(plans, 0) AS recorded_plans FROM h JOIN m USING (dbid, sql_id) LEFT JOIN p USING (dbid, sql_id)
+WHERE elapsed_us_delta > 2 * mean
+"""
