@@ -46,25 +46,24 @@ def blocker_chains(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
     pointer to the last of them; every round appends the jump target's own
     list, so the covered length doubles and the number of rounds grows with
     the logarithm of the longest chain, not with its length.  Only blocked
-    sessions and the sessions blocking them take part, and the state is
-    checkpointed each round.  A chain ends at a node without blocker (``root``), at a blocker
+    sessions and the sessions blocking them are stored and walked, and the
+    state is checkpointed each round.  A chain ends at a node without blocker (``root``), at a blocker
     that was not sampled (``unsampled``), or just before a node already on it
     (``cycle``).
 
-    Returns one row per node: the key columns, ``path`` (labels from the node
+    Returns one row per node that blocks or is blocked: the key columns, ``path`` (labels from the node
     on), ``keys`` (the nodes' ``(i, s)``), ``final_inst_id``,
     ``final_session_id`` and ``end_kind``.
     """
-    # The narrow node table is read several times below; it is staged once.
-    n = _materialize(nodes.select(*_KEY, "label", "blocking_inst_id", "blocking_session"))
-    blocked = n.where(F.col("blocking_session").isNotNull())
+    n = nodes.select(*_KEY, "label", "blocking_inst_id", "blocking_session")
+    blocked = _materialize(n.where(F.col("blocking_session").isNotNull()))
     targets = blocked.select("dbid", "sample_id", F.col("blocking_inst_id").alias("inst_id"),
                              F.col("blocking_session").alias("session_id")).distinct()
-    blockers = n.join(targets, _KEY, "left_semi")
-    succ = blockers.select("dbid", "sample_id", F.col("inst_id").alias("blocking_inst_id"),
+    free = n.where(F.col("blocking_session").isNull()).join(targets, _KEY, "left_semi")
+    relevant = _materialize(blocked.unionByName(free).dropDuplicates(_KEY))
+    succ = relevant.select("dbid", "sample_id", F.col("inst_id").alias("blocking_inst_id"),
                            F.col("session_id").alias("blocking_session"), F.col("label").alias("_succ_label"),
                            F.lit(True).alias("_found"))
-    relevant = blocked.unionByName(blockers).dropDuplicates(_KEY)
     first = relevant.join(succ, ["dbid", "sample_id", "blocking_inst_id", "blocking_session"], "left")
     succ_key = _node_key("blocking_inst_id", "blocking_session")
     no_blocker = F.col("blocking_session").isNull()
@@ -119,15 +118,12 @@ def blocker_chains(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
                                      lambda i: F.array_position(full_keys, F.element_at(full_keys, i)) < i))
     cyclic = ~F.col("done")
     keep = F.when(cyclic, repeat_at - 1).otherwise(F.size(full_keys))
-    labelled = state.join(n.select(*_KEY, "label"), _KEY)
+    labelled = state.join(relevant.select(*_KEY, "label"), _KEY)
     chains = labelled.select(
         *_KEY, F.slice(full_labels, 1, keep).alias("path"), F.slice(full_keys, 1, keep).alias("keys"),
         F.when(cyclic, F.element_at(full_keys, keep)).otherwise(F.col("final")).alias("_final"),
         F.when(cyclic, F.lit("cycle")).otherwise(F.col("kind")).alias("end_kind"))
-    others = n.join(relevant.select(*_KEY), _KEY, "left_anti").select(
-        *_KEY, F.array("label").alias("path"), F.array(self_key).alias("keys"), self_key.alias("_final"),
-        F.lit("root").alias("end_kind"))
-    return chains.unionByName(others).select(
+    return chains.select(
         *_KEY, "path", "keys", F.col("_final.i").alias("final_inst_id"), F.col("_final.s").alias("final_session_id"),
         "end_kind")
 
@@ -142,8 +138,12 @@ def follow_blockers(nodes: DataFrame, starts: DataFrame, carry: Sequence[str] =
     """
     chains = blocker_chains(nodes)
     carry = [c for c in carry if c not in _KEY]
-    out = starts.select(*_KEY, *carry).join(chains, _KEY)
-    return out.select(*carry, *_KEY, "path", "keys", "final_inst_id", "final_session_id", "end_kind")
+    # A start that neither blocks nor is blocked is a chain of its own.
+    own = F.struct(F.array("label").alias("path"), F.array(_node_key()).alias("keys"), F.col("inst_id").alias("final_inst_id"),
+                   F.col("session_id").alias("final_session_id"), F.lit("root").alias("end_kind"))
+    found = chains.select(*_KEY, F.struct("path", "keys", "final_inst_id", "final_session_id", "end_kind").alias("_chain"))
+    out = starts.select(*_KEY, "label", *carry).join(found, _KEY, "left")
+    return out.select(*carry, *_KEY, F.coalesce("_chain", own).alias("_chain")).select(*carry, *_KEY, "_chain.*")
 
 
 def tree_walk(nodes: DataFrame, scope: Sequence[str], node: str, parent: str, roots: DataFrame,
@@ -207,10 +207,15 @@ def wait_chains(samples: DataFrame, start_filter=None, period_s: int = 10, span_
     nodes = sample_nodes(samples, cpu_label())
     starts = samples if start_filter is None else samples.where(start_filter)
     starts = sample_nodes(starts, cpu_label())
-    paths = follow_blockers(nodes, starts)
-    g = (paths.groupBy(F.array_join("path", " -> ").alias("wait_chain"),
-                       (F.col("end_kind") == "cycle").alias("cycle"))
-         .agg(F.count(F.lit(1)).alias("samples")))
+    blocked = F.col("blocking_session").isNotNull()
+    paths = follow_blockers(nodes, starts.where(blocked))
+    walked = (paths.groupBy(F.array_join("path", " -> ").alias("wait_chain"),
+                            (F.col("end_kind") == "cycle").alias("cycle"))
+              .agg(F.count(F.lit(1)).alias("samples")))
+    # Most samples wait for nobody: they are counted by label, without a walk.
+    alone = starts.where(~blocked).groupBy(F.col("label").alias("wait_chain"), F.lit(False).alias("cycle")).agg(
+        F.count(F.lit(1)).alias("samples"))
+    g = walked.unionByName(alone).groupBy("wait_chain", "cycle").agg(F.sum("samples").alias("samples"))
     g = with_total(g, "samples")
     out = g.select("wait_chain", "cycle", "samples", (F.col("samples") * period_s).alias("seconds"),
                    ratio_half_up(F.col("samples") * period_s, F.lit(span_s), 1).alias("aas"),

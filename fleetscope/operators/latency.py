@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetscope.functions.expr import floor_div, pow2_ceil, pow2_floor, seconds_between
@@ -84,9 +86,9 @@ def histogram_row(bins: int = 11):
     return F.least(F.lit(bins), (F.length(F.bin("bound_ms")) - 1)).cast("int")
 
 
-def histogram_totals(hist: DataFrame, bins: int = 11) -> DataFrame:
+def histogram_totals(hist: DataFrame, bins: int = 11, by: Sequence[Column] = ()) -> DataFrame:
     """Per snapshot and heat map row: wait count and estimated time summed over instances, and snapshot time."""
-    return hist.groupBy("snap_id", histogram_row(bins).alias("bucket")).agg(
+    return hist.groupBy("snap_id", *by, histogram_row(bins).alias("bucket")).agg(
         F.sum("wait_count").alias("count"), F.sum(F.col("wait_count") * F.col("bound_ms") * F.lit(0.75)).alias("est"),
         F.max("snap_time").alias("snap_time"))
 
