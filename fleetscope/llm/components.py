@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetscope.session import stage
+from fleetscope.session import scratch_path
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -15,7 +15,7 @@ def connected(links: DataFrame) -> DataFrame:
     neighbour.  The passes grow with the logarithm of the longest path; each is written to the shared folder.
     """
     edges = _tidy(links.select(F.col("a").alias("node"), F.col("b").alias("root")))
-    edges, before = _counted(edges), None
+    edges, before = _stored(edges), None
     while True:
         both = edges.unionByName(edges.select(F.col("root").alias("node"), F.col("node").alias("root")))
         low = both.groupBy("node").agg(F.min("root").alias("low")).withColumn("low", F.least("node", "low"))
@@ -24,7 +24,7 @@ def connected(links: DataFrame) -> DataFrame:
         small = large.join(low, "node").select(
             F.explode(F.array(F.struct("node", F.col("low").alias("root")),
                               F.struct(F.col("root").alias("node"), F.col("low").alias("root")))).alias("e")).select("e.*")
-        edges = _counted(_tidy(small))
+        edges = _stored(_tidy(small))
         state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "root"))).first()
         if state == before:
             return edges
@@ -37,5 +37,10 @@ def _tidy(edges: DataFrame) -> DataFrame:
         "node <> root").distinct()
 
 
-def _counted(edges: DataFrame) -> DataFrame:
-    return stage(edges)
+def _stored(edges: DataFrame) -> DataFrame:
+    """``edges`` as a table in the shared folder.  Unlike a checkpoint it carries no constraints, which unions of several passes
+    can trip the optimizer over."""
+    spark = edges.sparkSession
+    path = scratch_path(spark, "links")
+    edges.write.parquet(path)
+    return spark.read.schema(edges.schema).parquet(path)

@@ -8,12 +8,14 @@ and with each one left out.  Sets that share a signature are compared exactly.
 There are more partitions than needed, so similar sets share several signatures.  A set may therefore leave out a few that
 very many sets have, such as those made of one common passage, and still meets every similar set in another.
 
-Families of texts that are alike, yet not similar enough, would still be compared again and again.  What two sets of a
-large bucket have in common stands at least twice among the sets of large buckets.  So the shingles that stand there once
-bound every similarity of their set, and sets that cannot reach the threshold with any set of a bucket leave it.
+Families of texts that are alike, yet not similar enough, would still be compared again and again.  Among the sets of large
+buckets, shingles that only a few sets have are rare.  Two sets either share a rare shingle, or neither's rare ones count for
+their similarity.  So sets that their other shingles cannot take to the threshold with any set of a bucket leave it, and are
+compared with just those few that share a rare shingle with them.
 
 A signature's sets are not all paired with one another.  In each round one of them (later more) is the pivot that the
-others are compared with; it then leaves the bucket.  A bucket is done as soon as all its sets are in one component.
+others are compared with; it then leaves the bucket.  The pivot is the set with the fewest rare shingles, which is the text
+that most of a family is made from.  A bucket is done as soon as all its sets are in one component.
 """
 
 from __future__ import annotations
@@ -35,6 +37,8 @@ from fleetscope.session import stage
 SKETCH_BINS = 64
 #: Sets from which a signature counts as common.
 COMMON = 24
+#: Slots in which the sets of a shingle are told apart, two in each.
+SLOTS = 3
 #: Ids that may be broadcast to pick rows of the documents (16 bytes each); beyond that the join shuffles.
 BROADCAST_IDS = 1_000_000
 
@@ -190,26 +194,32 @@ def linked_sets(docs: DataFrame, sets: DataFrame, like: Similarity, key: str, te
     whole = Window.partitionBy("signature")
     shared = signed(docs, like, text).withColumn("low", F.min("set_id").over(whole)).withColumn(
         "high", F.max("set_id").over(whole)).where("low < high").select("signature", "set_id").distinct()
-    left = without_loners(without_common(stage(shared), sets, like), docs, sets, like, key, text)
-    left = left.withColumn("root", F.col("set_id"))
-    links = roots = None
+    left, close = without_loners(without_common(stage(shared), sets, like), docs, sets, like, key, text)
+    links = similar_pairs(docs, sets, close, like, key, text)
+    roots = connected(links)
+    left = _unlinked(left, roots)
     pivots = 1
     while not left.isEmpty():
-        ranked = left.withColumn("place", F.row_number().over(whole.orderBy("set_id")))
+        ranked = left.withColumn("place", F.row_number().over(whole.orderBy("rare", "set_id")))
         pivot = ranked.where(F.col("place") <= pivots).select(
             "signature", F.col("set_id").alias("a"), F.col("place").alias("at"), F.col("root").alias("root_a"))
         pairs = ranked.join(pivot, "signature").where("place > at AND root <> root_a").select("a", F.col("set_id").alias("b"))
         found = similar_pairs(docs, sets, pairs.distinct(), like, key, text)
-        if roots is None or not found.isEmpty():
-            links = found if links is None else links.unionByName(found)
+        if not found.isEmpty():
+            links = links.unionByName(found)
             roots = connected(links)
-        named = roots.select(F.col("node").alias("set_id"), F.col("root").alias("_root"))
-        left = ranked.where(F.col("place") > pivots).select("signature", "set_id").join(named, "set_id", "left").select(
-            "signature", "set_id", F.coalesce("_root", "set_id").alias("root"))
-        left = stage(left.withColumn("low", F.min("root").over(whole)).withColumn(
-            "high", F.max("root").over(whole)).where("low < high").drop("low", "high"))
+        left = _unlinked(ranked.where(F.col("place") > pivots), roots)
         pivots *= COMMON
-    return roots if roots is not None else sets.select(F.col("set_id").alias("node"), F.col("set_id").alias("root")).limit(0)
+    return roots
+
+
+def _unlinked(left: DataFrame, roots: DataFrame) -> DataFrame:
+    """The signatures whose sets are not all in one component, with each set's component."""
+    whole = Window.partitionBy("signature")
+    named = left.select("signature", "set_id", "rare").join(
+        roots.select(F.col("node").alias("set_id"), "root"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    return stage(named.withColumn("low", F.min("root").over(whole)).withColumn(
+        "high", F.max("root").over(whole)).where("low < high").drop("low", "high"))
 
 
 def without_common(shared: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
@@ -237,8 +247,9 @@ def without_common(shared: DataFrame, sets: DataFrame, like: Similarity) -> Data
     return stage(sized.join(dropped, ["set_id", "mark", "common"], "left_anti").select("signature", "set_id"))
 
 
-def without_loners(shared: DataFrame, docs: DataFrame, sets: DataFrame, like: Similarity, key: str, text: str) -> DataFrame:
-    """``shared`` without the sets that are similar to no other set of a large bucket, as their own shingles prove."""
+def without_loners(shared: DataFrame, docs: DataFrame, sets: DataFrame, like: Similarity, key: str, text: str) -> tuple[DataFrame, DataFrame]:
+    """``shared`` without the sets that could be similar to others of a large bucket by a rare shingle only, and the pairs (``a``,
+    ``b``) of these sets that have one in common.  Adds the number of ``rare`` shingles."""
     width, percent = like.width, like.percent
     whole = Window.partitionBy("signature")
 
@@ -248,14 +259,23 @@ def without_loners(shared: DataFrame, docs: DataFrame, sets: DataFrame, like: Si
 
     sized = stage(shared.withColumn("large", F.count("*").over(whole) > COMMON))
     members = sized.where("large").select("set_id").distinct()
-    single = texts_of(docs, sets, members, key, text).select("set_id", F.explode(listed("_text")).alias("shingle")).groupBy(
-        "shingle").agg(F.count("*").alias("times"), F.min("set_id").alias("set_id")).where("times = 1")
-    known = sets.join(stage(single.groupBy("set_id").agg(F.count("*").alias("own"))), "set_id").select("set_id", "n", "own")
+    # A shingle's sets are told by the least and greatest id in each slot.  It is rare if these are all of them.
+    slot = lambda k: F.when(F.pmod("set_id", F.lit(SLOTS)) == k, F.col("set_id"))
+    holders = F.array_distinct(F.array_compact(F.array(*[end(slot(k)) for k in range(SLOTS) for end in (F.min, F.max)])))
+    rare = texts_of(docs, sets, members, key, text).select("set_id", F.explode(listed("_text")).alias("shingle")).groupBy("shingle").agg(
+        F.count("*").alias("times"), holders.alias("holders")).where(F.size("holders") == F.col("times"))
+    own = rare.select(F.explode("holders").alias("set_id"), "holders").groupBy("set_id").agg(
+        F.count("*").alias("rare"), F.array_distinct(F.flatten(F.collect_set(F.when(F.size("holders") > 1, F.col("holders"))))).alias("near"))
+    known = stage(own)
     # The smallest partner that a set may have: no smaller than the bucket's smallest set, nor than the threshold allows.
-    judged = sized.where("large").join(sets.select("set_id", "n"), "set_id").withColumn("least", F.min("n").over(whole)).drop("n")
+    judged = sized.where("large").join(sets.select("set_id", "n"), "set_id").withColumn("least", F.min("n").over(whole)).join(
+        known.select("set_id", "rare"), "set_id")
     partner = F.greatest(F.col("least"), F.ceil(F.col("n") * percent / 100))
-    loners = judged.join(known, "set_id").where((100 + percent) * (F.col("n") - F.col("own")) < percent * (F.col("n") + partner))
-    return stage(sized.join(loners.select("signature", "set_id"), ["signature", "set_id"], "left_anti").select("signature", "set_id"))
+    loners = stage(judged.where((100 + percent) * (F.col("n") - F.col("rare")) < percent * (F.col("n") + partner)).select("signature", "set_id"))
+    close = known.join(loners.select("set_id").distinct(), "set_id", "left_semi").select("set_id", F.explode("near").alias("other")).where(
+        "set_id <> other").select(F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")).distinct()
+    left = sized.join(loners, ["signature", "set_id"], "left_anti").join(known.select("set_id", "rare"), "set_id", "left")
+    return left.select("signature", "set_id", F.coalesce("rare", F.lit(0)).alias("rare")), close
 
 
 def texts_of(docs: DataFrame, sets: DataFrame, ids: DataFrame, key: str, text: str) -> DataFrame:
