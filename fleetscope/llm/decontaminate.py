@@ -12,15 +12,19 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetscope.llm.bpe import spans
 from fleetscope.llm.words import groups
 from fleetscope.session import stage
 
-#: Bytes in a q-gram.  Items that are shorter say too little to tell a leak from chance and are left out.
+#: Most bytes in a q-gram.  Short items are sought by shorter ones, so that their edits leave at least one whole.
 Q = 12
+#: Bytes from which an item is sought.  Shorter ones, such as a single word, stand in texts by chance.
+SHORTEST = 8
 #: Benchmark text that is indexed and broadcast at once.  A larger benchmark is searched in several passes.
 BLOCK_BYTES = 16_000_000
 TABLE_BITS = 22
@@ -31,28 +35,35 @@ def plain(text: str | None) -> bytes:
     return " ".join((text or "").lower().split()).encode("utf-8", "replace")
 
 
-def grams(raw: np.ndarray) -> np.ndarray:
-    """A code for the ``Q`` bytes from each position on."""
-    n = max(0, len(raw) - Q + 1)
-    if not n:
-        return np.zeros(0, np.uint64)
-    first = np.ndarray((n,), "<u8", raw.tobytes(), strides=(1,))
-    rest = np.ndarray((n,), "<u4", raw[8:].tobytes(), strides=(1,))
+def grams(raw: bytes, q: int) -> np.ndarray:
+    """A code for the ``q`` bytes from each position on."""
+    n, raw = max(0, len(raw) - q + 1), raw + bytes(Q)
+    first = np.ndarray((n,), "<u8", raw, strides=(1,)) & np.uint64(2 ** (8 * min(q, 8)) - 1)
+    rest = np.ndarray((n,), "<u4", raw, 8, strides=(1,)) & np.uint32(2 ** (8 * max(q - 8, 0)) - 1)
     codes = first * np.uint64(0x9E3779B97F4A7C15)
     codes ^= codes >> np.uint64(29)
     return (codes + rest) * np.uint64(0xBF58476D1CE4E5B9)
 
 
+def indexes(items: list[tuple[int, bytes]], edit_rate: float) -> list[PassageIndex]:
+    """The benchmark items by the length of q-gram that suits them."""
+    by_q: dict[int, list[tuple[int, bytes]]] = {}
+    for i, text in items:
+        if len(text) >= SHORTEST:
+            by_q.setdefault(min(Q, len(text) // (int(len(text) * edit_rate) + 1)), []).append((i, text))
+    return [PassageIndex(own, edit_rate, q) for q, own in by_q.items()]
+
+
 class PassageIndex:
-    """The q-grams of some benchmark items."""
+    """The q-grams of some benchmark items, each so long that its edits leave a q-gram whole."""
 
-    def __init__(self, items: list[tuple[int, bytes]], edit_rate: float):
-        self.items = [(i, t) for i, t in items if len(t) >= Q]
+    def __init__(self, items: list[tuple[int, bytes]], edit_rate: float, q: int):
+        self.items, self.q = items, q
         lengths = np.array([len(t) for _, t in self.items], np.int64)
-        self.edits = np.minimum((lengths * edit_rate).astype(np.int64), (lengths - Q) // Q)
-        self.least = lengths - Q + 1 - Q * self.edits
+        self.edits = (lengths * edit_rate).astype(np.int64)
+        self.least = lengths - q + 1 - q * self.edits
         self.lengths, self.step = lengths, 2 * int(self.edits.max(initial=0)) + 1
-        codes = [grams(np.frombuffer(t, np.uint8)) for _, t in self.items]
+        codes = [grams(t, q) for _, t in self.items]
         owner = np.repeat(np.arange(len(codes)), [len(c) for c in codes])
         at = np.concatenate([np.arange(len(c)) for c in codes] or [np.zeros(0, np.int64)])
         codes = np.concatenate(codes or [np.zeros(0, np.uint64)])
@@ -64,11 +75,9 @@ class PassageIndex:
 
     def search(self, texts: list[bytes]) -> Iterator[tuple[int, int, int]]:
         """(text number, item id, edits) for every item that occurs in one of the ``texts``."""
-        if not self.items:
-            return
         joined = b"\0".join(texts) + b"\0"  # no normalised item holds a zero byte next to text of another document
         starts = np.cumsum([0, *(len(t) + 1 for t in texts)])
-        codes = grams(np.frombuffer(joined, np.uint8))
+        codes = grams(joined, self.q)
         hits = np.flatnonzero(self.table[codes >> np.uint64(64 - TABLE_BITS)])
         found = np.minimum(np.searchsorted(self.codes, codes[hits]), len(self.codes) - 1)
         same = self.codes[found] == codes[hits]
@@ -148,27 +157,50 @@ def leaks(docs: DataFrame, benchmark: DataFrame, edit_rate: float = 0.05, key: s
     edits per character, ignoring case and white space.
 
     The benchmark is indexed in blocks of bounded size, each searched in all documents; nothing is shuffled.  NULL and
-    empty texts hold nothing, and items shorter than 12 bytes are never reported.
+    empty texts hold nothing.  Items shorter than ``SHORTEST`` bytes are not sought.  Repeated documents are each reported, and
+    those without an id with NULL.
     """
     found = []
     for own in blocks(benchmark, item_key, item_text):
-        shared = docs.sparkSession.sparkContext.broadcast(PassageIndex(own, edit_rate))
+        shared = docs.sparkSession.sparkContext.broadcast(indexes(own, edit_rate))
 
-        def search(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
+        # Arrow keeps ids whole where some are NULL.
+        def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                ids, at, rows = batch["doc_id"].tolist(), 0, []
-                for texts in groups(map(plain, batch["text"])):
-                    rows += [(ids[at + t], item, edits) for t, item, edits in shared.value.search(texts)]
-                    at += len(texts)
-                yield pd.DataFrame(rows, columns=["doc_id", "item_id", "edits"])
+                ids = batch["doc_id"].to_pylist()
+                rows = [(ids[t], item, edits) for t, item, edits in occurrences(batch["text"].to_pylist(), shared.value)]
+                yield pa.RecordBatch.from_arrays([pa.array(list(column), pa.int64()) for column in zip(*rows)] or [pa.array([], pa.int64())] * 3,
+                                                 ["doc_id", "item_id", "edits"])
 
-        one = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text")).mapInPandas(
+        one = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(
             search, "doc_id long, item_id long, edits long")
         found.append(one)
     # With several passes each one's few rows are stored, so that no two indexes are needed at a time.
     return found[0] if len(found) == 1 else reduce(DataFrame.unionByName, [stage(f) for f in found])
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame, edit_rate: float = 0.05) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item."""
-    return docs.join(leaks(docs, benchmark, edit_rate).select("doc_id").distinct(), "doc_id", "left_anti")
+def occurrences(texts: list[str | None], searched: list[PassageIndex]) -> Iterator[tuple[int, int, int]]:
+    """(text number, item id, edits) for every item in each of the ``texts``."""
+    at = 0
+    for own in groups(map(plain, texts)):
+        for index in searched:
+            yield from ((at + t, item, edits) for t, item, edits in index.search(own))
+        at += len(own)
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame, edit_rate: float = 0.05, text: str = "text") -> DataFrame:
+    """``docs`` without the rows that hold a benchmark item.  Each row is judged by its own text, whatever its id."""
+    for own in blocks(benchmark, "item_id", "text"):
+        docs = docs.where(_free_of(docs.sparkSession.sparkContext.broadcast(indexes(own, edit_rate)), text))
+    return docs
+
+
+def _free_of(shared: Broadcast, text: str) -> Column:
+    """Whether a text holds none of the items in the broadcast indexes."""
+    @F.pandas_udf("boolean")
+    def free(texts: pd.Series) -> pd.Series:
+        kept = np.ones(len(texts), bool)
+        kept[[t for t, _, _ in occurrences(texts.tolist(), shared.value)]] = False
+        return pd.Series(kept)
+
+    return free(text)

@@ -81,10 +81,21 @@ def test_leaks_in_short_texts_beside_a_long_item():
     texts = [text(rng.randint(60, 120)).encode() for _ in range(400)]
     for i, item in items[1:]:
         texts[i * 10] = b"so " + item[:40] + b"#" + item[41:]
-    found = list(decontaminate.PassageIndex(items, 0.05).search(texts))
+    found = sorted(found for index in decontaminate.indexes(items, 0.05) for found in index.search(texts))
     assert found == [(i * 10, i, 1) for i in range(1, 40)]
 
 
+def test_short_items_and_missing_ids(spark):
+    items = spark.createDataFrame([(1, "eleven byte"), (2, "twenty one bytes long"), (3, "word")], "item_id long, text string")
+    rows = [(None, "so: Eleven  byte."), (2**60 + 1, "twenty one bites long"), (2**60 + 3, "a word of eleven bytes"), (None, "eleven bits"), (None, None),
+            (5, "twenty-one bites long")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    assert {tuple(r) for r in decontaminate.leaks(docs, items).collect()} == {(None, 1, 0), (2**60 + 1, 2, 1), (2**60 + 3, 1, 0)}
+    assert [tuple(r) for r in decontaminate.without_leaks(docs, items).collect()] == rows[3:]
+    assert decontaminate.without_leaks(docs, items.limit(0)).count() == len(rows)
+    assert decontaminate.leaks(docs.limit(0), items).count() == decontaminate.leaks(docs, items.limit(0)).count() == 0
+
+
 def test_personal_data():
     # Made-up addresses and numbers.
     cases = {"mail jo.doe (at) mail [dot] example (dot) org now": ["jo.doe (at) mail [dot] example (dot) org"],
