@@ -18,6 +18,8 @@ BASE_CONF = {
     # Checkpoints staged by the jobs are removed by Spark once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
+#: Whether Spark removes a query's shuffle files as soon as the query has ended.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def build_session(master: str | None = None, app_name: str = "fleetscope",
@@ -38,7 +40,13 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs that cut lineage or stage intermediate tables write below it, never
     to a machine-local folder.  The setting must be present.
+
+    Once a step is staged, nothing reads its shuffle files again.  Unless the
+    session says otherwise they are removed at once: a job of many steps would
+    else fill the executors' disks with them.
     """
+    if spark.conf.get(FREE_SHUFFLES, None) is None:
+        spark.conf.set(FREE_SHUFFLES, "true")
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
         if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
