@@ -2,7 +2,8 @@
 
 Five counts describe a text.  Fixed rules reject very short and very repetitive texts.  For the rest, each language and
 source has its own idea of what is usual: the mean and covariance of the part of its documents that lie closest together
-(minimum covariance determinant).  Documents whose Mahalanobis distance from there is extreme are rejected.
+(minimum covariance determinant).  The fewer documents a group has, the more it is judged by what is usual for its language.
+Documents whose Mahalanobis distance from there is extreme are rejected.
 """
 
 from __future__ import annotations
@@ -25,8 +26,15 @@ STEPS = 3
 LEAST_DEVIATION = (0.12, 0.15, 0.07)
 #: Squared distance beyond which a document is rejected; of a normal sample, far less than one in a million lies there.
 LIMIT = 60.0
-#: Smaller groups are joined to one per language; below FEWEST no document is unusual.
-SMALL_GROUP, FEWEST = 100, 20
+#: A group of n documents speaks for itself with a weight of (n / (n + BORROWED)) squared; its language gives the rest.  So a
+#: few unusual documents never make each other usual.
+BORROWED = 100
+#: A language with so few documents counts as twice as varied as it looks.
+FEW = 20
+#: Groups whose estimates may be broadcast (about 150 bytes each); beyond that the join shuffles.
+BROADCAST_GROUPS = 100_000
+MEANS = tuple(f"m{i}" for i in range(3))
+SPREADS = tuple((i, j) for i in range(3) for j in range(i, 3))
 
 
 def text_counts(docs: DataFrame, key: str = "doc_id", text: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -70,41 +78,62 @@ def base_failed() -> Column:
 
 
 def judge(docs: DataFrame, key: str = "doc_id", text: str = "text", by: tuple[str, str] = ("lang", "source")) -> DataFrame:
-    """The counts of ``text_counts`` with ``base_failed`` and ``kept``.
+    """The counts of ``text_counts`` with ``base_failed`` and ``kept``: one row for every row of ``docs``.
 
-    Groups may have any size: they are only ever summed up.  NULL is a language or source like any other.
+    Repeated rows and rows without an id are judged like all others.  Groups may have any size: they are only ever summed up.
+    NULL is a language or source like any other.
     """
-    names = [F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("")) for c in by]
-    rows = docs.select(F.col(key), F.col(text), names[0].alias("_a"), names[1].alias("_b"))
+    rows = docs.select(F.col(key), F.col(text), *[F.xxhash64(F.col(c).cast("string")).alias(n) for c, n in zip(by, ("_a", "_b"))])
     counts = stage(text_counts(rows, key, text, keep=("_a", "_b")).withColumn("base_failed", base_failed()))
     chars = F.greatest("word_chars", F.lit(1))
-    usual = counts.where("NOT base_failed").select(
-        key, "_a", "_b", F.log(chars / F.col("n_words")).alias("x0"), F.log1p(100 * F.col("n_symbols") / chars).alias("x1"),
-        F.sqrt(F.col("n_repeat_words") / F.col("n_words")).alias("x2"))
-    sizes = usual.groupBy("_a", "_b").agg(F.count("*").alias("_n"))
-    large = sizes.where(F.col("_n") >= SMALL_GROUP).select("_a", "_b", F.lit(True).alias("_large"))
-    usual = stage(usual.join(large, ["_a", "_b"], "left").select(
-        key, "_a", F.when(F.col("_large"), F.col("_b")).otherwise("(small)").alias("_b"), "x0", "x1", "x2"))
-    odd = distances(usual, core(usual)).where((F.col("_size") >= FEWEST) & (F.col("_d") > LIMIT)).select(key, F.lit(True).alias("_odd"))
-    return counts.join(odd, key, "left").withColumn("kept", ~F.col("base_failed") & F.col("_odd").isNull()).drop("_a", "_b", "_odd")
+    scaled = counts.withColumns({
+        "x0": F.log(chars / F.col("n_words")), "x1": F.log1p(100 * F.col("n_symbols") / chars),
+        "x2": F.sqrt(F.col("n_repeat_words") / F.col("n_words"))})
+    usual = scaled.where("NOT base_failed").select("_a", "_b", "x0", "x1", "x2")
+    judged = distances(scaled, blended(grouped(usual), grouped(usual.withColumn("_b", F.lit(0).cast("long")))), "left")
+    return judged.withColumn("kept", ~F.col("base_failed") & (F.col("_d") <= LIMIT)).select(
+        *[c for c in counts.columns if c not in ("_a", "_b")], "kept")
+
+
+def grouped(usual: DataFrame) -> DataFrame:
+    return core(stage(usual))
+
+
+def blended(groups: DataFrame, languages: DataFrame) -> DataFrame:
+    """The estimates of every group, mixed with those of its language by their numbers of documents."""
+    whole = languages.select("_a", F.col("_size").alias("_all"), *[F.col(m).alias(f"l{m}") for m in MEANS],
+                             *[F.col(f"s{i}{j}").alias(f"ls{i}{j}") for i, j in SPREADS])
+    own = F.pow(F.col("_size") / (F.col("_size") + BORROWED), F.lit(2))
+    mixed = lambda c: own * F.col(c) + (1 - own) * F.col(f"l{c}")
+    apart = [F.col(m) - F.col(f"l{m}") for m in MEANS]
+    unsure = 1 + FEW / F.col("_all")
+    estimates = stage(groups.join(whole, "_a").select(
+        "_a", "_b", *[mixed(m).alias(m) for m in MEANS],
+        *[(unsure * (mixed(f"s{i}{j}") + own * (1 - own) * apart[i] * apart[j])).alias(f"s{i}{j}") for i, j in SPREADS]))
+    return small(estimates)
+
+
+def small(estimates: DataFrame) -> DataFrame:
+    """``estimates``, marked for a broadcast if they are few enough."""
+    return F.broadcast(estimates) if estimates.count() <= BROADCAST_GROUPS else estimates
 
 
 def core(usual: DataFrame) -> DataFrame:
     """Per group: mean and covariance of its core, starting from medians and going on to the closest rows each time."""
-    middle = usual.groupBy("_a", "_b").agg(
+    middle = stage(usual.groupBy("_a", "_b").agg(
         F.count("*").alias("_size"), *[F.percentile_approx(f"x{i}", 0.5, 1000).alias(f"m{i}") for i in range(3)],
-        *[F.lit(LEAST_DEVIATION[i] ** 2 if i == j else 0.0).alias(f"s{i}{j}") for i in range(3) for j in range(i, 3)])
+        *[F.lit(LEAST_DEVIATION[i] ** 2 if i == j else 0.0).alias(f"s{i}{j}") for i, j in SPREADS]))
     for _ in range(STEPS):
-        near = distances(usual, middle)
+        near = distances(usual, small(middle))
         within = near.groupBy("_a", "_b").agg(F.percentile_approx("_d", CORE, 1000).alias("_far"))
-        middle = stage(near.join(within, ["_a", "_b"]).where("_d <= _far").groupBy("_a", "_b").agg(
+        middle = stage(near.join(small(stage(within)), ["_a", "_b"]).where("_d <= _far").groupBy("_a", "_b").agg(
             F.max("_size").alias("_size"), *[F.avg(f"x{i}").alias(f"m{i}") for i in range(3)],
             *[(CONSISTENCY * F.covar_pop(f"x{i}", f"x{j}") + F.lit(LEAST_DEVIATION[i] ** 2 if i == j else 0.0)).alias(f"s{i}{j}")
-              for i in range(3) for j in range(i, 3)]))
+              for i, j in SPREADS]))
     return middle
 
 
-def distances(usual: DataFrame, middle: DataFrame) -> DataFrame:
+def distances(usual: DataFrame, middle: DataFrame, how: str = "inner") -> DataFrame:
     """Rows with their squared Mahalanobis distance ``_d`` from their group's middle."""
     s = lambda i, j: F.col(f"s{min(i, j)}{max(i, j)}")
     minor = lambda i, j: (s((i + 1) % 3, (j + 1) % 3) * s((i + 2) % 3, (j + 2) % 3)
@@ -112,4 +141,4 @@ def distances(usual: DataFrame, middle: DataFrame) -> DataFrame:
     off = [F.col(f"x{i}") - F.col(f"m{i}") for i in range(3)]
     whole = reduce(lambda a, b: a + b, [s(0, j) * minor(0, j) for j in range(3)])
     form = reduce(lambda a, b: a + b, [off[i] * off[j] * minor(i, j) for i in range(3) for j in range(3)])
-    return usual.join(middle, ["_a", "_b"]).withColumn("_d", form / whole)
+    return usual.join(middle, ["_a", "_b"], how).withColumn("_d", form / whole)

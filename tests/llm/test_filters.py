@@ -63,6 +63,20 @@ def test_unusual_texts_are_rejected_and_usual_ones_kept(spark):
     assert quality_outliers.judge(docs.limit(0)).count() == 0
 
 
+def test_each_row_is_judged_once(spark):
+    """Repeated rows, rows without an id, and groups of a single document."""
+    rng = np.random.default_rng(5)
+    word = lambda: "".join(rng.choice(list("aeinorst"), rng.integers(2, 9)))
+    text = lambda end="": " ".join(word() + end for _ in range(rng.integers(60, 200)))
+    rows = [(i, text(), "en", f"source {i % 150}") for i in range(300)]
+    odd = [(7, text("###"), "en", "source 7")] * 2 + [(None, text("###"), "en", None), (None, text("###"), "en", "its own")]
+    alone = [(1000 + i, text("###" * i), f"language {i}", "a") for i in range(3)]
+    docs = spark.createDataFrame(rows + [rows[3]] + odd + alone, "doc_id long, text string, lang string, source string")
+    judged = quality_outliers.judge(docs.selectExpr("*", "1 AS kept", "2 AS _a", "3 AS n_words"))
+    got = Counter((r["doc_id"], r["kept"]) for r in judged.collect())
+    assert got == Counter([(r[0], True) for r in rows + [rows[3]] + alone] + [(r[0], False) for r in odd])
+
+
 def test_repeated_words_alone_make_a_text_unusual(spark):
     rng = np.random.default_rng(3)
     words = lambda n: ["".join(rng.choice(list("aeinorst"), rng.integers(2, 9))) for _ in range(n)]
