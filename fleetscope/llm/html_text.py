@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,12 +19,18 @@ from pyspark.sql import functions as F
 
 #: Elements whose contents are never text to read.  The head is none of them: it may lack its end tag, and all it can hold is
 #: hidden or empty by itself.
-HIDDEN = "script|style|noscript|template|title|svg|math|iframe|object|select|textarea|button|canvas|audio|video"
+HIDDEN = "script|style|noscript|template|title|svg|annotation-xml|annotation|iframe|object|textarea|canvas|audio|video"
+#: Controls, hidden too.  Without their end tag they end where the next of these blocks starts.
+CONTROLS, TEXT_BLOCKS = "select|button", "p|h[1-6]|article|section|main|ul|ol|dl|table|blockquote|pre|figure"
 TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b[^>]*(?<!/)>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|</?[a-zA-Z!?][^>]*(?:>|\Z)""", re.S | re.I)
+    rf"|<({CONTROLS})\b[^>]*(?<!/)>.*?(?:</\2\s*>|(?=<(?:{TEXT_BLOCKS})\b)|\Z)"
+    r"""|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*+)>|</?[a-zA-Z!?][^>]*(?:>|\Z)""", re.S | re.I)
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark meter nobr q ruby s samp "
-             "small span strike strong sub sup time tt u var wbr".split())
+             "small span strike strong sub sup time tt u var wbr "
+             # Formulas.
+             "math semantics mi mn mo ms mtext mrow mfrac msqrt mroot msup msub msubsup munder mover munderover mmultiscripts mprescripts "
+             "mtable mtr mtd mspace mstyle mpadded mphantom menclose merror".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements, and words in class, id or role, that hold boilerplate or the article.
 BOILERPLATE_TAGS = {"nav", "footer", "aside", "form", "menu", "dialog", "fieldset"}
@@ -90,8 +96,10 @@ def weigh_names(page: list[Block]) -> None:
 def blocks(page: str) -> list[Block]:
     """The page's blocks in order, with white space made single spaces and character references decoded."""
     out: list[Block] = []
-    # Tag, leaning and number of the open elements, and how many up to there are named as boilerplate.
-    stack: list[tuple[str, float, int, int]] = [("", 0.0, 0, 0)]
+    # Of the open elements: tag, leaning, number of the block-level one that holds its text, how many up to there are named as
+    # boilerplate, and where in the stack that block-level one is.
+    stack: list[tuple[str, float, int, int, int]] = [("", 0.0, 0, 0, 0)]
+    still_open: Counter[str] = Counter()
     text: list[str] = []
     linked = at = made = 0
     in_link = False
@@ -99,44 +107,44 @@ def blocks(page: str) -> list[Block]:
     def close_block() -> None:
         nonlocal linked
         if words := " ".join(html.unescape("".join(text)).split()):
-            holder = next(i for tag, _, i, _ in reversed(stack) if tag not in INLINE)
-            out.append(Block(words, linked, stack[-1][1], holder, stack[-1][3]))
+            _, lean, holder, named, _ = stack[-1]
+            out.append(Block(words, linked, lean, holder, named))
         text.clear()
         linked = 0
 
+    def close_from(k: int) -> None:
+        still_open.subtract(tag for tag, *_ in stack[k:])
+        del stack[k:]
+
     for m in TOKEN.finditer(page):
         if m.start() > at:
             text.append(page[at:m.start()])
             linked += (m.start() - at) * in_link
         at = m.end()
-        tag = (m[3] or "").lower()
+        tag = (m["tag"] or "").lower()
         if not tag:
             continue
         if tag == "a":
-            in_link = not m[2]
+            in_link = not m["end"]
         if tag == "br":
             text.append(" ")
         if tag not in INLINE and tag != "br":
             close_block()
-        if m[2]:
-            for k in range(len(stack) - 1, 0, -1):
-                if stack[k][0] == tag:
-                    del stack[k:]
-                    break
-        elif tag not in VOID and not m[4].endswith("/"):
-            if tag not in INLINE:
+        if m["end"]:
+            if still_open[tag] > 0:
+                close_from(next(k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag))
+        elif tag not in VOID and not m["attributes"].endswith("/"):
+            holder = stack[-1][4]
+            if tag not in INLINE and stack[holder][0] in CLOSED_BY.get(tag, {"p"}):
                 # An element that ends without its end tag takes the inline elements left open in it along.
-                for k in range(len(stack) - 1, 0, -1):
-                    if stack[k][0] in CLOSED_BY.get(tag, {"p"}):
-                        del stack[k:]
-                        break
-                    if stack[k][0] not in INLINE:
-                        break
+                close_from(holder)
             made += 1
-            around = stack[-1][1]
-            own, named = leaning(tag, m[4], around > 0)
+            _, around, block, names, holder = stack[-1]
+            own, named = leaning(tag, m["attributes"], around > 0)
             # Boilerplate within an article stays boilerplate, and so does all that boilerplate holds.
-            stack.append((tag, around if around <= -FIRM or not own else own, made, stack[-1][3] + named))
+            lean = around if around <= -FIRM or not own else own
+            stack.append((tag, lean, block, names + named, holder) if tag in INLINE else (tag, lean, made, names + named, len(stack)))
+            still_open[tag] += 1
     text.append(page[at:])
     close_block()
     weigh_names(out)
