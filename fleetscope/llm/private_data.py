@@ -13,6 +13,7 @@ import unicodedata
 from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import merge
 
 import pandas as pd
 from pyspark.sql import Column
@@ -37,9 +38,10 @@ LOOK_ALIKES = str.maketrans("АВЕЅІЈКМНОРСТХУаеѕіјорсху
                             "ABESIJKMHOPCTXYaesijopcxyhdqwABEZHIKMNOPTYXoav@.@..")
 _BLANK, _WORD = r"[\x20\t\u00a0]", "|".join(sorted(DIGIT_WORDS, key=len, reverse=True))
 #: Disguised signs: bracketed or spaced "at" and "dot" between the parts of an address, runs of spelled digits, marks
-#: without width.
-AT = rf"{_BLANK}*[\[({{<]{_BLANK}*(?:at|@){_BLANK}*[\])}}>]{_BLANK}*"
-DOT = rf"{_BLANK}*[\[({{<]{_BLANK}*(?:dot|punkt|punto|point|\.){_BLANK}*[\])}}>]{_BLANK}*"
+#: without width.  A run of blanks is read once, from its start.
+_OPEN, _CLOSE = rf"(?<!{_BLANK}){_BLANK}*+[\[({{<]{_BLANK}*+", rf"{_BLANK}*+[\])}}>]{_BLANK}*+"
+AT = rf"{_OPEN}(?:at|@){_CLOSE}"
+DOT = rf"{_OPEN}(?:dot|punkt|punto|point|\.){_CLOSE}"
 SPELLED = rf"\b(?:{_WORD})(?:[\x20,.-]{{1,2}}(?:{_WORD})){{3,}}\b"
 #: Spoken without brackets, "at" and "dot" count only before one of these endings: those of all countries and common longer ones.
 ENDINGS = "|".join((
@@ -54,9 +56,11 @@ ENDINGS = "|".join((
 #: "Look at the dot in the middle" names no address: after these words, an ending that is a word itself does not count.
 THE_DOT = (rf"(?:the|an?|this|that|each|every){_BLANK}+dot{_BLANK}+"
            r"(?:am|as|at|be|by|do|in|is|it|me|my|no|so|to|us|online)\b")
-SPACED = (rf"(?<=[a-z0-9]){_BLANK}+at{_BLANK}+(?!{THE_DOT})(?=[a-z0-9-]+(?:{_BLANK}+dot{_BLANK}+[a-z0-9-]+)*{_BLANK}+dot{_BLANK}+(?:{ENDINGS})\b)"
-          rf"|(?<=[a-z0-9]){_BLANK}+dot{_BLANK}+(?=(?:[a-z0-9-]+{_BLANK}+dot{_BLANK}+)*(?:{ENDINGS})\b)")
-DISGUISE = re.compile(rf"(?P<at>{AT})|(?P<dot>{DOT})|(?P<digits>{SPELLED})|(?P<none>[\u00ad\u200b-\u200d\u2060\ufeff])|(?P<spaced>{SPACED})", re.I)
+#: Words joined by spoken signs, and one such sign with the word behind it.
+SPOKEN = rf"{_BLANK}++(?P<sign>at|dot){_BLANK}++(?P<word>[a-z0-9-]++)"
+CHAIN = re.compile(rf"[a-z0-9](?:{_BLANK}++(?:at|dot){_BLANK}++[a-z0-9-]++)+", re.I)
+SPOKEN_SIGN, ENDING, NO_ADDRESS = (re.compile(x, re.I) for x in (SPOKEN, rf"(?:{ENDINGS})\b", THE_DOT))
+DISGUISE = re.compile(rf"(?P<at>{AT})|(?P<dot>{DOT})|(?P<digits>{SPELLED})|(?P<none>[\u00ad\u200b-\u200d\u2060\ufeff])", re.I)
 BRACKETED = re.compile(rf"{AT}|{DOT}", re.I)
 SPELLED_OUT = re.compile(SPELLED, re.I)
 ODD_SIGNS = re.compile("[\u00ad\u0370-\u052f\u0660-\u0669\u06f0-\u06f9\u0966-\u096f\u200b-\u200d\u2024\u2060\u3002\ufe52\ufeff"
@@ -108,7 +112,7 @@ def plain_spans(text: str) -> list[tuple[str, int, int]]:
     """Personal data as it stands, from the left and without overlaps within a kind; by start, then kind."""
     found = [("email", *s) for s in emails(text)]
     if text.count(".") > 2:
-        found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+        found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p.lstrip("0") or 0) < 256 for p in m[0].split("."))]
     for m in CARD.finditer(text):
         if m.end() - m.start() >= 12 and 12 <= len(digits := re.sub(r"[ -]", "", m[0])) <= 19 and luhn(digits):
             found.append(("card", *m.span()))
@@ -117,6 +121,35 @@ def plain_spans(text: str) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
+def spoken_signs(text: str) -> Iterator[tuple[int, int, str]]:
+    """(start, end, sign) of each spaced "at" and "dot" of an address.
+
+    A "dot" counts if only dots part it from an ending, an "at" if a domain follows.  Both are told from right to left, so that
+    every word is looked at once.
+    """
+    for chain in CHAIN.finditer(text):
+        found, ends_later = [], False
+        for m in reversed(list(SPOKEN_SIGN.finditer(text, chain.start() + 1, chain.end()))):
+            at, start = m["sign"].lower() == "at", m.start("word")
+            if at:
+                counts, ends_later = ends_later and not NO_ADDRESS.match(text, start), False
+            else:
+                counts = ends_later = ends_later or ENDING.match(text, start) is not None
+            if counts and text[m.start() - 1] != "-":
+                found.append((m.start(), start, "@" if at else "."))
+        yield from reversed(found)
+
+
+def disguises(text: str) -> Iterator[tuple[int, int, str | None]]:
+    """(start, end, sign) of all disguised signs from the left, without overlaps; None stands for a run of spelled digits."""
+    other = ((*m.span(), None if m["digits"] else "" if m["none"] else "@" if m["at"] else ".") for m in DISGUISE.finditer(text))
+    done = 0
+    for start, end, sign in merge(other, spoken_signs(text), key=lambda d: d[0]):
+        if start >= done:
+            yield start, end, sign
+            done = end
+
+
 def normalised(text: str) -> tuple[str, list[int], list[int]]:
     """The text without disguises; for the start of each stretch of it, its place there and in the source."""
     text = text.translate(letters())
@@ -129,14 +162,14 @@ def normalised(text: str) -> tuple[str, list[int], list[int]]:
         parts.append(piece)
         size += len(piece)
 
-    for m in DISGUISE.finditer(text):
-        put(text[at:m.start()], at)
-        if m["digits"]:
-            for w in re.finditer(r"[^\W\d_]+", m[0]):
-                put(DIGIT_WORDS[w[0].lower()], m.start() + w.start())
-        elif not m["none"]:
-            put("@" if m["at"] or "at" in m[0].lower() else ".", m.start())
-        at = m.end()
+    for start, end, sign in disguises(text):
+        put(text[at:start], at)
+        if sign is None:
+            for w in re.finditer(r"[^\W\d_]+", text[start:end]):
+                put(DIGIT_WORDS[w[0].lower()], start + w.start())
+        elif sign:
+            put(sign, start)
+        at = end
     put(text[at:], at)
     return "".join(parts), own, source
 
