@@ -172,8 +172,9 @@ def _rows(ids: list[int], found: list[np.ndarray]) -> pd.DataFrame:
 def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Rows (``doc_id``, ``n_shingles``, ``component_id``): the smallest id reachable over links of similar documents.
 
-    ``key`` must be a whole number, unique per row.  Documents without words (NULL, empty, blank) link with nothing.
-    No link between different texts is lost; copies share one comparison.
+    ``key`` is a whole number.  Documents without words (NULL, empty, blank) link with nothing.  No link between different texts
+    is lost; copies share one comparison.  Repeated rows, and different texts under one id, give a row each.  Texts that only
+    rows without an id have link with their copies alone.
     """
     like = Similarity(percent, width)
     described = stage(shingle_sets(docs, like, key, text))
@@ -254,15 +255,15 @@ def without_loners(shared: DataFrame, docs: DataFrame, sets: DataFrame, like: Si
     whole = Window.partitionBy("signature")
 
     @F.pandas_udf("array<long>")
-    def listed(texts: pd.Series) -> pd.Series:
-        return pd.Series([s.view(np.int64) for s in shingles(_encoded(texts), width)])
+    def listed(texts: pd.Series, ids: pd.Series) -> pd.Series:
+        return pd.Series([s.view(np.int64) for s in own_sets(texts, ids, width)], dtype=object)
 
     sized = stage(shared.withColumn("large", F.count("*").over(whole) > COMMON))
     members = sized.where("large").select("set_id").distinct()
     # A shingle's sets are told by the least and greatest id in each slot.  It is rare if these are all of them.
     slot = lambda k: F.when(F.pmod("set_id", F.lit(SLOTS)) == k, F.col("set_id"))
     holders = F.array_distinct(F.array_compact(F.array(*[end(slot(k)) for k in range(SLOTS) for end in (F.min, F.max)])))
-    rare = texts_of(docs, sets, members, key, text).select("set_id", F.explode(listed("_text")).alias("shingle")).groupBy("shingle").agg(
+    rare = texts_of(docs, sets, members, key, text).select("set_id", F.explode(listed("_text", "set_id")).alias("shingle")).groupBy("shingle").agg(
         F.count("*").alias("times"), holders.alias("holders")).where(F.size("holders") == F.col("times"))
     own = rare.select(F.explode("holders").alias("set_id"), "holders").groupBy("set_id").agg(
         F.count("*").alias("rare"), F.array_distinct(F.flatten(F.collect_set(F.when(F.size("holders") > 1, F.col("holders"))))).alias("near"))
@@ -278,8 +279,14 @@ def without_loners(shared: DataFrame, docs: DataFrame, sets: DataFrame, like: Si
     return left.select("signature", "set_id", F.coalesce("rare", F.lit(0)).alias("rare")), close
 
 
+def own_sets(texts: pd.Series, ids: pd.Series, width: int) -> Iterator[np.ndarray]:
+    """The shingles of each text, or none where the text is not that of the set: its id may stand for several documents."""
+    for own, i in zip(shingles(_encoded(texts), width), ids):
+        yield own if fingerprint(own) == i else own[:0]
+
+
 def texts_of(docs: DataFrame, sets: DataFrame, ids: DataFrame, key: str, text: str) -> DataFrame:
-    """One text (``set_id``, ``_text``) for each of the sets ``ids``."""
+    """The texts (``set_id``, ``_text``) under the id that stands for each of the sets ``ids``: one, if ids are not repeated."""
     needed = stage(ids.join(sets, "set_id").select("set_id", F.col("first_id").alias("_id")))
     needed = F.broadcast(needed) if needed.count() <= BROADCAST_IDS else needed
     return docs.select(F.col(key).alias("_id"), F.col(text).alias("_text")).join(needed, "_id").select("set_id", "_text")
@@ -303,22 +310,32 @@ def similar_pairs(docs: DataFrame, sets: DataFrame, pairs: DataFrame, like: Simi
         return pd.Series([similar(x, y) for x, y in zip(a, b)], dtype=bool)
 
     @F.pandas_udf("binary")
-    def hashes(texts: pd.Series) -> pd.Series:
-        return pd.Series([s.tobytes() for s in shingles(_encoded(texts), width)])
+    def hashes(texts: pd.Series, ids: pd.Series) -> pd.Series:
+        return pd.Series([s.tobytes() for s in own_sets(texts, ids, width)], dtype=object)
 
     side = lambda c: sets.select(F.col("set_id").alias(c), F.col("n").alias(f"n_{c}"), F.col("sketch").alias(f"sketch_{c}"))
     likely = pairs.join(side("a"), "a").join(side("b"), "b").where(
         (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")))
     likely = stage(likely.where(may_reach("n_a", "n_b", "sketch_a", "sketch_b")).select("a", "b"))
     needed = likely.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    bodies = stage(texts_of(docs, sets, needed, key, text).select("set_id", hashes("_text").alias("body")))
+    bodies = stage(texts_of(docs, sets, needed, key, text).select(
+        "set_id", hashes.asNondeterministic()("_text", "set_id").alias("body")).where(F.octet_length("body") > 0))
     body = lambda c: bodies.select(F.col("set_id").alias(c), F.col("body").alias(f"body_{c}"))
-    return stage(likely.join(body("a"), "a").join(body("b"), "b").where(reaches("body_a", "body_b")).select("a", "b"))
+    return stage(likely.join(body("a"), "a").join(body("b"), "b").where(reaches("body_a", "body_b")).select("a", "b").distinct())
 
 
 def keep_one(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
-    """``docs`` with one document, that of the smallest id, left of every group of near duplicates."""
-    others = stage(near_duplicates(docs, percent, width).where("doc_id <> component_id").select("doc_id"))
+    """``docs`` with one document, that of the smallest id, left of every group of near duplicates.
+
+    Of rows with the same id and text one stays.  Different texts under one id all stay if one of them does, and so do rows
+    without an id.
+    """
+    found = near_duplicates(docs, percent, width).where("doc_id IS NOT NULL").groupBy("doc_id").agg(
+        F.min(F.col("doc_id") != F.col("component_id")).alias("_other"), F.count("*").alias("_times"))
+    found = stage(found.where("_other OR _times > 1"))
     # With few enough ids to leave out, the texts need not be shuffled.
-    others = F.broadcast(others) if others.count() <= BROADCAST_IDS else others
-    return docs.join(others, "doc_id", "left_anti")
+    few = found.count() <= BROADCAST_IDS
+    some = lambda condition: F.broadcast(found.where(condition).select("doc_id")) if few else found.where(condition).select("doc_id")
+    repeated = some("NOT _other")
+    once = docs.join(some("TRUE"), "doc_id", "left_anti")
+    return once.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 from fleetscope.llm import decontaminate, html_text, jaccard_join, private_data
 
@@ -60,6 +61,16 @@ def test_near_duplicates_in_large_families(spark):
     assert 20 < len({c for _, c in got.values()}) < 340
 
 
+def test_one_document_of_each_group_stays(spark):
+    words = [f"w{i}" for i in range(100)]
+    text, near, other = " ".join(words), " ".join(words[:97]), "some other words that nobody else has written"
+    rows = [(5, text), (5, text), (6, near), (7, text), (7, other), (8, near), (9, None), (9, None), (10, None), (None, text), (11, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'x' AS set_id", "2 AS _times").repartition(3)
+    kept = sorted((tuple(r)[:2] for r in jaccard_join.keep_one(docs).collect()), key=str)
+    assert kept == sorted([(5, text), (7, text), (7, other), (9, None), (10, None), (None, text), (11, "")], key=str)
+    assert jaccard_join.keep_one(docs.limit(0)).count() == 0
+
+
 def test_leaks_are_found_with_edits_and_nothing_else(spark):
     rng = random.Random(2)
     text = lambda n: " ".join("".join(rng.choices("aeinorst", k=rng.randint(2, 8))) for _ in range(n))
@@ -137,3 +148,23 @@ def test_page_text_after_a_head_without_end_tag():
     head = "<html><head><meta charset=utf-8><title>t</title><style>p {}</style><script>var a = '<p>no</p>';</script><link href=x>"
     for start in ("<body>", "", "</head>", "</head><body>"):
         assert html_text.main_text(f"{head}\n{start}<p>The text of the page.</p>") == "The text of the page."
+
+
+def test_page_text_keeps_formulas_and_what_follows_unclosed_controls():
+    formula = "<p>Let <math><mi>x</mi><annotation encoding='tex'>x</annotation></math> be a number.</p>"
+    assert html_text.main_text(formula) == "Let x be a number."
+    assert html_text.main_text("<p>One.</p><button>Go<p>Two.</p><select><option>a<p>Three.</p><button>Go</button>") == "One.\nTwo.\nThree."
+
+
+def seconds(work, text):
+    start = time.process_time()
+    work(text)
+    return time.process_time() - start
+
+
+def test_time_grows_with_the_length_of_a_text():
+    """100 KB of what patterns could read again and again take a few seconds at most."""
+    for part in ("a dot ", "a at b dot ", "( ", " ", "1 ", "a.b@", "one two ", "+1"):
+        assert seconds(private_data.find, "( at )" + part * (100_000 // len(part)) + "x dot") < 5, part
+    for part in ("<div>", "<b>", "<p>word", "<script ", "<button>", "<a 'b ", "<", "x", "<p>Some text.</p><a href=x>go</a>"):
+        assert seconds(html_text.main_text, "<" + part * (100_000 // len(part)) + "</x>" * 9999) < 5, part
