@@ -85,10 +85,11 @@ def judge(docs: DataFrame, key: str = "doc_id", text: str = "text", by: tuple[st
     """
     rows = docs.select(F.col(key), F.col(text), *[F.xxhash64(F.col(c).cast("string")).alias(n) for c, n in zip(by, ("_a", "_b"))])
     counts = stage(text_counts(rows, key, text, keep=("_a", "_b")).withColumn("base_failed", base_failed()))
-    chars = F.greatest("word_chars", F.lit(1))
+    # Texts without words have no mean word length either.
+    chars, n_words = (F.greatest(c, F.lit(1)) for c in ("word_chars", "n_words"))
     scaled = counts.withColumns({
-        "x0": F.log(chars / F.col("n_words")), "x1": F.log1p(100 * F.col("n_symbols") / chars),
-        "x2": F.sqrt(F.col("n_repeat_words") / F.col("n_words"))})
+        "x0": F.log(chars / n_words), "x1": F.log1p(100 * F.col("n_symbols") / chars),
+        "x2": F.sqrt(F.col("n_repeat_words") / n_words)})
     usual = scaled.where("NOT base_failed").select("_a", "_b", "x0", "x1", "x2")
     judged = distances(scaled, blended(grouped(usual), grouped(usual.withColumn("_b", F.lit(0).cast("long")))), "left")
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("_d") <= LIMIT)).select(

@@ -77,6 +77,17 @@ def test_each_row_is_judged_once(spark):
     assert got == Counter([(r[0], True) for r in rows + [rows[3]] + alone] + [(r[0], False) for r in odd])
 
 
+def test_texts_without_words_are_judged_in_any_plan(spark):
+    rng = np.random.default_rng(6)
+    text = lambda: " ".join("".join(rng.choice(list("aeinorst"), rng.integers(2, 9))) for _ in range(80))
+    rows = [(i, text(), "en", "a") for i in range(50)] + [(100, None, "en", "a"), (101, "", "en", "a"), (102, " \n\t", "en", "b")]
+    judged = quality_outliers.judge(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    # Filters and sorts make Spark work out every column, also for rows that the fixed rules reject.
+    assert [tuple(r) for r in judged.where("n_words = 0").orderBy("doc_id").collect()] == [
+        (i, 0, 0, 0, 0, 0, True, False) for i in (100, 101, 102)]
+    assert judged.orderBy("n_words", "kept").where("kept").count() == 50
+
+
 def test_repeated_words_alone_make_a_text_unusual(spark):
     rng = np.random.default_rng(3)
     words = lambda n: ["".join(rng.choice(list("aeinorst"), rng.integers(2, 9))) for _ in range(n)]
