@@ -9,9 +9,9 @@ There are more partitions than needed, so similar sets share several signatures.
 very many sets have, such as those made of one common passage, and still meets every similar set in another.
 
 Families of texts that are alike, yet not similar enough, would still be compared again and again.  Among the sets of large
-buckets, shingles that only a few sets have are rare.  Two sets either share a rare shingle, or neither's rare ones count for
-their similarity.  So sets that their other shingles cannot take to the threshold with any set of a bucket leave it, and are
-compared with just those few that share a rare shingle with them.
+buckets, shingles that only a few sets have are rare; the others are a set's core.  Two sets either share a rare shingle, or
+have no more in common than the smaller core.  So sets of a bucket are compared only if their cores can take them to the
+threshold; the others are compared with just those few that share a rare shingle with them.
 
 A signature's sets are not all paired with one another.  In each round one of them (later more) is the pivot that the
 others are compared with; it then leaves the bucket.  The pivot is the set with the fewest rare shingles, which is the text
@@ -26,7 +26,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetscope.llm.components import connected
@@ -58,6 +58,10 @@ class Similarity:
     def bands(self, largest: int) -> list[tuple[int, int, int, int, int]]:
         return _bands(self.percent, self.small, 1 << max(10, int(largest).bit_length()))
 
+    def in_reach(self, n_a: Column, core_a: Column, n_b: Column, core_b: Column) -> Column:
+        """Whether sets of these sizes can be similar if all they share lies within their cores."""
+        return (100 + self.percent) * F.least(core_a, core_b) >= self.percent * (n_a + n_b)
+
 
 @lru_cache(maxsize=8)
 def _bands(percent: int, small: int, largest: int) -> list[tuple[int, int, int, int, int]]:
@@ -195,34 +199,45 @@ def linked_sets(docs: DataFrame, sets: DataFrame, like: Similarity, key: str, te
     whole = Window.partitionBy("signature")
     shared = signed(docs, like, text).withColumn("low", F.min("set_id").over(whole)).withColumn(
         "high", F.max("set_id").over(whole)).where("low < high").select("signature", "set_id").distinct()
-    left, close = without_loners(without_common(stage(shared), sets, like), docs, sets, like, key, text)
+    left, close = with_cores(without_common(stage(shared), sets, like), docs, sets, like, key, text)
     links = similar_pairs(docs, sets, close, like, key, text)
     roots = connected(links)
-    left = _unlinked(left, roots)
+    left = _unlinked(left, roots, like)
     pivots = 1
     while not left.isEmpty():
         ranked = left.withColumn("place", F.row_number().over(whole.orderBy("rare", "set_id")))
         pivot = ranked.where(F.col("place") <= pivots).select(
-            "signature", F.col("set_id").alias("a"), F.col("place").alias("at"), F.col("root").alias("root_a"))
-        pairs = ranked.join(pivot, "signature").where("place > at AND root <> root_a").select("a", F.col("set_id").alias("b"))
+            "signature", F.col("set_id").alias("a"), F.col("place").alias("at"), F.col("root").alias("root_a"),
+            F.col("n").alias("n_a"), F.col("core").alias("core_a"))
+        pairs = ranked.join(pivot, "signature").where("place > at AND root <> root_a").where(
+            like.in_reach(F.col("n_a"), F.col("core_a"), F.col("n"), F.col("core"))).select("a", F.col("set_id").alias("b"))
         found = similar_pairs(docs, sets, pairs.distinct(), like, key, text)
         if not found.isEmpty():
             links = links.unionByName(found)
             roots = connected(links)
-        left = _unlinked(ranked.where(F.col("place") > pivots), roots)
+        left = _unlinked(ranked.where(F.col("place") > pivots), roots, like)
         pivots *= COMMON
     return roots
 
 
-def _unlinked(left: DataFrame, roots: DataFrame) -> DataFrame:
-    """The signatures whose sets are not all in one component, with each set's component."""
+def _unlinked(left: DataFrame, roots: DataFrame, like: Similarity) -> DataFrame:
+    """The signatures whose sets are not all in one component, with each set's component.  Sets that are out of reach of all
+    others leave them."""
     whole = Window.partitionBy("signature")
-    named = left.select("signature", "set_id", "rare").join(
+    named = _within_reach(left, like).select("signature", "set_id", "rare", "n", "core").join(
         roots.select(F.col("node").alias("set_id"), "root"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     return stage(named.withColumn("low", F.min("root").over(whole)).withColumn(
         "high", F.max("root").over(whole)).where("low < high").drop("low", "high"))
 
 
+def _within_reach(left: DataFrame, like: Similarity) -> DataFrame:
+    """``left`` without the sets whose core, or whose size, no set of the same signature can match."""
+    whole = Window.partitionBy("signature")
+    spare = (100 + like.percent) * F.col("core") - like.percent * F.col("n")
+    return left.withColumn("spare", spare).withColumn("least", F.min("n").over(whole)).withColumn("most", F.max("spare").over(whole)).where(
+        (F.col("spare") >= like.percent * F.col("least")) & (F.col("most") >= like.percent * F.col("n"))).drop("spare", "least", "most")
+
+
 def without_common(shared: DataFrame, sets: DataFrame, like: Similarity) -> DataFrame:
     """``shared`` without the common signatures of those sets that have no more of them than they can spare.
 
@@ -248,10 +263,10 @@ def without_common(shared: DataFrame, sets: DataFrame, like: Similarity) -> Data
     return stage(sized.join(dropped, ["set_id", "mark", "common"], "left_anti").select("signature", "set_id"))
 
 
-def without_loners(shared: DataFrame, docs: DataFrame, sets: DataFrame, like: Similarity, key: str, text: str) -> tuple[DataFrame, DataFrame]:
-    """``shared`` without the sets that could be similar to others of a large bucket by a rare shingle only, and the pairs (``a``,
-    ``b``) of these sets that have one in common.  Adds the number of ``rare`` shingles."""
-    width, percent = like.width, like.percent
+def with_cores(shared: DataFrame, docs: DataFrame, sets: DataFrame, like: Similarity, key: str, text: str) -> tuple[DataFrame, DataFrame]:
+    """``shared`` with each set's size ``n``, number of ``rare`` shingles and its ``core``: how many are not rare, if
+    that is known of all sets of the signature, else all.  Then the pairs (``a``, ``b``) of sets that have a rare shingle in common and are out of reach by their cores."""
+    width = like.width
     whole = Window.partitionBy("signature")
 
     @F.pandas_udf("array<long>")
@@ -267,16 +282,14 @@ def without_loners(shared: DataFrame, docs: DataFrame, sets: DataFrame, like: Si
         F.count("*").alias("times"), holders.alias("holders")).where(F.size("holders") == F.col("times"))
     own = rare.select(F.explode("holders").alias("set_id"), "holders").groupBy("set_id").agg(
         F.count("*").alias("rare"), F.array_distinct(F.flatten(F.collect_set(F.when(F.size("holders") > 1, F.col("holders"))))).alias("near"))
-    known = stage(own)
-    # The smallest partner that a set may have: no smaller than the bucket's smallest set, nor than the threshold allows.
-    judged = sized.where("large").join(sets.select("set_id", "n"), "set_id").withColumn("least", F.min("n").over(whole)).join(
-        known.select("set_id", "rare"), "set_id")
-    partner = F.greatest(F.col("least"), F.ceil(F.col("n") * percent / 100))
-    loners = stage(judged.where((100 + percent) * (F.col("n") - F.col("rare")) < percent * (F.col("n") + partner)).select("signature", "set_id"))
-    close = known.join(loners.select("set_id").distinct(), "set_id", "left_semi").select("set_id", F.explode("near").alias("other")).where(
-        "set_id <> other").select(F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")).distinct()
-    left = sized.join(loners, ["signature", "set_id"], "left_anti").join(known.select("set_id", "rare"), "set_id", "left")
-    return left.select("signature", "set_id", F.coalesce("rare", F.lit(0)).alias("rare")), close
+    known = stage(members.join(sets.select("set_id", "n"), "set_id").join(own, "set_id", "left").withColumn("rare", F.coalesce("rare", F.lit(0))))
+    side = lambda c: known.select(F.col("set_id").alias(c), F.col("n").alias(f"n_{c}"), (F.col("n") - F.col("rare")).alias(f"core_{c}"))
+    close = known.select(F.col("set_id").alias("a"), F.explode("near").alias("b")).where("a < b").join(side("a"), "a").join(side("b"), "b").where(
+        ~like.in_reach(F.col("n_a"), F.col("core_a"), F.col("n_b"), F.col("core_b"))).select("a", "b")
+    left = sized.join(sets.select("set_id", "n"), "set_id").join(known.select("set_id", "rare"), "set_id", "left")
+    # A set that is in no large bucket may hold shingles that count as rare in others.
+    core = F.when(F.min(F.col("rare").isNotNull()).over(whole), F.col("n") - F.col("rare")).otherwise(F.col("n"))
+    return left.select("signature", "set_id", F.coalesce("rare", F.lit(0)).alias("rare"), "n", core.alias("core")), close
 
 
 def own_sets(texts: pd.Series, ids: pd.Series, width: int) -> Iterator[np.ndarray]:

@@ -61,6 +61,29 @@ def test_near_duplicates_in_large_families(spark):
     assert 20 < len({c for _, c in got.values()}) < 340
 
 
+def test_alike_texts_are_not_all_compared(spark, monkeypatch):
+    """Edits of one text that differ too much from each other, and a shorter text: only this one is compared with all others."""
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(200)]
+    docs = [(150, " ".join(base[:175]))]
+    for i in range(150):
+        words = list(base)
+        for k in range(5):
+            words[10 + 30 * k + rng.randrange(15)] = f"new{i}x{k}"
+        docs.append((i, " ".join(words)))
+    compared, similar_pairs = [], jaccard_join.similar_pairs
+
+    def counted(docs, sets, pairs, *others):
+        compared.append(pairs.count())
+        return similar_pairs(docs, sets, pairs, *others)
+
+    monkeypatch.setattr(jaccard_join, "similar_pairs", counted)
+    table = spark.createDataFrame(docs, "doc_id long, text string").repartition(4)
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in jaccard_join.near_duplicates(table, 85, 4).collect()}
+    assert got == components(docs, 85, 4)
+    assert sum(compared) < 500, compared
+
+
 def test_one_document_of_each_group_stays(spark):
     words = [f"w{i}" for i in range(100)]
     text, near, other = " ".join(words), " ".join(words[:97]), "some other words that nobody else has written"
