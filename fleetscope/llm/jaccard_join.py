@@ -20,7 +20,7 @@ that most of a family is made from.  A bucket is done as soon as all its sets ar
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -130,6 +130,18 @@ def sketch(own: np.ndarray) -> bytes:
     return np.minimum(counts, 255).astype(np.uint8).tobytes()
 
 
+def odd_bins(own: np.ndarray) -> bytes:
+    """A bit for each of four to eight times as many bins as there are hashes: whether it holds an odd number of them."""
+    bins = 1 << max(6, (4 * len(own)).bit_length())
+    return np.packbits(np.bincount((own & np.uint64(bins - 1)).astype(np.int64), minlength=bins) & 1 != 0).tobytes()
+
+
+def least_difference(x: bytes, y: bytes) -> int:
+    """How many hashes two sets differ in at least, from their odd bins: every bin that differs takes one."""
+    x, y = sorted((np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)), key=len)
+    return int(np.bitwise_count(np.bitwise_xor.reduce(y.reshape(-1, len(x))) ^ x).sum())
+
+
 def _encoded(texts: pd.Series) -> Iterator[bytes]:
     return ((t or "").encode("utf-8", "replace") for t in texts)
 
@@ -306,7 +318,10 @@ def texts_of(docs: DataFrame, sets: DataFrame, ids: DataFrame, key: str, text: s
 
 
 def similar_pairs(docs: DataFrame, sets: DataFrame, pairs: DataFrame, like: Similarity, key: str, text: str) -> DataFrame:
-    """The pairs (``a``, ``b``) of set ids that reach the similarity.  Sizes and sketches rule out most of the others."""
+    """The pairs (``a``, ``b``) of set ids that reach the similarity.
+
+    Sizes and sketches rule out most of the others, odd bins nearly all that are left; so few whole sets are moved.
+    """
     percent, width = like.percent, like.width
 
     @F.pandas_udf("boolean")
@@ -322,19 +337,29 @@ def similar_pairs(docs: DataFrame, sets: DataFrame, pairs: DataFrame, like: Simi
             return 100 * both >= percent * (len(x) + len(y) - both)
         return pd.Series([similar(x, y) for x, y in zip(a, b)], dtype=bool)
 
-    @F.pandas_udf("binary")
-    def hashes(texts: pd.Series, ids: pd.Series) -> pd.Series:
-        return pd.Series([s.tobytes() for s in own_sets(texts, ids, width)], dtype=object)
+    @F.pandas_udf("boolean")
+    def differ_little(n_a: pd.Series, n_b: pd.Series, a: pd.Series, b: pd.Series) -> pd.Series:
+        least = np.array([least_difference(x, y) for x, y in zip(a, b)], np.int64)
+        return pd.Series(least * (100 + percent) <= (n_a + n_b).to_numpy() * (100 - percent))
+
+    def with_both(likely: DataFrame, packed: Callable[[np.ndarray], bytes]) -> DataFrame:
+        """``likely`` with each side's shingles as ``packed`` bytes."""
+        @F.pandas_udf("binary")
+        def pack(texts: pd.Series, ids: pd.Series) -> pd.Series:
+            return pd.Series([packed(s) if len(s) else b"" for s in own_sets(texts, ids, width)], dtype=object)
+
+        needed = likely.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+        bodies = stage(texts_of(docs, sets, needed, key, text).select(
+            "set_id", pack.asNondeterministic()("_text", "set_id").alias("body")).where(F.octet_length("body") > 0))
+        body = lambda c: bodies.select(F.col("set_id").alias(c), F.col("body").alias(f"body_{c}"))
+        return likely.join(body("a"), "a").join(body("b"), "b")
 
     side = lambda c: sets.select(F.col("set_id").alias(c), F.col("n").alias(f"n_{c}"), F.col("sketch").alias(f"sketch_{c}"))
     likely = pairs.join(side("a"), "a").join(side("b"), "b").where(
         (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")))
-    likely = stage(likely.where(may_reach("n_a", "n_b", "sketch_a", "sketch_b")).select("a", "b"))
-    needed = likely.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    bodies = stage(texts_of(docs, sets, needed, key, text).select(
-        "set_id", hashes.asNondeterministic()("_text", "set_id").alias("body")).where(F.octet_length("body") > 0))
-    body = lambda c: bodies.select(F.col("set_id").alias(c), F.col("body").alias(f"body_{c}"))
-    return stage(likely.join(body("a"), "a").join(body("b"), "b").where(reaches("body_a", "body_b")).select("a", "b").distinct())
+    likely = stage(likely.where(may_reach("n_a", "n_b", "sketch_a", "sketch_b")).select("a", "b", "n_a", "n_b"))
+    likely = stage(with_both(likely, odd_bins).where(differ_little("n_a", "n_b", "body_a", "body_b")).select("a", "b").distinct())
+    return stage(with_both(likely, np.ndarray.tobytes).where(reaches("body_a", "body_b")).select("a", "b").distinct())
 
 
 def keep_one(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:

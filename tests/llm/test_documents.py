@@ -4,6 +4,8 @@ import random
 import re
 import time
 
+import numpy as np
+
 from fleetscope.llm import decontaminate, html_text, jaccard_join, private_data
 
 
@@ -84,6 +86,16 @@ def test_alike_texts_are_not_all_compared(spark, monkeypatch):
     assert sum(compared) < 500, compared
 
 
+def test_odd_bins_tell_the_least_difference():
+    rng = np.random.default_rng(6)
+    for size, other, both in ((1, 1, 0), (30, 33, 28), (500, 520, 450), (1000, 1300, 1000), (4000, 4200, 3700)):
+        hashes = rng.integers(0, 2**64, size + other, dtype=np.uint64)
+        x, y = hashes[:size], np.r_[hashes[:both], hashes[size: size + other - both]]
+        differ = size + other - 2 * both
+        found = jaccard_join.least_difference(jaccard_join.odd_bins(x), jaccard_join.odd_bins(y))
+        assert 0.75 * differ - 2 <= found <= differ
+
+
 def test_one_document_of_each_group_stays(spark):
     words = [f"w{i}" for i in range(100)]
     text, near, other = " ".join(words), " ".join(words[:97]), "some other words that nobody else has written"
