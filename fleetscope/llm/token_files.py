@@ -12,25 +12,24 @@ It ends each with a line feed, which readers ignore.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fleetscope.llm.bpe import Encoder
-
 #: Ids in a file, about; a document is never divided.
 FILE_TOKENS = 4_000_000
-#: Pieces of text remembered before the memory is started anew.
-REMEMBERED = 600_000
-#: Where blanks follow white space, pieces must be sought; elsewhere every blank starts one.
-SPACES, PIECE = re.compile(r"\s "), regex.compile(r"\p{White_Space}*+\P{White_Space}++|\p{White_Space}++")
+#: Bytes of text that are encoded together, about, and bytes of pieces and their ids remembered before the memory is started anew.
+TEXT_BYTES, REMEMBERED = 4_000_000, 40_000_000
+#: Pieces of text looked up at once, and pieces that the tokenizer gets as one text.
+PIECES, SIDE_BY_SIDE = 2_000_000, 20_000
+#: The last byte but one of all white space beyond ASCII.
+WIDE_SPACES = np.array([0xC2, 0x80, 0x81, 0x9A], np.uint8)
 MAGIC = int.from_bytes(b"TOKENS01", "little")
 #: A missing document id, as it stands in a file.
 NO_ID = np.iinfo(np.int64).min
@@ -90,11 +89,32 @@ class TokenFile:
         return out
 
 
+def word_starts(data: np.ndarray) -> np.ndarray:
+    """For every byte of UTF-8 text, and the end, whether white space begins there behind another sign.  No token spans such a
+    place.  Some places are left out: those behind characters that share bytes with white space beyond ASCII."""
+    white = (data == 32) | (data - np.uint8(9) < 5)
+    starts = np.zeros(len(data) + 1, bool)
+    starts[1:-1] = white[1:] & ~white[:-1]
+    at = np.flatnonzero(starts)
+    starts[at[(data[at - 1] >= 0x80) & np.isin(data[at - 2], WIDE_SPACES)]] = False
+    return starts
+
+
+def parts_of(array: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all values, one after the other, and where each begins (and the last ends)."""
+    _, places, data = array.buffers()
+    places = np.frombuffer(places, np.int64, len(array) + 1, 8 * array.offset)
+    return np.frombuffer(data or b"", np.uint8)[places[0]:places[-1]], places - places[0]
+
+
+def from_parts(data: np.ndarray, places: np.ndarray) -> pa.LargeBinaryArray:
+    """The opposite of ``parts_of``."""
+    return pa.Array.from_buffers(pa.large_binary(), len(places) - 1, [None, pa.py_buffer(places), pa.py_buffer(data)])
+
+
 class LibraryModel:
     """A tokenizer from the library of that name, for short pieces of text."""
 
-    added: dict[str, int] = {}
-
     def __init__(self, spec: str):
         # Spark runs a worker per core, so the library's own threads would only compete.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -105,42 +125,56 @@ class LibraryModel:
         self.bytes = np.zeros(max(vocab.values()) + 1, np.int64)
         self.bytes[list(vocab.values())] = list(map(len, vocab))
 
-    def merge(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of ``words``, one after the other, and the number of ids of each.
+    def encode(self, pieces: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+        """The packed ids of each piece.
 
-        Words between white space and another sign can stand side by side: they are encoded as one text, and the lengths of its
-        tokens tell where each word ends.
+        Pieces stand side by side where white space follows another sign: they are encoded as one text, and the lengths of its
+        tokens tell where each piece ends.
         """
-        words = [w.decode() for w in words]
-        apart = [k for k, w in enumerate(words) if w[0] != " " or w[-1].isspace()]
-        alone = [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast([words[k] for k in apart], add_special_tokens=False)]
-        side_by_side = words.copy()
-        for k in apart:
-            side_by_side[k] = ""
-        found = self.tokenizer.encode_batch_fast(["".join(side_by_side)], add_special_tokens=False)[0].ids
-        found = np.fromiter(found, "<u4", len(found))
-        ends = np.searchsorted(np.cumsum(self.bytes[found]), np.cumsum([len(w.encode()) for w in side_by_side]), side="right")
-        lengths = np.diff(ends, prepend=0)
-        if apart:
-            found = np.insert(found, np.repeat(ends[apart], list(map(len, alone))), np.concatenate(alone))
-            lengths[apart] = list(map(len, alone))
-        return found, lengths
-
-
-class PieceEncoder(Encoder):
+        data, places = parts_of(pieces)
+        cuts = np.union1d(places[~word_starts(data)[places]], places[::SIDE_BY_SIDE])
+        texts = (data[a:b].tobytes().decode() for a, b in pairwise(cuts.tolist()))
+        # One text at a time, as the library's own results take some hundred bytes a token.
+        found = (self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts)
+        ids = np.concatenate([np.array(ids, "<u4") for ids in found])
+        return from_parts(ids, 4 * np.searchsorted(np.cumsum(self.bytes[ids]), places, side="right"))
+
+
+class PieceEncoder:
     """Encodes every distinct piece of text once, as far as it remembers.  Pieces end where white space follows another sign,
     which no token spans."""
 
-    def forget(self) -> None:
-        if len(getattr(self, "known", "")) in range(1, REMEMBERED):
-            return
-        super().forget()
+    def __init__(self, model: LibraryModel):
+        self.model = model
+        self.forget()
 
-    def pre_tokens(self, text: str) -> list[str]:
-        if SPACES.search(text):
-            return PIECE.findall(text)
-        first, *others = text.split(" ")
-        return [first, *[" " + piece for piece in others]] if first else [" " + piece for piece in others]
+    def forget(self) -> None:
+        self.known = self.codes = pa.array([], pa.large_binary())
+
+    def encode_batch(self, texts: pa.Array | list[str]) -> list[np.ndarray]:
+        """The ids of each text."""
+        if not len(texts):
+            return []
+        data, places = parts_of((texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string())).cast(pa.large_binary()))
+        starts = word_starts(data)
+        starts[places] = True
+        starts = np.flatnonzero(starts)
+        pieces = from_parts(data, starts)
+        codes = [self.look_up(pieces.slice(at, PIECES)) for at in range(0, len(pieces), PIECES)]
+        ids, ends = parts_of(pa.concat_arrays([self.codes[:0], *codes]))
+        ids, ends = ids.view("<u4"), ends[np.searchsorted(starts, places)] // 4
+        return [ids[a:b] for a, b in pairwise(ends.tolist())]
+
+    def look_up(self, pieces: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
+        """The packed ids of each piece; those not met before are encoded first, all together."""
+        if self.known.nbytes + self.codes.nbytes > REMEMBERED:
+            self.forget()
+        # Known pieces come first, so they keep their numbers and new ones follow.
+        numbered = pa.chunked_array([self.known, pieces]).dictionary_encode().chunks[-1]
+        if new := len(numbered.dictionary) - len(self.known):
+            self.codes = pa.concat_arrays([self.codes, self.model.encode(numbered.dictionary[-new:])])
+            self.known = numbered.dictionary
+        return self.codes.take(numbered.indices)
 
 
 @lru_cache(maxsize=1)
@@ -149,6 +183,19 @@ def encoder_of(spec: str) -> PieceEncoder:
     return PieceEncoder(LibraryModel(spec))
 
 
+def gathered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in batches of ``size`` bytes or more, but for the last."""
+    held, total = [], 0
+    for batch in batches:
+        held.append(batch)
+        total += batch.nbytes
+        if total >= size:
+            yield pa.concat_batches(held)
+            held, total = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def write(docs: DataFrame, path: str, end_id: int, tokenizer: str | None = None, key: str = "doc_id", text: str = "text") -> None:
     """Encode ``text`` and write the files to a new folder, documents in ascending ``key`` (a whole number; NULL first), each
     with ``end_id`` behind it.  NULL counts as empty text; repeated rows are all written.
@@ -161,11 +208,11 @@ def write(docs: DataFrame, path: str, end_id: int, tokenizer: str | None = None,
     def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, keys, ids, size = encoder_of(spec.value), [], [], 0
         file = lambda: pa.record_batch({"content": pa.array([TokenFile.content(keys, ids)], pa.binary())})
-        for batch in batches:
+        for batch in gathered(batches, TEXT_BYTES):
             own = batch["key"].fill_null(int(NO_ID)).to_pylist()
-            for doc, found in zip(own, encoder.encode_batch(batch["text"].fill_null("").to_pylist())):
+            for doc, found in zip(own, encoder.encode_batch(batch["text"].fill_null(""))):
                 keys.append(doc)
-                ids.append(np.append(np.frombuffer(found, "<u4"), np.uint32(end_id)))
+                ids.append(np.append(found, np.uint32(end_id)))
                 size += len(ids[-1])
                 if size >= FILE_TOKENS:
                     yield file()

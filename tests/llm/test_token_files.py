@@ -32,6 +32,26 @@ def test_pieces_give_the_ids_of_whole_texts():
         assert np.frombuffer(found, "<u4").tolist() == expected.ids, text
 
 
+def test_the_tokenizer_gets_every_piece_once():
+    class Counting:
+        chars = 0
+
+        def encode_batch_fast(self, texts, **options):
+            self.chars += sum(map(len, texts))
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        model = token_files.LibraryModel(f.read())
+    tokenizer, model.tokenizer = model.tokenizer, Counting()
+    rng = random.Random(3)
+    words = [f"{end}word{k}" for k in range(50) for end in " \n\t"]
+    texts = ["".join(rng.choices(words, k=100)) for _ in range(300)]
+    encoder = token_files.PieceEncoder(model)
+    got = [np.frombuffer(ids, "<u4").tolist() for part in (texts[:200], texts[200:]) for ids in encoder.encode_batch(part)]
+    assert got == [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    assert model.tokenizer.chars == sum(map(len, words))
+
+
 def test_documents_come_back_in_order(spark, monkeypatch):
     monkeypatch.setattr(token_files, "FILE_TOKENS", 50)
     texts = {None: "no id", -2: None, 2**60 + 1: "a b c " * 40, 3: "", 4: "﻿ x\n\ny\r <|endoftext|>", 9: "x" * 3000}
